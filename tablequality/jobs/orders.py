@@ -398,3 +398,37 @@ def export_clean_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+def load_orders_by_source_file(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Raw export to a database table, one source file at a time.
+
+    Rows without a source file are the empty rows and are dropped; cleaning
+    and date parsing run within each file (whole-row duplicates never span
+    files, since the file is a column).  Each file is appended once, also
+    across restarts; per-file quality scores go to a ledger table.  Returns
+    the target's summary, failing when it holds no rows.
+    """
+    from ..plans.loading import load_by_unit
+    from ..sinks.tables import Target, new_database
+
+    df, rules = _rules_and_table(spark, data_dir)
+    files = df.where(F.col("source_file").isNotNull())
+    cleaned = pipeline.structural_clean_plan(files)
+    parsed = cleaning.parse_date_columns(cleaned, rules.date_columns)
+    if database is None:
+        database = new_database(spark, new_run_dir(spark, "upload-to-database") + "/db")
+    target = Target(table="order_clean", database=database)
+    ledger = Target(table="order_clean_loaded_files", database=database)
+    load_by_unit(parsed, "source_file", target, ledger)
+    table = spark.table(target.qualified())
+    summary = table.agg(
+        F.count(F.lit(1)).alias("rows_loaded"),
+        F.count_distinct("source_file").alias("files_loaded"),
+    ).collect()[0]
+    if summary["rows_loaded"] == 0:
+        raise pipeline.EmptyResultError("the target holds no rows")
+    return spark.createDataFrame(
+        [(summary["rows_loaded"], summary["files_loaded"], len(table.columns), "Success")],
+        "rows_loaded bigint, files_loaded bigint, columns_loaded int, status string",
+    )
