@@ -40,12 +40,7 @@ def load_by_unit(df: DataFrame, unit: str, target: Target, ledger: Target) -> Da
     pending = df.join(done, unit, "left_anti")
     schema = spark.table(target.qualified()).schema
     rows = _conform(pending, {f.name: f.dataType for f in schema.fields}, [f.name for f in schema.fields])
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.insertInto(target.qualified(), overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(target.qualified(), overwrite=True)
     scores = group_quality(pending, [unit]).select(
         unit, "num_rows", "completeness_score", "uniqueness_score", F.current_timestamp().alias("loaded_at")
     )
