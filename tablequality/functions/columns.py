@@ -97,6 +97,16 @@ def normalized_row(df: DataFrame) -> DataFrame:
     Whole-row comparisons (distinct, duplicates) treat NaN as missing and
     therefore equal to null; Spark alone would treat NaN as its own value.
     Map columns, which Spark cannot group on, become sorted entry arrays.
+    Works by position, so names differing only by case are no problem.
     """
-    exprs = [comparable(col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
-    return df.select(*exprs)
+    p, names, types = positional(df)
+    exprs = [comparable(pos(i), t).alias(f"c{i}") for i, t in enumerate(types)]
+    return p.select(*exprs).toDF(*names)
+
+
+def positions(names: list[str], wanted) -> list[int]:
+    """Positions of ``wanted`` column names (exact, case-sensitive match)."""
+    index = {}
+    for i, n in enumerate(names):
+        index.setdefault(n, i)
+    return [index[w] for w in wanted]

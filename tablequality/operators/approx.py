@@ -11,8 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import col, comparable
-from .long import text_of
+from ..functions.columns import comparable, pos, positional
+from .long import values_long
 
 
 def approx_distinct_rows(df: DataFrame, rsd: float = 0.005) -> DataFrame:
@@ -22,12 +22,13 @@ def approx_distinct_rows(df: DataFrame, rsd: float = 0.005) -> DataFrame:
     Each cell is hashed together with a null flag, so rows differing only
     in which column is null stay apart.
     """
+    p, _, types = positional(df)
     parts = []
-    for f in df.schema.fields:
-        v = comparable(col(f.name), f.dataType)
+    for i, t in enumerate(types):
+        v = comparable(pos(i), t)
         parts += [v.isNull(), v]
     key = F.struct(*parts) if parts else F.lit(1)
-    return df.agg(
+    return p.agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(key, rsd).cast("double").alias("approx_distinct_rows"),
     )
@@ -73,8 +74,7 @@ def approx_top_values(df: DataFrame, column: str, k: int = 20, counters: int = 2
     estimate is at most ``n / (counters + 1)`` below the true count and no
     task ever holds more than ``counters`` values of its own.
     """
-    t = {f.name: f.dataType for f in df.schema.fields}[column]
-    values = df.select(text_of(col(column), t).alias("value")).where(F.col("value").isNotNull())
+    values = values_long(df, [column]).select("value")
     partial = values.mapInPandas(_frequent_in_partition(counters), "value string, count long")
     summed = partial.groupBy("value").agg(F.sum("count").alias("count"))
     # Prune the merged summary: subtract the (counters + 1)-th largest count.

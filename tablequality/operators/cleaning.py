@@ -24,6 +24,7 @@ from ..functions.columns import (
     missing,
     normalized_row,
     positional,
+    positions,
     pos,
 )
 from ..functions.dates import with_parsed_dates
@@ -36,11 +37,9 @@ def trim_text(df: DataFrame) -> DataFrame:
 
     Other columns, including NaN in floating columns, are unchanged.
     """
-    exprs = [
-        trim_to_null(col(f.name)).alias(f.name) if is_string(f.dataType) else col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*exprs)
+    p, names, types = positional(df)
+    exprs = [trim_to_null(pos(i)).alias(f"c{i}") if is_string(t) else pos(i) for i, t in enumerate(types)]
+    return p.select(*exprs).toDF(*names)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
@@ -52,14 +51,13 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     combining, so a row repeated millions of times collapses inside each
     task before the shuffle.
     """
-    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
-    if not maps:
-        return normalized_row(df).dropDuplicates()
+    p, names, types = positional(df)
+    if not any(isinstance(t, T.MapType) for t in types):
+        return normalized_row(p).dropDuplicates().toDF(*names)
     # Spark cannot group on maps: group on comparable keys, keep one original row.
-    keys = [comparable(col(f.name), f.dataType).alias(f"__k{i}") for i, f in enumerate(df.schema.fields)]
-    with_keys = df.select(*[col(c) for c in df.columns], *keys)
-    key_names = [f"__k{i}" for i in range(len(df.columns))]
-    return with_keys.dropDuplicates(key_names).drop(*key_names)
+    keys = [comparable(pos(i), t).alias(f"__k{i}") for i, t in enumerate(types)]
+    key_names = [f"__k{i}" for i in range(len(types))]
+    return p.select("*", *keys).dropDuplicates(key_names).drop(*key_names).toDF(*names)
 
 
 def drop_empty_rows(df: DataFrame, ignore_columns: Iterable[str] | None = None) -> DataFrame:
@@ -69,13 +67,14 @@ def drop_empty_rows(df: DataFrame, ignore_columns: Iterable[str] | None = None)
     ignored nothing is dropped.
     """
     ignored = set(ignore_columns or ())
-    checked = [f for f in df.schema.fields if f.name not in ignored]
+    p, names, types = positional(df)
+    checked = [i for i, n in enumerate(names) if n not in ignored]
     if not checked:
         return df
     has_value = F.lit(False)
-    for f in checked:
-        has_value = has_value | ~missing(col(f.name), f.dataType)
-    return df.where(has_value)
+    for i in checked:
+        has_value = has_value | ~missing(pos(i), types[i])
+    return p.where(has_value).toDF(*names)
 
 
 def missing_or_blank_counts(df: DataFrame) -> DataFrame:
@@ -101,8 +100,9 @@ def drop_sparse_columns(df: DataFrame, threshold: float = 0.9) -> DataFrame:
     rows = counts["rows"]
     if rows == 0:
         return df
-    keep = [name for i, name in enumerate(df.columns) if counts[f"m{i}"] / rows < threshold]
-    return df.select(*[col(c) for c in keep])
+    keep = [i for i in range(len(df.columns)) if counts[f"m{i}"] / rows < threshold]
+    p, names, _ = positional(df)
+    return p.select(*[pos(i) for i in keep]).toDF(*[names[i] for i in keep])
 
 
 # ---------------------------------------------------------------- names
@@ -176,8 +176,9 @@ def parse_date_columns(df: DataFrame, date_columns: Iterable[str]) -> DataFrame:
 
     Columns absent from the table (compared case-sensitively) are skipped.
     """
-    present = [c for c in date_columns if c in df.columns]
-    return with_parsed_dates(df, {c: c for c in present})
+    p, names, _ = positional(df)
+    present = positions(names, [c for c in dict.fromkeys(date_columns) if c in names])
+    return with_parsed_dates(p, {f"c{i}": f"c{i}" for i in present}).toDF(*names)
 
 
 _TYPE_ALIASES = {
@@ -230,29 +231,26 @@ def cast_columns(df: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     plain number); otherwise it keeps its type and values.  Unknown type
     names and absent columns are skipped.  One aggregate counts failures.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    plans = {}
+    p, names, types = positional(df)
+    plans: dict[int, T.DataType] = {}
     for name, tname in column_types.items():
-        if name not in types:
+        if name not in names:
             continue
         target = _target_type(tname)
         if target is None:
             continue
-        plans[name] = target
+        plans[positions(names, [name])[0]] = target
     if not plans:
         return df
     checks = [
-        F.count_if(col(n).isNotNull() & _converted(col(n), types[n], t).isNull()).alias(f"f{i}")
-        for i, (n, t) in enumerate(plans.items())
+        F.count_if(pos(i).isNotNull() & _converted(pos(i), types[i], t).isNull()).alias(f"f{i}")
+        for i, t in plans.items()
     ]
-    failures = df.agg(*checks).collect()[0]
-    ok = {n for i, n in enumerate(plans) if failures[f"f{i}"] == 0}
-    return df.select(
-        *[
-            _converted(col(c), types[c], plans[c]).alias(c) if c in ok else col(c)
-            for c in df.columns
-        ]
-    )
+    failures = p.agg(*checks).collect()[0]
+    ok = {i for i in plans if failures[f"f{i}"] == 0}
+    return p.select(
+        *[_converted(pos(i), types[i], plans[i]).alias(f"c{i}") if i in ok else pos(i) for i in range(len(names))]
+    ).toDF(*names)
 
 
 def cleaning_report(df: DataFrame) -> DataFrame:

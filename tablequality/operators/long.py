@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import col, value_or_null
+from ..functions.columns import pos, positional, positions, value_or_null
 
 
 def name_of(names: Sequence[str], idx: Column) -> Column:
@@ -24,17 +24,21 @@ def name_of(names: Sequence[str], idx: Column) -> Column:
 
 def numeric_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep + [col_idx, value]`` for every non-missing numeric cell as a double."""
-    types = {f.name: f.dataType for f in df.schema.fields}
+    p, names, types = positional(df)
+    at = positions(names, columns)
+    kept = positions(names, keep)
     cells = F.array(
         *[
             F.struct(
                 F.lit(i).alias("col_idx"),
-                value_or_null(col(c), types[c]).cast("double").alias("value"),
+                value_or_null(pos(j), types[j]).cast("double").alias("value"),
             )
-            for i, c in enumerate(columns)
+            for i, j in enumerate(at)
         ]
     )
-    return df.select(*[col(k) for k in keep], F.inline(cells)).where(F.col("value").isNotNull())
+    return p.select(*[pos(j).alias(k) for j, k in zip(kept, keep)], F.inline(cells)).where(
+        F.col("value").isNotNull()
+    )
 
 
 def text_of(c: Column, dtype: T.DataType) -> Column:
@@ -44,8 +48,12 @@ def text_of(c: Column, dtype: T.DataType) -> Column:
 
 def values_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``keep + [col_idx, value]`` for every non-missing cell, as exact text."""
-    types = {f.name: f.dataType for f in df.schema.fields}
+    p, names, types = positional(df)
+    at = positions(names, columns)
+    kept = positions(names, keep)
     cells = F.array(
-        *[F.struct(F.lit(i).alias("col_idx"), text_of(col(c), types[c]).alias("value")) for i, c in enumerate(columns)]
+        *[F.struct(F.lit(i).alias("col_idx"), text_of(pos(j), types[j]).alias("value")) for i, j in enumerate(at)]
+    )
+    return p.select(*[pos(j).alias(k) for j, k in zip(kept, keep)], F.inline(cells)).where(
+        F.col("value").isNotNull()
     )
-    return df.select(*[col(k) for k in keep], F.inline(cells)).where(F.col("value").isNotNull())

@@ -225,12 +225,12 @@ def row_counts(df: DataFrame) -> DataFrame:
     row collapse inside each task, so a row repeated very often does not
     overload one reducer.
     """
-    norm = normalized_row(df)
+    norm, _, _ = positional(normalized_row(df))
     if not norm.columns:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(
             "rows", F.when(F.col("rows") > 0, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("distinct_rows")
         )
-    grouped = norm.groupBy(*[F.col(f"`{c}`") for c in norm.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    grouped = norm.groupBy(*norm.columns).agg(F.count(F.lit(1)).alias("__copies"))
     return grouped.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("long").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import col, is_numeric, is_string, missing, pos, positional, value_or_null
+from ..functions.columns import is_numeric, is_string, missing, pos, positional, positions, value_or_null
 from ..functions.dates import with_parsed_dates
 from ..functions.numbers import number_from_text, percentage, r2
 from ..functions.text import is_blank
@@ -92,10 +92,13 @@ def check_dates(df: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     schema = "column_name string, checked_values bigint, invalid_dates bigint, valid_percentage double"
     if not present:
         return df.sparkSession.createDataFrame([], schema)
-    parsed = with_parsed_dates(df.select(*[col(c) for c in present]), {f"__d{i}": c for i, c in enumerate(present)})
+    p, names, _ = positional(df)
+    at = positions(names, present)
+    picked = p.select(*[pos(j).alias(f"v{i}") for i, j in enumerate(at)])
+    parsed = with_parsed_dates(picked, {f"__d{i}": f"v{i}" for i in range(len(at))})
     row = parsed.agg(
-        *[F.count(col(c)).alias(f"n{i}") for i, c in enumerate(present)],
-        *[F.count_if(col(c).isNotNull() & F.col(f"__d{i}").isNull()).alias(f"x{i}") for i, c in enumerate(present)],
+        *[F.count(F.col(f"v{i}")).alias(f"n{i}") for i in range(len(at))],
+        *[F.count_if(F.col(f"v{i}").isNotNull() & F.col(f"__d{i}").isNull()).alias(f"x{i}") for i in range(len(at))],
     )
     entries = F.array(
         *[
@@ -130,21 +133,22 @@ def check_ranges(df: DataFrame, ranges: Ranges) -> DataFrame:
 
     Bounds are inclusive and used as given, even if inverted.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    present = [(c, lo, hi) for c, (lo, hi) in ranges.items() if c in types]
+    p, names, types_list = positional(df)
+    present = [(c, lo, hi) for c, (lo, hi) in ranges.items() if c in names]
     schema = ("column_name string, checked_values bigint, invalid_numeric_values bigint, "
               "out_of_range_values bigint, valid_percentage double")
     if not present:
         return df.sparkSession.createDataFrame([], schema)
     aggs = []
     for i, (c, lo, hi) in enumerate(present):
-        here, num = _as_number(col(c), types[c])
+        j = positions(names, [c])[0]
+        here, num = _as_number(pos(j), types_list[j])
         aggs += [
             F.count_if(here).alias(f"n{i}"),
             F.count_if(here & num.isNull()).alias(f"x{i}"),
             F.count_if(num.isNotNull() & ((num < F.lit(float(lo))) | (num > F.lit(float(hi))))).alias(f"o{i}"),
         ]
-    row = df.agg(*aggs)
+    row = p.agg(*aggs)
     entries = F.array(
         *[
             F.struct(

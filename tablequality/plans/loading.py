@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import quote
-from ..sinks.tables import Target, _SPARK_TYPE, _conform, infer_sql_types
+from ..sinks.tables import Target, _SPARK_TYPE, _conform, infer_sql_types, insert_replacing_partitions
 from .grouped import group_quality
 
 
@@ -40,7 +40,7 @@ def load_by_unit(df: DataFrame, unit: str, target: Target, ledger: Target) -> Da
     pending = df.join(done, unit, "left_anti")
     schema = spark.table(target.qualified()).schema
     rows = _conform(pending, {f.name: f.dataType for f in schema.fields}, [f.name for f in schema.fields])
-    rows.write.option("partitionOverwriteMode", "dynamic").insertInto(target.qualified(), overwrite=True)
+    insert_replacing_partitions(rows, target.qualified())
     scores = group_quality(pending, [unit]).select(
         unit, "num_rows", "completeness_score", "uniqueness_score", F.current_timestamp().alias("loaded_at")
     )

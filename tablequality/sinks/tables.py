@@ -164,6 +164,20 @@ def _load_jdbc(df: DataFrame, target: Target, mode: str, types: list[tuple[str,
     writer.jdbc(target.url, table, mode="append" if mode == "append" else "overwrite", properties=props)
 
 
+def insert_replacing_partitions(rows: DataFrame, table: str) -> None:
+    """Insert ``rows`` into a partitioned catalog table, replacing only the
+    partitions the rows fall in (dynamic partition overwrite).  Writing the
+    same partition again replaces it, which makes the write idempotent."""
+    session = rows.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = session.conf.get(key)
+    session.conf.set(key, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        session.conf.set(key, previous)
+
+
 def read_target(spark: SparkSession, target: Target) -> DataFrame:
     if target.url:
         table = f"{target.database}.{target.table}" if target.database else target.table

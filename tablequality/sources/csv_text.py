@@ -240,3 +240,56 @@ def first_lines(lines: DataFrame) -> DataFrame:
         F.col("text") != ""
     ).select("file_id", csv_fields(F.col("text")).alias("header_fields"))
 
+
+
+def lines_of_files(spark, path: str) -> DataFrame:
+    """``file_id, file_name, line_no, line`` for every file under ``path``.
+
+    Each file is read whole by one task (uploads are files a person sends,
+    not data lakes) and split into lines; ``file_id`` is a hash of its path.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), "value"
+    )
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
+        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
+    ).select("file_id", "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+
+
+class EmptyFileError(ValueError):
+    """Raised for a CSV file with no header."""
+
+
+def typed_table(parsed: ParsedUploads) -> DataFrame:
+    """The data records of a single parsed file as a typed DataFrame with
+    the header's names (as read) and each column's inferred type."""
+    cols = parsed.columns.orderBy("position").collect()
+    if not cols:
+        raise EmptyFileError("the file has no header")
+    exprs = []
+    for c in cols:
+        v = F.get(F.col("fields"), F.lit(c["position"]))
+        s = F.btrim(v, F.lit(NUMBER_PADDING))
+        kind = c["inferred_type"]
+        if kind == "bigint":
+            e = s.try_cast("bigint")
+        elif kind == "double":
+            e = s.try_cast("double")
+        elif kind == "boolean":
+            e = F.when(v.isin(*TRUE_SPELLINGS), F.lit(True)).when(v.isin(*FALSE_SPELLINGS), F.lit(False))
+        else:
+            e = v
+        exprs.append(e.alias(c["header"]))
+    return parsed.records.orderBy("record_no").select(*exprs)
+
+
+def read_csv(spark, path: str) -> DataFrame:
+    """Read one CSV file with its header and inferred column types.
+
+    Missing-value tokens become null; dates stay text.  Raises
+    :class:`EmptyFileError` for an empty file; a header-only file gives a
+    table with no rows.
+    """
+    return typed_table(parse_uploads(lines_of_files(spark, path)))

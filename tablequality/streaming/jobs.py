@@ -36,7 +36,7 @@ from ..functions.columns import col, is_string, missing, normalized_row
 from ..functions.numbers import percentage
 from ..functions.text import is_blank
 from ..operators.cleaning import drop_empty_rows, trim_text
-from ..sinks.tables import Target, _SPARK_TYPE, _conform, infer_sql_types, read_target
+from ..sinks.tables import Target, _SPARK_TYPE, _conform, infer_sql_types, insert_replacing_partitions, read_target
 from ..functions.columns import quote
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -217,7 +217,7 @@ def append_stream(
         types = {f.name: f.dataType for f in schema.fields}
         rows = _conform(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), types,
                         [f.name for f in schema.fields])
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(target.qualified(), overwrite=True)
+        insert_replacing_partitions(rows, target.qualified())
 
     writer = stream.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, once)
