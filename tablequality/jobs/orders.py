@@ -276,7 +276,7 @@ def _order_checks(df: DataFrame, rules) -> tuple[DataFrame, list[str]]:
             flags[f"{label}_non_numeric"] = col(c).isNotNull() & ~is_number_text(col(c))
         else:
             num = F.when(~missing(col(c), types[c]), col(c).cast("double"))
-        flags[f"{label}_out_of_range"] = F.coalesce(num.isNotNull() & ((num < lo) | (num > hi)), F.lit(False))
+        flags[f"{label}_out_of_range"] = F.coalesce(num.isNotNull() & quality.outside_bounds(num, lo, hi), F.lit(False))
     return work, list(flags.items())
 
 
@@ -409,7 +409,7 @@ def load_orders_by_source_file(spark: SparkSession, data_dir: str, database: str
     across restarts; per-file quality scores go to a ledger table.  Returns
     the target's summary, failing when it holds no rows.
     """
-    from ..plans.loading import load_by_unit
+    from ..plans.loading import LOAD_ID, load_by_unit
     from ..sinks.tables import Target, new_database
 
     df, rules = _rules_and_table(spark, data_dir)
@@ -421,7 +421,7 @@ def load_orders_by_source_file(spark: SparkSession, data_dir: str, database: str
     target = Target(table="order_clean", database=database)
     ledger = Target(table="order_clean_loaded_files", database=database)
     load_by_unit(parsed, "source_file", target, ledger)
-    table = spark.table(target.qualified())
+    table = spark.table(target.qualified()).drop(LOAD_ID)
     summary = table.agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count_distinct("source_file").alias("files_loaded"),

@@ -127,11 +127,23 @@ def _as_number(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return c.isNotNull(), F.lit(None).cast("double")
 
 
+def outside_bounds(num: Column, lo: float | None, hi: float | None) -> Column:
+    """True for a number below ``lo`` or above ``hi`` (inclusive bounds used
+    as given, even inverted); a missing bound leaves that side open."""
+    out = F.lit(False)
+    if lo is not None:
+        out = out | (num < F.lit(float(lo)))
+    if hi is not None:
+        out = out | (num > F.lit(float(hi)))
+    return out
+
+
 def check_ranges(df: DataFrame, ranges: Ranges) -> DataFrame:
     """Per present ruled column: ``column_name, checked_values,
     invalid_numeric_values, out_of_range_values, valid_percentage``.
 
-    Bounds are inclusive and used as given, even if inverted.
+    Bounds are inclusive and used as given, even if inverted; a missing
+    bound leaves that side open.
     """
     p, names, types_list = positional(df)
     present = [(c, lo, hi) for c, (lo, hi) in ranges.items() if c in names]
@@ -146,7 +158,7 @@ def check_ranges(df: DataFrame, ranges: Ranges) -> DataFrame:
         aggs += [
             F.count_if(here).alias(f"n{i}"),
             F.count_if(here & num.isNull()).alias(f"x{i}"),
-            F.count_if(num.isNotNull() & ((num < F.lit(float(lo))) | (num > F.lit(float(hi))))).alias(f"o{i}"),
+            F.count_if(num.isNotNull() & outside_bounds(num, lo, hi)).alias(f"o{i}"),
         ]
     row = p.agg(*aggs)
     entries = F.array(
