@@ -110,6 +110,27 @@ def _matched_layout(s: Column, layouts: tuple[DateLayout, ...]) -> Column:
 
 
 _PARTS = ("year", "month", "day", "hour", "minute", "second", "fraction", "ampm", "offset")
+_SEP = "\u0001"
+
+
+def _template(layout: DateLayout) -> str:
+    """Replacement text listing the layout's groups in ``_PARTS`` order."""
+    pickers = _pickers()
+    refs = []
+    for part in _PARTS:
+        g = pickers[part](layout)
+        refs.append(f"${g}" if g else "")
+    return _SEP.join(refs)
+
+
+def _split_parts(s: Column, layout_no: Column, layouts: tuple[DateLayout, ...]) -> Column:
+    """All components of the matched layout from one regular-expression run:
+    the text is rewritten to its groups separated by a control character."""
+    out = None
+    for i, layout in enumerate(layouts, start=1):
+        value = F.split(F.regexp_replace(s, layout.pattern, _template(layout)), _SEP)
+        out = F.when(layout_no == i, value) if out is None else out.when(layout_no == i, value)
+    return out
 
 
 def _pickers():
@@ -201,12 +222,18 @@ def with_parsed_dates(
         staged = staged.select(
             "*", *[_matched_layout(F.col(f"{tags[out]}_s"), layouts).alias(f"{tags[out]}_k") for out in text_cols]
         )
-        pickers = _pickers()
+        staged = staged.select(
+            "*",
+            *[
+                _split_parts(F.col(f"{tags[out]}_s"), F.col(f"{tags[out]}_k"), layouts).alias(f"{tags[out]}_parts")
+                for out in text_cols
+            ],
+        )
         comps = []
         for out in text_cols:
-            s_col, k_col = F.col(f"{tags[out]}_s"), F.col(f"{tags[out]}_k")
-            for part in _PARTS:
-                comps.append(_component(s_col, k_col, layouts, pickers[part]).alias(f"{tags[out]}_{part}"))
+            parts = F.col(f"{tags[out]}_parts")
+            for j, part in enumerate(_PARTS):
+                comps.append(F.nullif(F.get(parts, j), F.lit("")).alias(f"{tags[out]}_{part}"))
         staged = staged.select("*", *comps)
     finals = {}
     for out, src in columns.items():

@@ -59,16 +59,16 @@ def sensor_outliers_estimated(spark: SparkSession, data_dir: str, accuracy: int
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("*", (F.col("q1") - 1.5 * iqr).alias("lf"), (F.col("q3") + 1.5 * iqr).alias("uf"))
     v = F.col("value")
-    counts = long.join(F.broadcast(fences.select("col_idx", "lf", "uf")), "col_idx").groupBy("col_idx").agg(
+    counts = long.join(F.broadcast(fences), "col_idx").groupBy("col_idx", "checked_values", "q1", "q3").agg(
         F.count_if((v < F.col("lf")) | (v > F.col("uf"))).alias("outlier_count")
     )
-    return fences.join(counts, "col_idx", "left").select(
+    return counts.select(
         "col_idx",
         name_of(cols, F.col("col_idx")).alias("column_name"),
         "checked_values",
         "q1",
         "q3",
-        F.coalesce("outlier_count", F.lit(0)).cast("long").alias("outlier_count"),
+        F.col("outlier_count").cast("long").alias("outlier_count"),
     ).orderBy("col_idx").drop("col_idx")
 
 
@@ -81,13 +81,11 @@ def device_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame
     df = sensors(spark, data_dir)
     long, fences = quality.outlier_fences(df, ["temperature_c"], keep=["device_id"])
     v = F.col("value")
-    counts = long.join(fences.select("device_id", "col_idx", "lower_fence", "upper_fence"), ["device_id", "col_idx"]) \
+    out = long.join(fences.select("device_id", "col_idx", "lower_fence", "upper_fence"), ["device_id", "col_idx"]) \
         .groupBy("device_id").agg(
-            F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outlier_count")
+            F.count(F.lit(1)).alias("checked_values"),
+            F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outlier_count"),
         )
-    out = fences.join(counts, "device_id", "left").select(
-        "device_id", "checked_values", F.coalesce("outlier_count", F.lit(0)).cast("long").alias("outlier_count")
-    )
     pct = percentage(F.col("outlier_count"), F.col("checked_values"), empty=100.0)
     return out.select(
         "device_id", "checked_values", "outlier_count", pct.alias("outlier_percentage"),

@@ -96,9 +96,16 @@ def check_dates(df: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     at = positions(names, present)
     picked = p.select(*[pos(j).alias(f"v{i}") for i, j in enumerate(at)])
     parsed = with_parsed_dates(picked, {f"__d{i}": f"v{i}" for i in range(len(at))})
-    row = parsed.agg(
-        *[F.count(F.col(f"v{i}")).alias(f"n{i}") for i in range(len(at))],
-        *[F.count_if(F.col(f"v{i}").isNotNull() & F.col(f"__d{i}").isNull()).alias(f"x{i}") for i in range(len(at))],
+    return date_report_from(parsed, [(c, F.col(f"v{i}"), F.col(f"__d{i}")) for i, c in enumerate(present)])
+
+
+def date_report_from(df: DataFrame, checks: Sequence[tuple[str, Column, Column]]) -> DataFrame:
+    """The date report from raw and parsed columns side by side: per
+    ``(name, raw, parsed)``, checked = non-null raw cells, invalid = those
+    whose parse is null."""
+    row = df.agg(
+        *[F.count(raw).alias(f"n{i}") for i, (_, raw, _) in enumerate(checks)],
+        *[F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"x{i}") for i, (_, raw, parsed) in enumerate(checks)],
     )
     entries = F.array(
         *[
@@ -108,7 +115,7 @@ def check_dates(df: DataFrame, date_columns: Sequence[str]) -> DataFrame:
                 F.col(f"x{i}").alias("invalid_dates"),
                 percentage(F.col(f"n{i}") - F.col(f"x{i}"), F.col(f"n{i}"), empty=100.0).alias("valid_percentage"),
             )
-            for i, c in enumerate(present)
+            for i, (c, _, _) in enumerate(checks)
         ]
     )
     return row.select(F.inline(entries))
@@ -242,15 +249,15 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             [], "column_name string, checked_values bigint, outlier_count bigint, "
                 "outlier_percentage double, valid_percentage double")
     long, fences = outlier_fences(df, cols)
-    counted = long.join(F.broadcast(fences.select("col_idx", "lower_fence", "upper_fence")), "col_idx").groupBy(
+    # One pass over the values against the broadcast fences gives both
+    # counts, so the quartile plan runs once.
+    v = F.col("value")
+    out = long.join(F.broadcast(fences.select("col_idx", "lower_fence", "upper_fence")), "col_idx").groupBy(
         "col_idx"
-    ).agg(F.count_if((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias("o"))
-    out = fences.join(counted, "col_idx", "left").select(
-        "col_idx",
-        name_of(cols, F.col("col_idx")).alias("column_name"),
-        "checked_values",
-        F.coalesce(F.col("o"), F.lit(0)).cast("long").alias("outlier_count"),
-    )
+    ).agg(
+        F.count(F.lit(1)).alias("checked_values"),
+        F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outlier_count"),
+    ).select("col_idx", name_of(cols, F.col("col_idx")).alias("column_name"), "checked_values", "outlier_count")
     pct = percentage(F.col("outlier_count"), F.col("checked_values"), empty=100.0)
     return out.select(
         "col_idx",

@@ -68,6 +68,7 @@ def exact_quantiles(
     joined = long_df.select(*groups, v.alias("__v")).join(side, on=groups, how="inner")
     exploded = joined.select(
         *groups,
+        F.col("__n"),
         F.col("__v"),
         F.col("__b"),
         F.explode(targets).alias("__t"),
@@ -80,12 +81,13 @@ def exact_quantiles(
     kind = F.when(F.col("__v") < lo, F.lit(0)).when(F.col("__v") <= hi, F.lit(1)).otherwise(F.lit(2))
     bucketed = exploded.select(
         *groups,
+        "__n",
         "__t",
         kind.alias("__kind"),
         F.when(kind == 1, F.col("__v")).alias("__bv"),
         F.col("__v"),
     )
-    counted = bucketed.groupBy(*groups, "__t", "__kind", "__bv").agg(
+    counted = bucketed.groupBy(*groups, "__n", "__t", "__kind", "__bv").agg(
         F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__min"), F.max("__v").alias("__max")
     )
     inside = F.col("__kind") == 1
@@ -93,7 +95,7 @@ def exact_quantiles(
     def entry(v: Column, c: Column) -> Column:
         return F.struct(v.alias("v"), c.cast("long").alias("c"))
 
-    per_target = counted.groupBy(*groups, "__t").agg(
+    per_target = counted.groupBy(*groups, "__n", "__t").agg(
         F.coalesce(F.sum(F.when(F.col("__kind") == 0, F.col("__c"))), F.lit(0)).alias("__below"),
         F.array_sort(F.collect_list(F.when(inside, entry(F.col("__bv"), F.col("__c"))))).alias("__inside"),
         F.max(F.when(F.col("__kind") == 0, F.col("__max"))).alias("__under"),
@@ -104,13 +106,13 @@ def exact_quantiles(
     # the smallest value above it close the bracket on either side.
     under = F.when(F.col("__under").isNotNull(), F.array(entry(F.col("__under"), F.lit(1)))).otherwise(F.array())
     above = F.when(F.col("__above").isNotNull(), F.array(entry(F.col("__above"), F.lit(1)))).otherwise(F.array())
-    per_target = per_target.select(
+    with_n = per_target.select(
         *groups,
+        "__n",
         "__t",
         (F.col("__below") - F.when(F.col("__under").isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("__below"),
         F.concat(under, F.col("__inside"), above).alias("__vals"),
     )
-    with_n = per_target.join(sketch.select(*groups, "__n"), on=groups, how="inner")
     p_arr = F.array(*[F.lit(float(p)) for p in probs])
     p = F.element_at(p_arr, F.col("__t") + 1)
     position = p * (F.col("__n") - 1).cast("double")

@@ -24,7 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_datetime, is_numeric
+from ..functions.columns import is_datetime, is_numeric, positional, positions
+from ..functions.dates import with_parsed_dates
 from ..operators import cleaning, explore as ex, profiling, quality
 from ..operators.quality import status_label
 from ..operators.rows import merge_rows
@@ -137,14 +138,25 @@ def finalize(
 ) -> Finalized:
     """Check dates on the unparsed table, parse them, then assess the parsed table.
 
-    With ``parsed_path`` the parsed table is written there (parquet) and
-    the assessment reads it back, which also cuts the lineage.
+    Dates are parsed once: raw and parsed columns are kept side by side, the
+    date report counts raw cells whose parse failed, and the parsed table
+    replaces each raw column by its parse.  With ``parsed_path`` the side by
+    side table is written there (Parquet) and everything after reads it
+    back, which also cuts the lineage.
     """
-    date_report = quality.check_dates(df, date_columns)
-    parsed = cleaning.parse_date_columns(df, date_columns)
+    present = [c for c in dict.fromkeys(date_columns) if c in df.columns]
+    p, names, types = positional(df)
+    at = positions(names, present)
+    staged = with_parsed_dates(p, {f"__parsed{j}": f"c{j}" for j in at})
     if parsed_path is not None:
-        parsed.write.mode("errorifexists").parquet(parsed_path)
-        parsed = df.sparkSession.read.parquet(parsed_path)
+        staged.write.mode("errorifexists").parquet(parsed_path)
+        staged = df.sparkSession.read.parquet(parsed_path)
+    date_report = quality.date_report_from(
+        staged, [(names[j], F.col(f"c{j}"), F.col(f"__parsed{j}")) for j in at]
+    )
+    parsed = staged.select(
+        *[F.col(f"__parsed{i}") if i in at else F.col(f"c{i}") for i in range(len(names))]
+    ).toDF(*names)
     return Finalized(parsed, date_report, assess(parsed, (), ranges, date_report, outlier_columns))
 
 
