@@ -432,3 +432,18 @@ def load_orders_by_source_file(spark: SparkSession, data_dir: str, database: str
         [(summary["rows_loaded"], summary["files_loaded"], len(table.columns), "Success")],
         "rows_loaded bigint, files_loaded bigint, columns_loaded int, status string",
     )
+
+
+def order_unparseable_dates(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The most frequent ``order_date`` texts that no accepted layout parses:
+    ``value, count``, by count then value.  Blank texts are included, since
+    they fail to parse too; null cells are not."""
+    df = orders(spark, data_dir).select("order_date")
+    parsed = with_parsed_dates(df, {"__parsed": "order_date"})
+    failed = parsed.where(F.col("order_date").isNotNull() & F.col("__parsed").isNull())
+    return (
+        failed.groupBy(F.col("order_date").alias("value"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .orderBy(F.desc("count"), "value")
+        .limit(limit)
+    )

@@ -110,8 +110,7 @@ def decode_workbook(book_id: int, name: str, content: bytes) -> list[tuple]:
                     elif int(c.get("s", "0")) in date_styles:
                         kind, value, cached = "date", _serial_to_iso(float(text), base_1904), None
                     else:
-                        num = float(text)
-                        kind, value, cached = "number", (str(int(num)) if num.is_integer() else repr(num)), None
+                        kind, value, cached = "number", text.strip(), None
                     out.append((book_id, name, index, sheet.get("name"), r_idx, c_idx, kind, value, cached))
     return out
 
