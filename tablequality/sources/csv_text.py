@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
+from ..session import ensure_checkpoint_dir
 
 # Cell texts read as missing: the empty field and these tokens.
 NULL_TOKENS = (
@@ -117,39 +118,83 @@ class ParsedUploads:
     typed: DataFrame
 
 
-def records_of(lines: DataFrame) -> DataFrame:
+def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     """``file_id, file_name, record_no, text``: the logical records of every
     file (multi-line quoted fields joined), blank lines skipped.  The
     header is the record with the smallest ``record_no`` of its file;
-    ``record_no`` is the line number where the record starts."""
-    clean = lines.select(
+    ``record_no`` is the line number where the record starts.
+
+    A line continues a record when an odd number of quotes precede it in
+    its file.  Lines are cut into chunks of ``chunk`` line numbers; one
+    window pass per chunk computes, for both possible parities at the
+    chunk's start, where records start and the last start so far.  A small
+    per-chunk table then fixes each chunk's true parity and the last start
+    of earlier chunks, so no task ever needs a whole file.  Single-line
+    records, the usual case, are not shuffled again.
+    """
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    base = lines.select(
         "file_id",
         "file_name",
         "line_no",
-        F.regexp_replace(F.col("line"), "\r$", "").alias("text"),
-    ).withColumn("__quotes", F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit(""))))
-    parity = running_total(clean, ["file_id"], "line_no", "__quotes", "__before")
-    continued = (F.col("__before") % 2) == 1
-    blank = F.col("text").rlike(r"^[ \t]*$")
-    starts = parity.select(
+        text.alias("text"),
+        F.floor(F.col("line_no") / F.lit(chunk)).alias("__chunk"),
+    ).select(
         "*",
-        continued.alias("__cont"),
-        F.when(~continued & ~blank, F.col("line_no")).alias("__start_here"),
-    )
-    with_start = running_total(
-        starts.withColumn("__start_val", F.coalesce(F.col("__start_here"), F.lit(-1))),
-        ["file_id"], "line_no", "__start_val", "__prev_start", how="max",
+        (F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))).alias("__q"),
+        F.col("text").rlike(r"^[ \t]*$").alias("__blank"),
     )
-    record = F.when(~F.col("__cont"), F.col("__start_here")).otherwise(F.col("__prev_start"))
-    kept = with_start.select("file_id", "file_name", "line_no", "text", record.alias("record_no")).where(
-        F.col("record_no").isNotNull() & (F.col("record_no") >= 0)
+    w = Window.partitionBy("file_id", "__chunk").orderBy("line_no")
+    q_in = F.coalesce(F.sum("__q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    staged = base.withColumn("__q_in", q_in)
+    for v in (0, 1):
+        cont = ((F.col("__q_in") + F.lit(v)) % 2) == 1
+        staged = staged.withColumn(f"__cont{v}", cont).withColumn(
+            f"__start{v}", F.when(~cont & ~F.col("__blank"), F.col("line_no"))
+        )
+    for v in (0, 1):
+        staged = staged.withColumn(
+            f"__last{v}", F.max(f"__start{v}").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        ).withColumn(f"__next_cont{v}", F.lead(f"__cont{v}").over(w))
+    # The window pass feeds the chunk table and the line placement; it is
+    # checkpointed to the shared checkpoint folder so it runs once.
+    ensure_checkpoint_dir(lines.sparkSession)
+    staged = staged.checkpoint(eager=True)
+    per_chunk = staged.groupBy("file_id", "__chunk").agg(
+        F.sum("__q").alias("__chunk_q"),
+        F.max("__start0").alias("__ls0"),
+        F.max("__start1").alias("__ls1"),
     )
-    return kept.groupBy("file_id", "file_name", "record_no").agg(
+    wc = Window.partitionBy("file_id").orderBy("__chunk")
+    chunks = per_chunk.withColumn(
+        "__parity", F.coalesce(F.sum("__chunk_q").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    ).withColumn(
+        "__ls", F.when(F.col("__parity") == 0, F.col("__ls0")).otherwise(F.col("__ls1"))
+    ).withColumn(
+        "__prev_ls", F.max("__ls").over(wc.rowsBetween(Window.unboundedPreceding, -1))
+    ).select("file_id", "__chunk", "__parity", "__prev_ls")
+    joined = staged.join(chunks, ["file_id", "__chunk"])
+    even = F.col("__parity") == 0
+    cont = F.when(even, F.col("__cont0")).otherwise(F.col("__cont1"))
+    start = F.when(even, F.col("__start0")).otherwise(F.col("__start1"))
+    last = F.when(even, F.col("__last0")).otherwise(F.col("__last1"))
+    next_cont = F.when(even, F.col("__next_cont0")).otherwise(F.col("__next_cont1"))
+    placed = joined.select(
+        "file_id",
+        "file_name",
+        "line_no",
+        "text",
+        F.when(cont, F.coalesce(last, F.col("__prev_ls"))).otherwise(start).alias("record_no"),
+        F.coalesce(start.isNotNull() & (next_cont == F.lit(False)), F.lit(False)).alias("__single"),
+    ).where(F.col("record_no").isNotNull())
+    singles = placed.where(F.col("__single")).select("file_id", "file_name", "record_no", "text")
+    multi = placed.where(~F.col("__single")).groupBy("file_id", "file_name", "record_no").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]),
             "\n",
         ).alias("text")
     )
+    return singles.unionByName(multi)
 
 
 def _is_null_token(c: Column) -> Column:
@@ -159,6 +204,10 @@ def _is_null_token(c: Column) -> Column:
 def parse_uploads(lines: DataFrame) -> ParsedUploads:
     """Parse every file of a lines table (see the module notes)."""
     recs = records_of(lines).select("file_id", "file_name", "record_no", csv_fields(F.col("text")).alias("fields"))
+    # Headers, data records and type statistics all read the records:
+    # checkpoint them once to the shared checkpoint folder.
+    ensure_checkpoint_dir(lines.sparkSession)
+    recs = recs.checkpoint(eager=True)
     first = recs.groupBy("file_id").agg(F.min("record_no").alias("__header_no"))
     tagged = recs.join(first, "file_id")
     headers = tagged.where(F.col("record_no") == F.col("__header_no")).select(

@@ -65,3 +65,16 @@ def test_clean_each_upload(spark):
     summary = {r["file_id"]: r for r in uploads.clean_uploads(parse_uploads(_lines(spark))).summary.collect()}
     assert (summary[1]["rows_before"], summary[1]["rows_after"], summary[1]["failed"]) == (4, 3, False)
     assert (summary[2]["rows_before"], summary[2]["rows_after"]) == (3, 2)
+
+
+def test_record_boundaries_do_not_depend_on_chunking(spark):
+    from tablequality.sources.csv_text import records_of
+
+    # Made-up file: quoted fields spanning two and three lines, across chunk edges.
+    text = 'a,b\n1,"x\ny"\n2,"p\n\nq"\n3,z\n\n4,"""w"""\n'
+    rows = [(9, "g.csv", n, line) for n, line in enumerate(text.split("\n"), start=1)]
+    lines = spark.createDataFrame(rows, "file_id bigint, file_name string, line_no bigint, line string")
+    whole = sorted(tuple(r) for r in records_of(lines).collect())
+    for size in (1, 2, 3):
+        assert sorted(tuple(r) for r in records_of(lines, chunk=size).collect()) == whole
+    assert [r[3] for r in whole] == ["a,b", '1,"x\ny"', '2,"p\n\nq"', "3,z", '4,"""w"""']
