@@ -64,6 +64,13 @@ class DateLayout:
     time: int = 0
     month_name: bool = False
     swap_ambiguous: bool = False
+    # Cheap pre-checks that spare the regular expression on most cells:
+    # a character the text must contain, whether it starts with a digit,
+    # and bounds on its length.
+    contains: str | None = None
+    starts_with_digit: bool | None = None
+    min_length: int = 0
+    max_length: int = 1 << 20
 
 
 def _full(body: str, with_time: bool = True) -> str:
@@ -71,20 +78,28 @@ def _full(body: str, with_time: bool = True) -> str:
 
 
 DEFAULT_LAYOUTS: tuple[DateLayout, ...] = (
-    DateLayout(_full(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"), 1, 2, 3, 4),
-    DateLayout(_full(r"([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})"), 1, 2, 3, 4),
-    DateLayout(_full(r"([0-9]{4})([0-9]{2})([0-9]{2})"), 1, 2, 3, 4),
-    DateLayout(_full(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"), 3, 1, 2, 4, swap_ambiguous=True),
-    DateLayout(_full(r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})"), 3, 1, 2, 4, swap_ambiguous=True),
-    DateLayout(_full(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})"), 3, 1, 2, 4, swap_ambiguous=True),
+    DateLayout(_full(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"), 1, 2, 3, 4, contains="-", starts_with_digit=True,
+               min_length=8),
+    DateLayout(_full(r"([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})"), 1, 2, 3, 4, contains="/", starts_with_digit=True,
+               min_length=8),
+    DateLayout(_full(r"([0-9]{4})([0-9]{2})([0-9]{2})"), 1, 2, 3, 4, starts_with_digit=True, min_length=8),
+    DateLayout(_full(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"), 3, 1, 2, 4, swap_ambiguous=True, contains="/",
+               starts_with_digit=True, min_length=8),
+    DateLayout(_full(r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})"), 3, 1, 2, 4, swap_ambiguous=True, contains="-",
+               starts_with_digit=True, min_length=8),
+    DateLayout(_full(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})"), 3, 1, 2, 4, swap_ambiguous=True, contains=".",
+               starts_with_digit=True, min_length=8),
     DateLayout(
         _full(_MONTH + r"\.?\s+([0-9]{1,2})(?:st|nd|rd|th)?,?\s+([0-9]{4})"), 3, 1, 2, 4,
-        month_name=True,
+        month_name=True, starts_with_digit=False, min_length=10,
     ),
-    DateLayout(_full(r"([0-9]{1,2})\s+" + _MONTH + r"\.?,?\s+([0-9]{4})"), 3, 2, 1, 4, month_name=True),
-    DateLayout(_full(r"([0-9]{1,2})-" + _MONTH + r"-([0-9]{4})"), 3, 2, 1, 4, month_name=True),
-    DateLayout(_full(r"([0-9]{4})-([0-9]{1,2})", with_time=False), 1, 2),
-    DateLayout(_full(r"([0-9]{4})", with_time=False), 1),
+    DateLayout(_full(r"([0-9]{1,2})\s+" + _MONTH + r"\.?,?\s+([0-9]{4})"), 3, 2, 1, 4, month_name=True,
+               starts_with_digit=True, min_length=10),
+    DateLayout(_full(r"([0-9]{1,2})-" + _MONTH + r"-([0-9]{4})"), 3, 2, 1, 4, month_name=True, contains="-",
+               starts_with_digit=True, min_length=10),
+    DateLayout(_full(r"([0-9]{4})-([0-9]{1,2})", with_time=False), 1, 2, contains="-", starts_with_digit=True,
+               min_length=6, max_length=7),
+    DateLayout(_full(r"([0-9]{4})", with_time=False), 1, starts_with_digit=True, min_length=4, max_length=4),
 )
 
 
@@ -100,11 +115,28 @@ def _component(s: Column, layout_no: Column, layouts: tuple[DateLayout, ...], pi
     return F.lit(None).cast("string") if out is None else out
 
 
+def _guard(s: Column, layout: DateLayout, digit_first: Column, length: Column) -> Column:
+    cond = (length >= layout.min_length) & (length <= layout.max_length)
+    if layout.contains:
+        cond = cond & (F.instr(s, layout.contains) > 0)
+    if layout.starts_with_digit is True:
+        cond = cond & digit_first
+    elif layout.starts_with_digit is False:
+        cond = cond & ~digit_first
+    return cond
+
+
 def _matched_layout(s: Column, layouts: tuple[DateLayout, ...]) -> Column:
-    """Number (1-based) of the first layout the text matches; 0 for none."""
+    """Number (1-based) of the first layout the text matches; 0 for none.
+
+    Each regular expression runs only when the layout's cheap pre-checks
+    (length, a required character, a leading digit) pass.
+    """
+    digit_first = F.substring(s, 1, 1).between("0", "9")
+    length = F.length(s)
     out = None
     for i, layout in enumerate(layouts, start=1):
-        hit = s.rlike(layout.pattern)
+        hit = _guard(s, layout, digit_first, length) & s.rlike(layout.pattern)
         out = F.when(hit, F.lit(i)) if out is None else out.when(hit, F.lit(i))
     return out.otherwise(F.lit(0))
 
@@ -213,6 +245,8 @@ def with_parsed_dates(
         return df
     types = {f.name: f.dataType for f in df.schema.fields}
     base = list(df.columns)
+    if any(is_string(types[src]) for src in columns.values()):
+        df = spread_narrow_input(df)
     text_cols = {out: src for out, src in columns.items() if is_string(types[src])}
 
     staged = df
@@ -248,6 +282,20 @@ def with_parsed_dates(
     return staged.select(*in_place, *added)
 
 
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread a table read by fewer tasks than the session has cores.
+
+    Parsing is per-row work; a small file stored as one block would
+    otherwise be parsed by a single task.  Large inputs already have more
+    partitions than cores and are left as they are, so no shuffle is added
+    at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_date(c: Column, dtype: T.DataType) -> Column:
     """Parse a non-text column into ``timestamp_ntz``.
 

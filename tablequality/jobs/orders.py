@@ -347,18 +347,16 @@ def order_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def finalize_and_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, check dates before parsing, parse, then score the parsed table.
 
-    The parsed table is written to a run folder; the date report made
-    before parsing feeds validity.
+    The cleaned table is parsed once, with raw and parsed dates side by
+    side, and written to a run folder; the date report made from the raw
+    dates feeds validity, and the scores read the written table.
     """
     df, rules = _rules_and_table(spark, data_dir)
     cleaned = pipeline.structural_clean_plan(df)
     run = new_run_dir(spark, "finalize")
-    cleaned.write.parquet(run + "/cleaned")
-    cleaned = spark.read.parquet(run + "/cleaned")
-    if not cleaned.columns or cleaned.isEmpty():
-        raise pipeline.EmptyResultError("structural cleaning left no rows or columns")
     done = pipeline.finalize(cleaned, rules.date_columns, rules.ranges, parsed_path=run + "/parsed")
-    done.date_report.write.parquet(run + "/date_report")
+    if not done.table.columns or done.table.isEmpty():
+        raise pipeline.EmptyResultError("structural cleaning left no rows or columns")
     return done.assessment.quality_score
 
 
