@@ -8,7 +8,6 @@ under ``data_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -339,7 +338,6 @@ def _rules_and_table(spark: SparkSession, data_dir: str):
 def order_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One card: size, missing cells, duplicate rows, quality score, status."""
     df, rules = _rules_and_table(spark, data_dir)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     scores = pipeline.assess(df, rules.date_columns, rules.ranges).quality_score
     return pipeline.scorecard(df, scores)
 
@@ -363,7 +361,9 @@ def finalize_and_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_profile_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven profiling reports of the cleaned export, flattened to one
     long table ``report, item, metric, value`` (values as text)."""
-    cleaned = pipeline.structural_clean_plan(orders(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = pipeline.materialized(
+        pipeline.structural_clean_plan(orders(spark, data_dir)), new_run_dir(spark, "profile") + "/cleaned"
+    )
     bundle = pipeline.profile(cleaned, preview_rows=10, order_by=["loaded_at", "order_ref"])
     from ..plans.bundles import flatten_reports
 
@@ -437,11 +437,16 @@ def order_unparseable_dates(spark: SparkSession, data_dir: str, limit: int = 20)
     ``value, count``, by count then value.  Blank texts are included, since
     they fail to parse too; null cells are not."""
     df = orders(spark, data_dir).select("order_date")
-    parsed = with_parsed_dates(df, {"__parsed": "order_date"})
-    failed = parsed.where(F.col("order_date").isNotNull() & F.col("__parsed").isNull())
+    parsed = with_parsed_dates(df, {"__parsed": "order_date"}).select(
+        "order_date", (F.col("order_date").isNotNull() & F.col("__parsed").isNull()).alias("__failed")
+    )
+    # Counting inside the aggregate keeps the parse below it as one
+    # projection; a filter on the parsed value would be pushed down and
+    # copy the whole parse expression into the scan's filter.
     return (
-        failed.groupBy(F.col("order_date").alias("value"))
-        .agg(F.count(F.lit(1)).alias("count"))
+        parsed.groupBy(F.col("order_date").alias("value"))
+        .agg(F.count_if("__failed").alias("count"))
+        .where(F.col("count") > 0)
         .orderBy(F.desc("count"), "value")
         .limit(limit)
     )

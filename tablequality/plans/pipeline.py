@@ -11,8 +11,9 @@
   completeness.
 * :func:`profile` and :func:`explore` - report bundles for a dashboard.
 
-Bundles are dataclasses of lazy DataFrames.  The assessed table is
-persisted while a bundle is being computed, since every report reads it.
+Bundles are dataclasses of lazy DataFrames.  Reports re-read their input,
+which is cheap for stored tables; a derived input that several reports
+read is written once by the caller (see :func:`materialized`).
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -247,6 +247,11 @@ def explore(
     )
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a table that several reports read in memory and on disk."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def materialized(df: DataFrame, path: str) -> DataFrame:
+    """Write a derived table that several reports read, and read it back.
+
+    Unlike caching this holds no executor memory after the job, survives
+    lost executors, and cuts the lineage.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
