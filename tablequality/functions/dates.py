@@ -277,9 +277,17 @@ def with_parsed_dates(
             finals[out] = _assemble(parts, F.col(f"{t}_k"), layouts).alias(out)
         else:
             finals[out] = parse_date(col(src), types[src]).alias(out)
-    in_place = [finals.get(c, col(c)) for c in base]
-    added = [e for out, e in finals.items() if out not in base]
-    return staged.select(*in_place, *added)
+    # The parsed values leave through a one-element generator: a later
+    # filter on them stays above it instead of being pushed down and
+    # copying the whole parse expression into the filter.
+    names = list(finals)
+    carried = [c for c in base if c not in finals]
+    tmp = {out: f"__out{i}" for i, out in enumerate(names)}
+    packed = F.inline(F.array(F.struct(*[finals[out].alias(tmp[out]) for out in names])))
+    done = staged.select(*[col(c) for c in carried], packed)
+    order = [F.col(tmp[c]).alias(c) if c in finals else col(c) for c in base]
+    order += [F.col(tmp[out]).alias(out) for out in names if out not in base]
+    return done.select(*order)
 
 
 def spread_narrow_input(df: DataFrame) -> DataFrame:

@@ -86,3 +86,11 @@ def test_timestamps_pass_through(spark):
     ts = datetime.datetime(2024, 1, 5, 1, 2, 3)
     df = spark.createDataFrame([(ts,)], "t timestamp_ntz")
     assert with_parsed_dates(df, {"p": "t"}).collect()[0]["p"] == ts
+
+
+def test_filter_on_parsed_dates_stays_above_the_parse(spark):
+    df = spark.createDataFrame([("2024-01-05",), ("nope",), (None,)], "s string")
+    out = with_parsed_dates(df, {"p": "s"}).where(F.col("s").isNotNull() & F.col("p").isNull())
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" in plan and plan.count("rlike") <= len(CASES)
+    assert [r["s"] for r in out.collect()] == ["nope"]
