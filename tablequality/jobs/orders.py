@@ -255,7 +255,7 @@ def order_daily_missing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_by_day(df, "loaded_at")
 
 
-def _order_checks(df: DataFrame, rules) -> tuple[DataFrame, list[str]]:
+def _order_flags(df: DataFrame, rules) -> tuple[DataFrame, list[str]]:
     """Add one boolean flag per configured check to the export."""
     types = {f.name: f.dataType for f in df.schema.fields}
     flags = {}
@@ -290,7 +290,7 @@ def flag_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = orders(spark, data_dir)
     rules = rules_for(read_table(spark, data_dir, "column_rules"), TABLE)
-    work, flags = _order_checks(df, rules)
+    work, flags = _order_flags(df, rules)
     q = exact_quantiles(numeric_long(df, ["unit_price"]), ["col_idx"], [0.25, 0.75], broadcast_sketch=True).collect()
     flag_map = dict(flags)
     if q:
@@ -315,7 +315,7 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df = orders(spark, data_dir)
     rules = rules_for(read_table(spark, data_dir, "column_rules"), TABLE)
-    work, flags = _order_checks(df, rules)
+    work, flags = _order_flags(df, rules)
     order = ["date_invalid", "price_out_of_range", "discount_out_of_range", "qty_non_numeric", "qty_out_of_range"]
     flag_map = dict(flags)
     reasons = F.filter(
