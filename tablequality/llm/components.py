@@ -41,5 +41,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _mark(edges: DataFrame) -> tuple:
-    hashed = F.xxhash64("a", "b").bitwiseAND(F.lit((1 << 31) - 1))
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(hashed), F.sum("b")).first())
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablequality.llm import language_id, packing, quality_rules, repeats, simhash, subwords, vector_search
+from tablequality.llm import language_id, language_model, packing, quality_rules, repeats, simhash, subwords, vector_search
 from tablequality.sources.tables import read_table
 
 
@@ -21,6 +21,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document by a model learnt from those outside the held-out fold."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), in_fold(F.col("doc_id"), 7, 2))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document, and whether it passes the rules of its language and source."""
     return quality_rules.judge_quality(read_table(spark, data_dir, "documents"), keep_columns=["doc_id"])
