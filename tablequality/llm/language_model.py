@@ -26,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,10 @@ STRENGTH = 1.0
 UNSEEN_SHARE = 0.5
 BURN_IN, SAMPLES, ROUNDS = 2, 4, 2
 #: Text per block of documents, tokens counted at a time, and the share of them from which a word goes to all blocks.
-BLOCK_BYTES, COUNTED_TOKENS, COMMON_SHARE = 16 << 20, 3_000_000, 0.002
-COUNT_SCHEMA = "word long, contexts array<short>, counts array<long>, blocks array<int>"
+BLOCK_BYTES, COUNTED_TOKENS, COMMON_SHARE = 32 << 20, 2_000_000, 0.002
+#: Lists are packed as bytes, because most words have one context and an array would cost several times its content.
+COUNT_SCHEMA = "word long, contexts binary, counts binary, blocks binary"
+KINDS = {"contexts": np.dtype(np.uint8), "counts": np.dtype(np.int64), "blocks": np.dtype(np.int32), "own": np.dtype(np.float32)}
 END = b""
 
 
@@ -61,15 +64,18 @@ def coded_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return owner, codes, (hashes[before] % np.uint64(CONTEXTS)).astype(np.int64), hashes.view(np.int64)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(kind.to_pandas_dtype())))
+def _pack(values: np.ndarray, sizes: np.ndarray, name: str) -> pa.Array:
+    """Runs of values as one bytes value each."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]) * KINDS[name].itemsize
+    data = np.ascontiguousarray(values, KINDS[name])
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a list column, and the row of each."""
-    sizes = column.value_lengths().to_numpy(zero_copy_only=False)
-    return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), sizes)
+def _unpack(rows: pa.RecordBatch | pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a packed column, and the row of each."""
+    packed = rows.column(name).to_pylist()
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // KINDS[name].itemsize
+    return np.frombuffer(b"".join(packed), KINDS[name]), np.repeat(np.arange(len(packed)), sizes)
 
 
 def _count_batch(words, row, context, count, block_row, block) -> pa.RecordBatch:
@@ -81,9 +87,9 @@ def _count_batch(words, row, context, count, block_row, block) -> pa.RecordBatch
     sizes = np.bincount(pairs // CONTEXTS, minlength=n)
     columns = [
         pa.array(words),
-        _lists(pairs % CONTEXTS, sizes, pa.int16()),
-        _lists(counts, sizes, pa.int64()),
-        _lists(placed[1], np.bincount(placed[0], minlength=n), pa.int32()),
+        _pack(pairs % CONTEXTS, sizes, "contexts"),
+        _pack(counts, sizes, "counts"),
+        _pack(placed[1], np.bincount(placed[0], minlength=n), "blocks"),
     ]
     return pa.record_batch(columns, ["word", "contexts", "counts", "blocks"])
 
@@ -129,12 +135,12 @@ def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def merged(rows: pa.RecordBatch) -> pa.RecordBatch:
         words, at = np.unique(rows.column(0).to_numpy(), return_inverse=True)
-        contexts, row = _flat(rows.column(1))
-        blocks, block_row = _flat(rows.column(3))
-        return _count_batch(words, at[row], contexts.astype(np.int64), _flat(rows.column(2))[0], at[block_row], blocks.astype(np.int64))
+        contexts, row = _unpack(rows, "contexts")
+        blocks, block_row = _unpack(rows, "blocks")
+        return _count_batch(words, at[row], contexts, _unpack(rows, "counts")[0], at[block_row], blocks.astype(np.int64))
 
     def known(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.filter(pa.array(rows.column(1).value_lengths().to_numpy() > 0))
+        return rows.filter(pc.greater(pc.binary_length(rows.column("contexts")), 0))
 
     for batch in batches:
         rows = merged(pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0])
@@ -192,8 +198,8 @@ def reseat(rng: np.random.Generator, customers: np.ndarray, new_weight: np.ndarr
 
 def sample_seating(rows: pa.RecordBatch, totals: Totals) -> tuple[np.ndarray, ...]:
     """Mean tables over the kept sweeps for some words: per context, and customers and tables of the parent."""
-    contexts, row = _flat(rows.column("contexts"))
-    counts = _flat(rows.column("counts"))[0].astype(float)
+    contexts, row = _unpack(rows, "contexts")
+    counts = _unpack(rows, "counts")[0].astype(float)
     n = rows.num_rows
     rng = np.random.default_rng(abs(int(rows.column("word")[0].as_py())) if n else 0)
     weights = STRENGTH + totals.discount * totals.tables[contexts]
@@ -223,8 +229,8 @@ def _summed(counts: DataFrame, totals: Totals | None) -> Totals:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((CONTEXTS + 1, 4))
         for rows in batches:
-            contexts, row = _flat(rows.column("contexts"))
-            count = _flat(rows.column("counts"))[0]
+            contexts, row = _unpack(rows, "contexts")
+            count = _unpack(rows, "counts")[0]
             seats, customers, tables = (
                 sample_seating(rows, totals)
                 if totals
@@ -253,18 +259,20 @@ def _predictions(sampled_with: Totals, totals: Totals):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            contexts, row = _flat(rows.column("contexts"))
-            counts = _flat(rows.column("counts"))[0]
+            contexts, row = _unpack(rows, "contexts")
+            counts = _unpack(rows, "counts")[0]
             seats, customers, tables = sample_seating(rows, sampled_with)
             own = (counts - totals.discount * seats) / (STRENGTH + totals.customers[contexts])
             sizes = np.bincount(row, minlength=rows.num_rows)
+            blocks, block_row = _unpack(rows, "blocks")
+            offsets = np.searchsorted(block_row, np.arange(rows.num_rows + 1)).astype(np.int32)
             columns = {
                 "word": rows.column("word"),
-                "blocks": rows.column("blocks"),
+                "blocks": pa.ListArray.from_arrays(offsets, pa.array(blocks)),
                 "count": pa.array(np.bincount(row, counts, rows.num_rows).astype(np.int64)),
                 "parent": pa.array(parent_probability(customers, tables, totals).astype(np.float32)),
                 "contexts": rows.column("contexts"),
-                "own": _lists(own, sizes, pa.float32()),
+                "own": _pack(own, sizes, "own"),
             }
             yield pa.record_batch(columns)
 
@@ -279,10 +287,9 @@ def _score_block(totals: Totals):
         found = words["word"].to_numpy()
         counts = np.append(words["count"].to_numpy(), 0)
         parents = np.append(words["parent"].to_numpy().astype(float), totals.unseen())
-        contexts, row = _flat(words["contexts"].combine_chunks()) if words.num_rows else (np.zeros(0, np.int64),) * 2
-        own = _flat(words["own"].combine_chunks())[0] if words.num_rows else np.zeros(0)
+        contexts, row = _unpack(words, "contexts")
         seated = np.append(row * CONTEXTS + contexts, -1)
-        own = np.append(own, 0.0)
+        own = np.append(_unpack(words, "own")[0], 0.0)
         columns: dict[str, list[np.ndarray]] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for texts in text_slices(docs["text"].to_pylist()):
             owner, codes, context, hashes = coded_tokens(texts)
@@ -317,6 +324,15 @@ def _score_block(totals: Totals):
     return run
 
 
+def _written_counts(rows: DataFrame) -> DataFrame:
+    """Counts of every training word by context, and the blocks of documents that hold it."""
+    folder = f"{checkpoint_root(rows.sparkSession)}/word-counts-{uuid.uuid4().hex}"
+    counted = rows.select("text", ~F.col("held_out"), "block").mapInArrow(_count_words, COUNT_SCHEMA)
+    merged = counted.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_counts, COUNT_SCHEMA)
+    merged.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text") -> DataFrame:
     """Learn a model from the documents that are not ``held_out``, and score all of them.
 
@@ -330,7 +346,6 @@ def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text"
 
     Counts are written once to the checkpoint folder.
     """
-    spark = docs.sparkSession
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
@@ -340,16 +355,12 @@ def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text"
     blocks = 1 + size // BLOCK_BYTES
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), F.lit(blocks)).cast("int"))
 
-    folder = f"{checkpoint_root(spark)}/word-counts-{uuid.uuid4().hex}"
-    counted = rows.select("text", ~F.col("held_out"), "block").mapInArrow(_count_words, COUNT_SCHEMA)
-    counted.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_counts, COUNT_SCHEMA).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-
+    counts = _written_counts(rows)
     sampled_with = totals = _summed(counts, None)
     for _ in range(ROUNDS if totals.words else 0):
         sampled_with, totals = totals, _summed(counts, totals)
 
-    schema = "word long, blocks array<int>, count long, parent float, contexts array<short>, own array<float>"
+    schema = "word long, blocks array<int>, count long, parent float, contexts binary, own binary"
     predictions = counts.mapInArrow(_predictions(sampled_with, totals), schema)
     everywhere = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>")
     targets = F.when(F.array_contains("blocks", EVERYWHERE), everywhere).otherwise(F.col("blocks"))

@@ -97,6 +97,12 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return hashes[chosen], context, owner, start - first, end - start
 
 
+def context_starts(rows: dict[str, np.ndarray]) -> np.ndarray:
+    """Whether each of the sorted rows is the first with its anchor and context."""
+    key, side = rows["key"], rows["side"]
+    return np.concatenate([[True], (key[1:] != key[:-1]) | (side[1:] != side[:-1])])
+
+
 def settle(rows: dict[str, np.ndarray], opened: bool = False, last: bool = True) -> tuple[np.ndarray, np.ndarray, bool]:
     """Of rows sorted by all fields: which repeat an earlier context, and which anchors have several contexts.
 
@@ -104,15 +110,16 @@ def settle(rows: dict[str, np.ndarray], opened: bool = False, last: bool = True)
     Unless this is the ``last`` part, the last context stays undecided; whether
     it already has a partner is the third result.
     """
-    key, side = rows["key"], rows["side"]
-    new = np.concatenate([[True], (key[1:] != key[:-1]) | (side[1:] != side[:-1])])
-    firsts = np.flatnonzero(new)
+    key, firsts = rows["key"], np.flatnonzero(context_starts(rows))
+    first = np.repeat(firsts, np.diff(np.append(firsts, len(key))))
+    # A row at the place of the first is the same document once more.
+    later = (rows["doc"] != rows["doc"][first]) | (rows["place"] != rows["place"][first])
     partner = key[firsts][1:] == key[firsts][:-1]
     several = np.concatenate([[opened], partner]) | np.concatenate([partner, [False]])
     undecided = bool(several[-1])
     if not last:
         firsts, several = firsts[:-1], several[:-1]
-    return np.flatnonzero(~new), firsts[several], undecided
+    return np.flatnonzero(later), firsts[several], undecided
 
 
 def _batch(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -135,8 +142,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = {name: values[order] for name, values in rows.items()}
         repeated, _, _ = settle(rows)
         yield _removed(rows, repeated)
-        first = np.ones(len(order), bool)
-        first[repeated] = False
+        first = context_starts(rows)
         yield _batch({name: values[first] for name, values in rows.items()})
         waiting.clear()
 
@@ -174,7 +180,7 @@ def _settle_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         repeated, several, opened = settle(rows, opened, last=False)
         yield _removed(rows, repeated)
         yield _batch({name: values[several] for name, values in rows.items()})
-        at = np.flatnonzero(np.concatenate([[True], np.any([rows[n][1:] != rows[n][:-1] for n in ("key", "side")], axis=0)]))[-1]
+        at = np.flatnonzero(context_starts(rows))[-1]
         held = {name: values[at : at + 1] for name, values in rows.items()}
     if opened:
         yield _batch(held)

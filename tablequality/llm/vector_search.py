@@ -10,7 +10,6 @@ shard; the k-th score found there goes along to all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
