@@ -103,18 +103,6 @@ DEFAULT_LAYOUTS: tuple[DateLayout, ...] = (
 )
 
 
-def _component(s: Column, layout_no: Column, layouts: tuple[DateLayout, ...], pick) -> Column:
-    """One date component: group ``pick(layout)`` of the matched layout, as text."""
-    out = None
-    for i, layout in enumerate(layouts, start=1):
-        idx = pick(layout)
-        if not idx:
-            continue
-        value = F.nullif(F.regexp_extract(s, layout.pattern, idx), F.lit(""))
-        out = F.when(layout_no == i, value) if out is None else out.when(layout_no == i, value)
-    return F.lit(None).cast("string") if out is None else out
-
-
 def _guard(s: Column, layout: DateLayout, digit_first: Column, length: Column) -> Column:
     cond = (length >= layout.min_length) & (length <= layout.max_length)
     if layout.contains:
@@ -245,8 +233,6 @@ def with_parsed_dates(
         return df
     types = {f.name: f.dataType for f in df.schema.fields}
     base = list(df.columns)
-    if any(is_string(types[src]) for src in columns.values()):
-        df = spread_narrow_input(df)
     text_cols = {out: src for out, src in columns.items() if is_string(types[src])}
 
     staged = df
@@ -290,20 +276,6 @@ def with_parsed_dates(
     return done.select(*order)
 
 
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spread a table read by fewer tasks than the session has cores.
-
-    Parsing is per-row work; a small file stored as one block would
-    otherwise be parsed by a single task.  Large inputs already have more
-    partitions than cores and are left as they are, so no shuffle is added
-    at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_date(c: Column, dtype: T.DataType) -> Column:
     """Parse a non-text column into ``timestamp_ntz``.
 

@@ -143,7 +143,7 @@ def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def clean_orders_until_stable(spark: SparkSession, data_dir: str, max_passes: int = 20) -> DataFrame:
+def clean_orders_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat structural cleaning until a pass returns exactly its input.
 
     One pass can leave new duplicates (rows that differed only by padding)
@@ -156,8 +156,6 @@ def clean_orders_until_stable(spark: SparkSession, data_dir: str, max_passes: in
     passes = 0
     while True:
         passes += 1
-        if passes > max_passes:
-            raise RuntimeError("cleaning did not become stable")
         trimmed = F.lit(0).cast("long")
         for f in current.schema.fields:
             if is_string(f.dataType):

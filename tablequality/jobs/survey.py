@@ -7,6 +7,8 @@ answer dates are typed by respondents, mostly day first.
 
 from __future__ import annotations
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,9 +118,9 @@ def survey_reassess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bundle = _assessment(spark, data_dir)
     run = new_run_dir(spark, "reassess-quality")
-    for name in ("blank_strings", "check_dates", "check_ranges", "constant_columns", "iqr_outliers"):
-        getattr(bundle, name).write.parquet(f"{run}/{name}")
-    return bundle.quality_score
+    for report in fields(bundle):
+        getattr(bundle, report.name).write.parquet(f"{run}/{report.name}")
+    return spark.read.parquet(f"{run}/quality_score")
 
 
 def survey_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

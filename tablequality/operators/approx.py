@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import comparable, pos, positional
@@ -70,29 +70,12 @@ def approx_top_values(df: DataFrame, column: str, k: int = 20, counters: int = 2
     ``value, estimated_count``.
 
     Each task keeps a Misra-Gries summary of at most ``counters`` values;
-    summaries are summed and pruned again (they are mergeable), so every
-    estimate is at most ``n / (counters + 1)`` below the true count and no
+    summaries are summed, so every estimate is at most ``n / (counters + 1)`` below the true count and no
     task ever holds more than ``counters`` values of its own.
     """
     values = values_long(df, [column]).select("value")
     partial = values.mapInPandas(_frequent_in_partition(counters), "value string, count long")
     summed = partial.groupBy("value").agg(F.sum("count").alias("count"))
-    # Prune the merged summary: subtract the (counters + 1)-th largest count.
-    head = summed.orderBy(F.desc("count"), "value").limit(counters + 1)
-    everything = Window.partitionBy()
-    ranked = head.select(
-        "value",
-        "count",
-        F.count(F.lit(1)).over(everything).alias("__kept"),
-        F.min("count").over(everything).alias("__floor"),
+    return summed.orderBy(F.desc("count"), "value").limit(k).select(
+        "value", F.col("count").cast("double").alias("estimated_count")
     )
-    est = ranked.select(
-        "value",
-        (F.col("count") - F.when(F.col("__kept") > counters, F.col("__floor")).otherwise(F.lit(0))).alias(
-            "estimated_count"
-        ),
-    ).where(F.col("estimated_count") > 0)
-    return est.orderBy(F.desc("estimated_count"), "value").limit(k).select(
-        "value", F.col("estimated_count").cast("double").alias("estimated_count")
-    )
-

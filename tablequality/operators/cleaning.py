@@ -21,7 +21,6 @@ from ..functions.columns import (
     is_numeric,
     is_string,
     missing,
-    normalized_row,
     positional,
     positions,
     pos,
@@ -45,18 +44,17 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one copy of each distinct row.
 
     Null equals null and NaN counts as null (copies that differ only in NaN
-    versus null are one row; the kept copy holds null).  Text compares
+    versus null are one row); the kept copy's values stay as they are.  Text compares
     exactly.  The plan is a grouping on every column with map-side
     combining, so a row repeated millions of times collapses inside each
     task before the shuffle.
     """
     p, names, types = positional(df)
-    if not any(isinstance(t, T.MapType) for t in types):
-        return normalized_row(p).dropDuplicates().toDF(*names)
-    # Spark cannot group on maps: group on comparable keys, keep one original row.
-    keys = [comparable(pos(i), t).alias(f"__k{i}") for i, t in enumerate(types)]
-    key_names = [f"__k{i}" for i in range(len(types))]
-    return p.select("*", *keys).dropDuplicates(key_names).drop(*key_names).toDF(*names)
+    # Maps and floating values are compared in another form than they are kept in.
+    changed = [i for i, t in enumerate(types) if isinstance(t, (T.MapType, T.FloatType, T.DoubleType))]
+    keyed = p.select("*", *[comparable(pos(i), types[i]).alias(f"__k{i}") for i in changed])
+    keys = [f"__k{i}" if i in changed else f"c{i}" for i in range(len(types))]
+    return keyed.dropDuplicates(keys).drop(*[f"__k{i}" for i in changed]).toDF(*names)
 
 
 def drop_empty_rows(df: DataFrame, ignore_columns: Iterable[str] | None = None) -> DataFrame:

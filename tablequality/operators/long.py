@@ -42,8 +42,11 @@ def numeric_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 
 def text_of(c: Column, dtype: T.DataType) -> Column:
-    """A cell as exact text: NaN counts as missing, booleans as true/false."""
-    return value_or_null(c, dtype).cast("string")
+    """A cell as exact text: NaN counts as missing, booleans as true/false, and -0.0 equals 0.0."""
+    value = value_or_null(c, dtype)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        value = value + F.lit(0.0).cast(dtype)
+    return value.cast("string")
 
 
 def values_long(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

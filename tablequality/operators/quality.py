@@ -85,13 +85,15 @@ def uniqueness_score(df: DataFrame) -> DataFrame:
     return row_counts(df).select(percentage(F.col("distinct_rows"), F.col("rows")).alias("uniqueness_score"))
 
 
+_DATE_REPORT = "column_name string, checked_values bigint, invalid_dates bigint, valid_percentage double"
+
+
 def check_dates(df: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     """Per present date column: ``column_name, checked_values, invalid_dates,
     valid_percentage`` over non-null cells (blank text is checked and invalid)."""
     present = [c for c in dict.fromkeys(date_columns) if c in df.columns]
-    schema = "column_name string, checked_values bigint, invalid_dates bigint, valid_percentage double"
     if not present:
-        return df.sparkSession.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame([], _DATE_REPORT)
     p, names, _ = positional(df)
     at = positions(names, present)
     picked = p.select(*[pos(j).alias(f"v{i}") for i, j in enumerate(at)])
@@ -102,7 +104,9 @@ def check_dates(df: DataFrame, date_columns: Sequence[str]) -> DataFrame:
 def date_report_from(df: DataFrame, checks: Sequence[tuple[str, Column, Column]]) -> DataFrame:
     """The date report from raw and parsed columns side by side: per
     ``(name, raw, parsed)``, checked = non-null raw cells, invalid = those
-    whose parse is null."""
+    whose parse is null.  Without checks the report is empty."""
+    if not checks:
+        return df.sparkSession.createDataFrame([], _DATE_REPORT)
     row = df.agg(
         *[F.count(raw).alias(f"n{i}") for i, (_, raw, _) in enumerate(checks)],
         *[F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"x{i}") for i, (_, raw, parsed) in enumerate(checks)],

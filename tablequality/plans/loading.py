@@ -77,9 +77,10 @@ def load_by_unit(df: DataFrame, unit: str, target: Target, ledger: Target) -> Da
     # Claims that never committed: rewrite their load id, then commit them.
     unfinished = [r[LOAD_ID] for r in status.where(~F.col("done")).select(LOAD_ID).distinct().collect()]
     for load_id in unfinished:
-        units = status.where((F.col(LOAD_ID) == load_id) & ~F.col("done")).select("unit")
-        _write(df, unit, units, load_id, target)
-        _commit(df, unit, units, load_id, ledger)
+        claimed = status.where(F.col(LOAD_ID) == load_id)
+        # Writing replaces the whole partition, so units that did commit are written again too.
+        _write(df, unit, claimed.select("unit"), load_id, target)
+        _commit(df, unit, claimed.where(~F.col("done")).select("unit"), load_id, ledger)
     # New units: claim under a new load id, write, commit.
     known = spark.table(ledger.qualified()).select(F.col("unit").alias(unit)).distinct()
     fresh = df.select(F.col(unit).cast("string").alias("unit")).distinct().join(

@@ -105,7 +105,7 @@ class Target:
 
 
 def _exists(spark: SparkSession, target: Target) -> bool:
-    return spark.catalog.tableExists(target.table, target.database)
+    return spark.catalog.tableExists(target.qualified())
 
 
 def _create(spark: SparkSession, target: Target, types: list[tuple[str, str]]) -> None:
@@ -154,9 +154,9 @@ def load_table(df: DataFrame, target: Target, mode: str = "append") -> None:
 
 def _load_jdbc(df: DataFrame, target: Target, mode: str, types: list[tuple[str, str]]) -> None:
     """JDBC load: Spark creates the table with the sized types (``TEXT``
-    columns are left to the dialect) and inserts by name, per partition."""
+    and ``DATETIME`` columns, which Spark cannot name, are left to the dialect) and inserts by name, per partition."""
     props = dict(target.properties or {})
-    col_types = ", ".join(f"{quote(n)} {t}" for n, t in types if t != "TEXT")
+    col_types = ", ".join(f"{quote(n)} {t}" for n, t in types if t not in ("TEXT", "DATETIME"))
     writer = df.select(*[value_or_null(col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]).write
     if col_types:
         writer = writer.option("createTableColumnTypes", col_types)

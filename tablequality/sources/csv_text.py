@@ -110,12 +110,15 @@ class ParsedUploads:
     ``columns``: ``file_id, position, header, inferred_type, non_null``.
     ``cells``: ``file_id, record_no, fields`` with typed canonical text:
     null for missing, numbers normalized, booleans ``true``/``false``.
+    ``rejected``: ``file_id, record_no`` - the first record of each file that
+    has more fields than the header, and so cannot be read without loss.
     """
 
     headers: DataFrame
     records: DataFrame
     columns: DataFrame
     typed: DataFrame
+    rejected: DataFrame
 
 
 def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
@@ -232,7 +235,6 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
     stripped = F.btrim(F.col("value"), F.lit(NUMBER_PADDING))
     stats = cells.groupBy("file_id", "position").agg(
         F.count("value").alias("non_null"),
-        F.count_if(F.col("value").isNotNull() & ~stripped.rlike(INTEGER_PATTERN)).alias("not_int"),
         F.count_if(
             F.col("value").isNotNull() & ~(stripped.rlike(INTEGER_PATTERN) & stripped.try_cast("bigint").isNotNull())
         ).alias("not_bigint"),
@@ -266,7 +268,9 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
         "types",
         F.zip_with("fields", "types", _typed_text).alias("fields"),
     )
-    return ParsedUploads(headers=headers, records=data, columns=columns, typed=typed)
+    longer = tagged.join(width, "file_id").where(F.size("fields") > F.col("num_columns"))
+    rejected = longer.groupBy("file_id").agg(F.min("record_no").alias("record_no"))
+    return ParsedUploads(headers=headers, records=data, columns=columns, typed=typed, rejected=rejected)
 
 
 def _typed_text(value: Column, kind: Column) -> Column:
@@ -339,6 +343,10 @@ def read_csv(spark, path: str) -> DataFrame:
 
     Missing-value tokens become null; dates stay text.  Raises
     :class:`EmptyFileError` for an empty file; a header-only file gives a
-    table with no rows.
+    table with no rows.  Raises :class:`ValueError` for a record with more
+    fields than the header.
     """
-    return typed_table(parse_uploads(lines_of_files(spark, path)))
+    parsed = parse_uploads(lines_of_files(spark, path))
+    if longer := parsed.rejected.first():
+        raise ValueError(f"line {longer['record_no']} of {path} has more fields than the header")
+    return typed_table(parsed)

@@ -26,13 +26,15 @@ Large deduplication state belongs in the RocksDB state store
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.columns import col, is_string, missing, normalized_row
+from ..functions.columns import col, is_integral, is_string, missing, normalized_row
 from ..functions.numbers import percentage
 from ..functions.text import is_blank
 from ..operators.cleaning import drop_empty_rows, trim_text
@@ -181,11 +183,19 @@ def read_sensor_quality(spark: SparkSession, sink: str) -> DataFrame:
 BATCH_COLUMN = "load_batch"
 
 
-def _create_target(spark: SparkSession, target: Target, sizing: DataFrame) -> None:
-    types = [(r["column_name"], r["sql_type"]) for r in infer_sql_types(sizing).collect()]
-    cols = ", ".join(f"{quote(n)} {_SPARK_TYPE[t]}" for n, t in types)
+def _widest_type(dtype: T.DataType) -> str:
+    return "bigint" if is_integral(dtype) else "double" if isinstance(dtype, (T.FloatType, T.DoubleType)) else dtype.simpleString()
+
+
+def _create_target(spark: SparkSession, target: Target, sizing: DataFrame | None, schema: T.StructType) -> None:
+    """Create the target with types sized to ``sizing``, or wide enough for any later batch without it."""
+    if sizing is not None:
+        types = [(r["column_name"], _SPARK_TYPE[r["sql_type"]]) for r in infer_sql_types(sizing).collect()]
+    else:
+        types = [(f.name, _widest_type(f.dataType)) for f in schema.fields]
+    cols = ", ".join(f"{quote(n)} {t}" for n, t in types)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {target.qualified()} ({cols}, {BATCH_COLUMN} bigint) "
+        f"CREATE TABLE IF NOT EXISTS {target.qualified()} ({cols}, {BATCH_COLUMN} string) "
         f"USING parquet PARTITIONED BY ({BATCH_COLUMN})"
     )
 
@@ -201,21 +211,19 @@ def append_stream(
 
     The table is created before the first batch from ``sizing`` (a batch
     DataFrame with the same columns, for example what is already known of
-    the source), or else from the first micro-batch.  Each micro-batch is
-    written into partition ``load_batch = batch id`` with dynamic partition
-    overwrite, so a batch replayed after a crash replaces itself instead of
-    adding its rows twice.
+    the source), or else with the widest type of each kind.  Each micro-batch
+    is written into a partition named by the stream's checkpoint and the batch
+    id with dynamic partition overwrite, so a batch replayed after a crash
+    replaces itself, and streams with different checkpoints add to each other.
     """
     spark = stream.sparkSession
-    if sizing is not None:
-        _create_target(spark, target, sizing)
+    _create_target(spark, target, sizing, stream.schema)
+    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not spark.catalog.tableExists(target.qualified().replace("`", "")):
-            _create_target(spark, target, batch)
         schema = spark.table(target.qualified()).schema
         types = {f.name: f.dataType for f in schema.fields}
-        rows = _conform(batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), types,
+        rows = _conform(batch.withColumn(BATCH_COLUMN, F.lit(f"{stream_id}-{batch_id}")), types,
                         [f.name for f in schema.fields])
         insert_replacing_partitions(rows, target.qualified())
 
