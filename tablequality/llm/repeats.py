@@ -27,6 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -246,7 +247,8 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _cut_texts(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
     """What is left of each text without the removed places, with counts and a digest."""
 
-    def one(text: bytes, places: np.ndarray | None) -> tuple:
+    def one(packed: bytes, places: np.ndarray | None) -> tuple:
+        text = zstandard.decompress(packed)
         if places is None or not len(places):
             return text.decode(), len(text), 0, 0, hashlib.sha256(text).hexdigest()
         change = np.zeros(len(text) + 1, np.int64)
@@ -261,6 +263,10 @@ def _cut_texts(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([one(*row) for row in zip(texts, places, strict=True)], columns=names)
 
 
+def _compress(texts: pd.Series) -> pd.Series:
+    return texts.map(zstandard.compress)
+
+
 def remove_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Cut every passage of 100 bytes or more that occurs earlier in the table.
 
@@ -298,7 +304,9 @@ def remove_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     others = [name for name in docs.columns if name not in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
     whole = docs.select(F.struct(*[F.col(f"`{n}`") for n in others if n != text_column]).alias("row"), doc.alias("doc"), text.alias("content"))
     cut_texts = F.pandas_udf(_cut_texts, "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    cut = whole.withColumn("version", version).join(places, ["doc", "version"], "left").select("row", cut_texts("content", "places").alias("cut"))
+    # Texts meet their spans compressed, which halves what is shuffled.
+    compressed = F.pandas_udf(_compress, "binary")("content").alias("content")
+    cut = whole.select("row", "doc", version.alias("version"), compressed).join(places, ["doc", "version"], "left").select("row", cut_texts("content", "places").alias("cut"))
     columns = [F.col("cut.text").alias(n) if n == text_column else F.col(f"row.`{n}`") for n in others]
     return cut.select(*columns, "cut.n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept_sha256")
 
