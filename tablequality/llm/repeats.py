@@ -227,7 +227,12 @@ def _compare_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         doc, place = (np.array([row[i] for row in rows[:n]], np.int64) for i in (0, 1))
         owner, offset = earlier_factors(doc, place >> 24, place & 0xFFFF, [row[2] for row in rows[:n]])
         del rows[:n], keys[:n]
-        spans = pack_place((place[owner] >> 24) + offset, np.full(len(owner), LENGTH), place[owner] & 0xFFFF)
+        order = np.lexsort((offset, owner))
+        owner, offset = owner[order], offset[order]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1) | (np.diff(offset, prepend=-1) != 1))
+        length = LENGTH - 1 + np.diff(np.append(starts, len(owner)))
+        owner, offset = owner[starts], offset[starts]
+        spans = pack_place((place[owner] >> 24) + offset, length, place[owner] & 0xFFFF)
         found = np.unique(np.stack([doc[owner], spans]), axis=1)
         return _removed({"doc": found[0], "place": found[1]}, np.arange(found.shape[1]))
 
