@@ -2,15 +2,16 @@
 -- (NaN as null, null equal to null), rows with no value dropped, then text
 -- stripped of edge whitespace with empty results null.
 WITH d AS (
-  SELECT DISTINCT order_ref, store_code, customer_id, customer_name, email, priority, qty_text,
-    CASE WHEN isnan(unit_price) THEN NULL ELSE unit_price END AS unit_price,
-    CASE WHEN isnan(discount_pct) THEN NULL ELSE discount_pct END AS discount_pct,
+  SELECT DISTINCT ON (order_ref, store_code, customer_id, customer_name, email, priority, qty_text,
+    nullif(unit_price, 'nan'::DOUBLE), nullif(discount_pct, 'nan'::DOUBLE),
+    order_date, ship_ts, is_gift, note, unused_col, source_file, loaded_at)
+    order_ref, store_code, customer_id, customer_name, email, priority, qty_text, unit_price, discount_pct,
     order_date, ship_ts, is_gift, note, unused_col, source_file, loaded_at
   FROM order_export
 ), e AS (
   SELECT * FROM d
   WHERE NOT (order_ref IS NULL AND store_code IS NULL AND customer_id IS NULL AND customer_name IS NULL
-    AND email IS NULL AND priority IS NULL AND qty_text IS NULL AND unit_price IS NULL AND discount_pct IS NULL
+    AND email IS NULL AND priority IS NULL AND qty_text IS NULL AND nullif(unit_price, 'nan'::DOUBLE) IS NULL AND nullif(discount_pct, 'nan'::DOUBLE) IS NULL
     AND order_date IS NULL AND ship_ts IS NULL AND is_gift IS NULL AND note IS NULL AND unused_col IS NULL
     AND source_file IS NULL AND loaded_at IS NULL)
 )

@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.columns import col, is_integral, is_string, missing, normalized_row
 from ..functions.numbers import percentage
 from ..functions.text import is_blank
-from ..operators.cleaning import drop_empty_rows, trim_text
+from ..operators.cleaning import drop_duplicate_rows, drop_empty_rows, trim_text
 from ..sinks.tables import Target, _SPARK_TYPE, _conform, infer_sql_types, insert_replacing_partitions, read_target
 from ..functions.columns import quote
 
@@ -70,8 +70,7 @@ def _overwrite(path: str):
 
 def clean_stream(stream: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Structural cleaning of a stream; the cleaned rows are appended to ``sink``."""
-    deduped = normalized_row(stream).dropDuplicates()
-    cleaned = trim_text(drop_empty_rows(deduped))
+    cleaned = trim_text(drop_empty_rows(drop_duplicate_rows(stream)))
     writer = cleaned.writeStream.format("parquet").option("path", sink).outputMode("append")
     return _start(writer, checkpoint, once)
 
