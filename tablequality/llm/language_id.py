@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 #: Characters counted at once, sequences expanded to vectors at once, and cells of a count matrix.
-SLICE_CHARS, SLICE_SEQUENCES, SLICE_CELLS = 2_000_000, 8_192, 4_000_000
+SLICE_CHARS, SLICE_SEQUENCES, SLICE_CELLS = 500_000, 4_096, 2_000_000
 
 
 @lru_cache(maxsize=1)

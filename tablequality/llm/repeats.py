@@ -35,7 +35,7 @@ from tablequality.session import ensure_checkpoint_dir
 
 LENGTH, ANCHOR = 100, 32
 REACH = LENGTH - ANCHOR
-SLICE_BYTES, BLOCK_ANCHORS, CHUNK_CONTEXTS = 1 << 20, 1 << 20, 4_096
+SLICE_BYTES, BLOCK_ANCHORS, CHUNK_CONTEXTS = 1 << 19, 1 << 19, 4_096
 FIELDS = ("key", "side", "doc", "place")
 SCHEMA = "key long, side long, doc long, place long"
 #: Key of rows that hold a removed span; other rows hold an anchor's context.
