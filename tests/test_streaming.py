@@ -39,7 +39,8 @@ def test_clean_stream_survives_restart(spark, tmp_dir):
     jobs.clean_stream(_stream(spark, src + "/*"), sink, ckpt).awaitTermination()
     got = jobs.read_cleaned(spark, sink)
     batch = pipeline.structural_clean_plan(_frame(spark, ROWS), normalize_names=False)
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    # As text, since NaN does not equal itself.
+    assert sorted(str(tuple(r)) for r in got.collect()) == sorted(str(tuple(r)) for r in batch.collect())
 
 
 def test_daily_counts_and_scores_stream(spark, tmp_dir):
