@@ -43,7 +43,9 @@ class WordTokenizer:
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(ids, "<u4") for ids in self.memory.encode_all([text.split() for text in texts])]
+        # The vocabulary has no capitals, but special tokens like <|endoftext|> are matched as they are written.
+        lowered = [text if "<|" in text else text.encode().lower().decode() for text in texts]
+        return [np.frombuffer(ids, "<u4") for ids in self.memory.encode_all([text.split() for text in lowered])]
 
 
 @lru_cache(maxsize=2)

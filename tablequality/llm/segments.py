@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 #: Segments remembered by one Python worker (about 230 bytes each).
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 SLICE_CHARS = 1_000_000
 
 
