@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+#: Tasks over which one group's values are spread while they are compared with its bracket.
+GROUP_SHARES = 16
 
 
 def _bracket_probs(probs: Sequence[float], accuracy: int) -> list[float]:
@@ -64,8 +66,13 @@ def exact_quantiles(
     )
     t = len(probs)
     targets = F.array(*[F.lit(i) for i in range(t)])
-    side = F.broadcast(sketch) if broadcast_sketch else sketch
-    joined = long_df.select(*groups, v.alias("__v")).join(side, on=groups, how="inner")
+    if broadcast_sketch:
+        joined = long_df.select(*groups, v.alias("__v")).join(F.broadcast(sketch), on=groups, how="inner")
+    else:
+        # Each group is dealt to several tasks, which count their share before it meets the others.
+        shares = sketch.select("*", F.explode(F.sequence(F.lit(0), F.lit(GROUP_SHARES - 1))).alias("__share"))
+        share = F.pmod(F.xxhash64(v), F.lit(GROUP_SHARES)).cast("int")
+        joined = long_df.select(*groups, v.alias("__v"), share.alias("__share")).join(shares, [*groups, "__share"])
     exploded = joined.select(
         *groups,
         F.col("__n"),

@@ -227,23 +227,16 @@ def explore(
     numeric = [c for c in df.columns if is_numeric(types[c])]
     dated = [c for c in df.columns if is_datetime(types[c])]
     categorical = [c for c in df.columns if c not in numeric and c not in dated and ex.is_categorical(types[c])]
-    summaries = None
-    if numeric:
-        summaries = profiling.numeric_summary(df, numeric)
-    daily = None
-    if dated:
-        first = dated[0]
-        daily = ex.daily_counts(df, first).select(F.lit(first).alias("column_name"), "*")
     return Dashboard(
         scorecard=scorecard(df, quality_score),
         preview=profiling.preview(df, preview_rows, order_by),
         missing_values=profiling.missing_values(df),
         histograms=ex.histograms(df, numeric, bins) if numeric else None,
-        distribution_summaries=summaries,
+        distribution_summaries=ex.distribution_summaries(df, numeric) if numeric else None,
         correlations=ex.correlation_matrix(df, numeric) if len(numeric) >= 2 else None,
         box_stats=ex.box_stats(df, numeric) if numeric else None,
         top_categories=ex.top_categories_all(df, categorical) if categorical else None,
-        daily_counts=daily,
+        daily_counts=ex.daily_counts_all(df, dated) if dated else None,
     )
 
 

@@ -11,9 +11,10 @@ every value is a number, else ``boolean`` for True/False spellings, else
 ``string``; a column of nulls only is ``double``.
 
 Everything is Spark expressions over the lines table; files are never
-collected.  Record boundaries depend on the parity of quotes before a line,
-a running sum computed in two levels (per chunk of lines, then within
-chunks), so even one enormous file is spread over many tasks.
+collected.  A quote opens a field only where the field starts, so whether a
+line begins inside quotes depends on the lines before it.  That is worked out in
+two levels (within chunks of lines, then across chunks), so even one enormous
+file is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ..functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
 from ..session import ensure_checkpoint_dir
@@ -37,8 +39,12 @@ FALSE_SPELLINGS = ("False", "FALSE", "false")
 # Whitespace a number may carry around it.
 NUMBER_PADDING = " \t\n\u000b\u000c\r"
 
-# One field after a comma: a quoted field (doubled quotes inside) or plain text.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# A quoted part at a field's start (doubled quotes inside), which plain text may follow.
+QUOTED_PATTERN = r'"[^"]*+(?:""[^"]*+)*+"'
+# One field after a comma.
+FIELD_PATTERN = f",((?:{QUOTED_PATTERN})?+[^,]*+)"
+# Text from a field's start whose last field is quoted and not closed.
+OPEN_PATTERN = rf'^(?:(?:{QUOTED_PATTERN}[^,]*+|(?!")[^,]*+),)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 LINE_CHUNK = 65536
 
@@ -75,8 +81,9 @@ def running_total(df: DataFrame, keys: list[str], order: str, value: str, out: s
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when((F.length(f) >= 2) & f.startswith('"') & f.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    quoted = F.regexp_extract(f, f"^{QUOTED_PATTERN}", 0)
+    inner = F.replace(F.substring(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+    return F.when(f.startswith('"') & (quoted != ""), F.concat(inner, F.substring(f, F.length(quoted) + 1, F.length(f)))).otherwise(f)
 
 
 def csv_fields(record: Column) -> Column:
@@ -121,19 +128,47 @@ class ParsedUploads:
     rejected: DataFrame
 
 
+def _opened(text: Column, inside: int) -> Column:
+    """1 if a line that begins ``inside`` quotes (or not) leaves a quoted field open, else 0."""
+    begun = F.concat(F.lit('"'), text) if inside else text
+    return F.when(text.contains('"'), begun.rlike(OPEN_PATTERN).cast("int")).otherwise(F.lit(inside))
+
+
+def _begin_states(rows: DataFrame, w: WindowSpec) -> DataFrame:
+    """Add what decides how each row begins: ``__settled``, the state that the last
+    row with equal ``__end0`` and ``__end1`` left (null if there is none), and
+    ``__flips``, how often it has changed since."""
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.coalesce(F.sum(F.when(F.col("__end0") > F.col("__end1"), 1).otherwise(0)).over(before), F.lit(0))
+    settles = F.when(F.col("__end0") == F.col("__end1"), F.struct(F.col("__end0").alias("state"), F.col("__all_flips").alias("flips")))
+    counted = rows.withColumn("__all_flips", flips)
+    last = counted.withColumn("__last", F.last(settles, ignorenulls=True).over(before))
+    return last.withColumn("__settled", F.col("__last.state")).withColumn(
+        "__flips", F.col("__all_flips") - F.coalesce("__last.flips", F.lit(0))
+    ).drop("__last", "__all_flips")
+
+
+def _end_state(start: int) -> Column:
+    """How a line ends if its chunk begins in the state ``start``."""
+    begins = (F.coalesce("__settled", F.lit(start)) + F.col("__flips")) % 2
+    return F.when(begins == 0, F.col("__end0")).otherwise(F.col("__end1"))
+
+
 def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     """``file_id, file_name, record_no, text``: the logical records of every
     file (multi-line quoted fields joined), blank lines skipped.  The
     header is the record with the smallest ``record_no`` of its file;
     ``record_no`` is the line number where the record starts.
 
-    A line continues a record when an odd number of quotes precede it in
-    its file.  Lines are cut into chunks of ``chunk`` line numbers; one
-    window pass per chunk computes, for both possible parities at the
-    chunk's start, where records start and the last start so far.  A small
-    per-chunk table then fixes each chunk's true parity and the last start
-    of earlier chunks, so no task ever needs a whole file.  Single-line
-    records, the usual case, are not shuffled again.
+    A line continues a record when it begins inside quotes.  Each line either
+    settles how the next one begins, keeps it or flips it; so the state before a
+    line is what the last settling line left, flipped by the lines since.
+    Lines are cut into chunks of ``chunk`` line numbers; one window pass per
+    chunk computes, for both possible states at the chunk's start, where records
+    start and the last start so far.  A small per-chunk table then fixes each
+    chunk's true state and the last start of earlier chunks, so no task ever
+    needs a whole file.  Single-line records, the usual case, are not shuffled
+    again.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     base = lines.select(
@@ -144,14 +179,14 @@ def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
         F.floor(F.col("line_no") / F.lit(chunk)).alias("__chunk"),
     ).select(
         "*",
-        (F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))).alias("__q"),
+        _opened(F.col("text"), 0).alias("__end0"),
+        _opened(F.col("text"), 1).alias("__end1"),
         F.col("text").rlike(r"^[ \t]*$").alias("__blank"),
     )
     w = Window.partitionBy("file_id", "__chunk").orderBy("line_no")
-    q_in = F.coalesce(F.sum("__q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    staged = base.withColumn("__q_in", q_in)
+    staged = _begin_states(base, w)
     for v in (0, 1):
-        cont = ((F.col("__q_in") + F.lit(v)) % 2) == 1
+        cont = (F.coalesce("__settled", F.lit(v)) + F.col("__flips")) % 2 == 1
         staged = staged.withColumn(f"__cont{v}", cont).withColumn(
             f"__start{v}", F.when(~cont & ~F.col("__blank"), F.col("line_no"))
         )
@@ -164,24 +199,25 @@ def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     ensure_checkpoint_dir(lines.sparkSession)
     staged = staged.checkpoint(eager=True)
     per_chunk = staged.groupBy("file_id", "__chunk").agg(
-        F.sum("__q").alias("__chunk_q"),
+        F.max_by(_end_state(0), "line_no").alias("__end0"),
+        F.max_by(_end_state(1), "line_no").alias("__end1"),
         F.max("__start0").alias("__ls0"),
         F.max("__start1").alias("__ls1"),
     )
     wc = Window.partitionBy("file_id").orderBy("__chunk")
-    chunks = per_chunk.withColumn(
-        "__parity", F.coalesce(F.sum("__chunk_q").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    chunks = _begin_states(per_chunk, wc).withColumn(
+        "__inside", (F.coalesce("__settled", F.lit(0)) + F.col("__flips")) % 2
     ).withColumn(
-        "__ls", F.when(F.col("__parity") == 0, F.col("__ls0")).otherwise(F.col("__ls1"))
+        "__ls", F.when(F.col("__inside") == 0, F.col("__ls0")).otherwise(F.col("__ls1"))
     ).withColumn(
         "__prev_ls", F.max("__ls").over(wc.rowsBetween(Window.unboundedPreceding, -1))
-    ).select("file_id", "__chunk", "__parity", "__prev_ls")
+    ).select("file_id", "__chunk", "__inside", "__prev_ls")
     joined = staged.join(chunks, ["file_id", "__chunk"])
-    even = F.col("__parity") == 0
-    cont = F.when(even, F.col("__cont0")).otherwise(F.col("__cont1"))
-    start = F.when(even, F.col("__start0")).otherwise(F.col("__start1"))
-    last = F.when(even, F.col("__last0")).otherwise(F.col("__last1"))
-    next_cont = F.when(even, F.col("__next_cont0")).otherwise(F.col("__next_cont1"))
+    outside = F.col("__inside") == 0
+    cont = F.when(outside, F.col("__cont0")).otherwise(F.col("__cont1"))
+    start = F.when(outside, F.col("__start0")).otherwise(F.col("__start1"))
+    last = F.when(outside, F.col("__last0")).otherwise(F.col("__last1"))
+    next_cont = F.when(outside, F.col("__next_cont0")).otherwise(F.col("__next_cont1"))
     placed = joined.select(
         "file_id",
         "file_name",
@@ -206,10 +242,17 @@ def _is_null_token(c: Column) -> Column:
 
 def parse_uploads(lines: DataFrame) -> ParsedUploads:
     """Parse every file of a lines table (see the module notes)."""
-    recs = records_of(lines).select("file_id", "file_name", "record_no", csv_fields(F.col("text")).alias("fields"))
+    return parse_records(
+        records_of(lines).select("file_id", "file_name", "record_no", csv_fields(F.col("text")).alias("fields"))
+    )
+
+
+def parse_records(recs: DataFrame) -> ParsedUploads:
+    """Headers, types and values of files held as records: ``file_id, file_name,
+    record_no, fields``; the first record of a file is its header."""
     # Headers, data records and type statistics all read the records:
     # checkpoint them once to the shared checkpoint folder.
-    ensure_checkpoint_dir(lines.sparkSession)
+    ensure_checkpoint_dir(recs.sparkSession)
     recs = recs.checkpoint(eager=True)
     first = recs.groupBy("file_id").agg(F.min("record_no").alias("__header_no"))
     tagged = recs.join(first, "file_id")
@@ -298,17 +341,25 @@ def first_lines(lines: DataFrame) -> DataFrame:
 def lines_of_files(spark, path: str) -> DataFrame:
     """``file_id, file_name, line_no, line`` for every file under ``path``.
 
-    Each file is read whole by one task (uploads are files a person sends,
-    not data lakes) and split into lines; ``file_id`` is a hash of its path.
+    A large file is read in blocks by many tasks.  Lines are numbered within
+    their block first, and a small table of lines per block gives the rest.
+    ``file_id`` is a hash of the path.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), "value"
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    return files.select(
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    return lines.join(blocks, ["path", "block"]).select(
         F.xxhash64("path").alias("file_id"),
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"),
-    ).select("file_id", "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+        (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"),
+        "line",
+    )
 
 
 class EmptyFileError(ValueError):

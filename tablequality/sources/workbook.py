@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .csv_text import parse_records, typed_table
+
 CELLS_SCHEMA = (
     "book_id bigint, book_name string, sheet_index int, sheet_name string, row_idx int, col_idx int, "
     "cell_kind string, cell_value string, cached_value string"
@@ -181,6 +183,30 @@ def first_sheet_values(cells: DataFrame) -> DataFrame:
     return body.join(headers, ["book_id", "col_idx"]).select("book_id", "row_number", "column_name", "value", "kind")
 
 
+def first_sheet_records(cells: DataFrame) -> DataFrame:
+    """The first sheet of every workbook as records for ``parse_records``, empty rows included."""
+    sheet = cells.where(F.col("sheet_index") == 0)
+    text = _cell_text(F.col("cell_kind"), F.col("cell_value"), F.col("cached_value"))
+    size = sheet.groupBy("book_id", "book_name").agg(F.max("row_idx").alias("rows"), F.max("col_idx").alias("width"))
+    filled = sheet.groupBy("book_id", "row_idx").agg(F.map_from_entries(F.collect_list(F.struct("col_idx", text))).alias("cells"))
+    grid = size.select("*", F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("row_idx"))
+    return grid.join(filled, ["book_id", "row_idx"], "left").select(
+        F.col("book_id").alias("file_id"),
+        F.col("book_name").alias("file_name"),
+        F.col("row_idx").cast("long").alias("record_no"),
+        F.transform(F.sequence(F.lit(1), F.col("width")), lambda i: F.col("cells")[i]).alias("fields"),
+    )
+
+
+def read_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """The first sheet of one ``.xlsx`` file as a table, with names and types as ``read_csv`` gives them.
+
+    Dates are ISO text; error cells and formulas without a cached value are null.
+    Raises :class:`~tablequality.sources.csv_text.EmptyFileError` for an empty sheet.
+    """
+    return typed_table(parse_records(first_sheet_records(read_workbook_cells(spark, path))))
+
+
 def first_sheet_overview(cells: DataFrame) -> DataFrame:
     """Per workbook's first sheet: ``book_id, num_rows`` (below the header),
     ``num_columns`` and ``null_cells`` (grid cells holding no value; error

@@ -13,9 +13,8 @@ catalog table) that batch readers query with the ``read_*`` functions.
   the state holds one count per day.
 * :func:`quality_scores_stream`: running completeness and uniqueness.
 * :func:`sensor_quality_stream`: per device and day messages, distinct
-  readings, missing temperatures and impossible humidities; duplicate
-  messages are tracked with a watermark on the reading time, so their
-  state is bounded by the allowed lateness.
+  readings, missing temperatures and impossible humidities; late and
+  duplicate messages are told apart by the ids of all readings so far.
 * :func:`append_stream`: load into a database table; each micro-batch
   lands in its own partition and rewriting a batch replaces it.
 
@@ -137,15 +136,13 @@ def sensor_quality_stream(
     stream: DataFrame,
     sink: str,
     checkpoint: str,
-    lateness: str = "21 days",
     once: bool = True,
 ) -> list[StreamingQuery]:
     """Per ``device_id`` and reading day: messages, distinct readings,
     missing temperatures, humidities outside 0..100.
 
-    Duplicate messages repeat ``reading_id``; their state is dropped once
-    the watermark on ``reading_ts`` passes ``lateness``, which must exceed
-    the longest delivery delay.
+    However late a message arrives, it counts to its reading day; so the ids of
+    all readings stay in the state store.
     """
     day = F.to_date("reading_ts").alias("day")
     t = stream.schema["temperature_c"].dataType
@@ -155,12 +152,11 @@ def sensor_quality_stream(
         F.count_if(missing(F.col("temperature_c"), t)).alias("missing_temperature"),
         F.count_if(hum.isNotNull() & ~F.isnan(hum) & ((hum < 0) | (hum > 100))).alias("humidity_out_of_range"),
     )
-    # Watermarks need a zoned timestamp; the reading time only orders events here.
     readings = (
-        stream.withColumn("__event", F.col("reading_ts").cast("timestamp"))
-        .withWatermark("__event", lateness)
-        .dropDuplicates(["device_id", "reading_id", "__event"])
-        .groupBy("device_id", day)
+        stream.where(F.col("reading_id").isNotNull())
+        .select("device_id", day, "reading_id")
+        .dropDuplicates()
+        .groupBy("device_id", "day")
         .agg(F.count(F.lit(1)).alias("readings"))
     )
     q1 = _start(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(sink + "/counts")),
