@@ -1,20 +1,21 @@
 """Scoring text with a hierarchical Pitman-Yor language model.
 
 Every word of the training texts is a customer in the restaurant of its
-context, the word before it; words are dealt to 256 context restaurants by
-hash, so the number of restaurants does not depend on the corpus.  Customers
-at a table eat the same word, and each table is one customer in the parent
-restaurant that all contexts share.  The parent's tables draw from a base
-measure that gives half its mass to words not seen in training.
+context, the word before it; contexts are dealt to 16,384 restaurants by hash,
+so that the sums per restaurant have a bounded size.  Customers at a table eat
+the same word, and each table is one customer in the parent restaurant that all
+contexts share.  The parent's tables draw from a base measure that gives half
+its mass to words not seen in training.
 
 Seating is sampled by Gibbs sweeps: all customers of a word leave a restaurant
-and take seats again, given everyone else's.  All contexts of a word are in one
-row of the count table, so a sweep is a pass over rows; only the tables per
-restaurant are summed between rounds.  Predictive probabilities are averaged
-over the sweeps after the first ones.
-
-To score a text, the documents are dealt to blocks, and each block receives
-just the words that occur in it.
+and take seats again, given everyone else's.  A word's contexts lie in one
+bucket, so a sweep is a pass over buckets; only the tables per restaurant are
+summed between rounds.  Predictive probabilities are averaged over the sweeps
+after the first ones.
+
+Texts are written once in blocks.  A block tells each bucket of words which
+pairs of context and word it holds and how often, and is told their shares of
+the probability in the same order, so what is sent grows with the text alone.
 """
 
 from __future__ import annotations
@@ -26,23 +27,33 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablequality.llm.segments import text_slices
 from tablequality.session import checkpoint_root
 
-CONTEXTS = 256
+CONTEXTS = 16_384
 STRENGTH = 1.0
 UNSEEN_SHARE = 0.5
 BURN_IN, SAMPLES, ROUNDS = 2, 4, 2
-#: Text per block of documents, tokens counted at a time, and the share of them from which a word goes to all blocks.
-BLOCK_BYTES, COUNTED_TOKENS, COMMON_SHARE = 32 << 20, 2_000_000, 0.002
-#: Lists are packed as bytes, because most words have one context and an array would cost several times its content.
-COUNT_SCHEMA = "word long, contexts binary, counts binary, blocks binary"
-KINDS = {"contexts": np.dtype(np.uint8), "counts": np.dtype(np.int64), "blocks": np.dtype(np.int32), "own": np.dtype(np.float32)}
+#: Characters per block of documents, bytes of text per bucket of words, and blocks whose counts are added at once.
+BLOCK_CHARS, BUCKET_BYTES, MERGED_BLOCKS = 16 << 20, 32 << 20, 512
+#: Arrays travel packed as bytes; ``sizes`` has the number of contexts of each word.
+KINDS = {
+    "words": np.dtype(np.uint64),
+    "sizes": np.dtype(np.uint16),
+    "contexts": np.dtype(np.uint16),
+    "counts": np.dtype(np.int64),
+    "word_counts": np.dtype(np.int64),
+    "parents": np.dtype(np.float32),
+    "seated": np.dtype(np.float32),
+}
+PAIRS = ("words", "sizes", "contexts", "counts")
+ANSWERS = ("word_counts", "parents", "seated")
 END = b""
 
 
@@ -51,103 +62,105 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def coded_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of some texts: text index, word index, context, and the hash of each distinct word."""
-    split = [tokens(text) for text in texts]
-    owner = np.repeat(np.arange(len(split)), [len(words) for words in split])
-    flat = np.empty(len(owner), object)
-    flat[:] = [word for words in split for word in words]
-    codes, distinct = pd.factorize(flat)
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in distinct), np.uint64, len(distinct))
-    # The word before the first is the end of the text before.
-    before = np.concatenate([[codes[-1]], codes[:-1]])
-    return owner, codes, (hashes[before] % np.uint64(CONTEXTS)).astype(np.int64), hashes.view(np.int64)
-
-
-def _pack(values: np.ndarray, sizes: np.ndarray, name: str) -> pa.Array:
-    """Runs of values as one bytes value each."""
-    offsets = np.concatenate([[0], np.cumsum(sizes)]) * KINDS[name].itemsize
-    data = np.ascontiguousarray(values, KINDS[name])
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
-
-
-def _unpack(rows: pa.RecordBatch | pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a packed column, and the row of each."""
-    packed = rows.column(name).to_pylist()
-    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // KINDS[name].itemsize
-    return np.frombuffer(b"".join(packed), KINDS[name]), np.repeat(np.arange(len(packed)), sizes)
-
-
-def _count_batch(words, row, context, count, block_row, block) -> pa.RecordBatch:
-    """Rows of words with summed counts per context, and the distinct blocks that hold them."""
-    pairs, at = np.unique(row * CONTEXTS + context, return_inverse=True)
-    counts = np.bincount(at, count, len(pairs)).astype(np.int64)
-    placed = np.unique(np.stack([block_row, block]), axis=1) if len(block) else np.zeros((2, 0), np.int64)
-    n = len(words)
-    sizes = np.bincount(pairs // CONTEXTS, minlength=n)
-    columns = [
-        pa.array(words),
-        _pack(pairs % CONTEXTS, sizes, "contexts"),
-        _pack(counts, sizes, "counts"),
-        _pack(placed[1], np.bincount(placed[0], minlength=n), "blocks"),
-    ]
-    return pa.record_batch(columns, ["word", "contexts", "counts", "blocks"])
-
-
-#: Stands in a list of blocks for all of them.
-EVERYWHERE = -1
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of a task's words; columns: text, whether it is for training, block."""
-
-    def counted(texts: list[str], training: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
-        owner, codes, context, words = coded_tokens(texts)
-        learnt = training[owner]
-        common = np.bincount(codes, minlength=len(words)) > COMMON_SHARE * COUNTED_TOKENS
-        places = pd.unique(np.where(common[codes], EVERYWHERE, blocks[owner]) + (codes << 32))
-        return _count_batch(
-            words, codes[learnt], context[learnt], np.ones(learnt.sum()), places + 1 >> 32, (places + 1 & 0xFFFFFFFF) - 1
-        )
+def hashed_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and hash of every token."""
+    sizes, hashes = [], [np.zeros(0, np.uint64)]
+    for part in text_slices(texts):
+        split = [tokens(text) for text in part]
+        sizes += map(len, split)
+        flat = np.empty(sum(map(len, split)), object)
+        flat[:] = [word for words in split for word in words]
+        codes, distinct = pd.factorize(flat)
+        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes])
+    return np.repeat(np.arange(len(texts)), sizes), np.concatenate(hashes)
+
+
+def context_pairs(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words and pairs in order, and the word, context and pair of every token.
+
+    A pair is the word's index times ``CONTEXTS`` plus the context.  The token
+    before the first is the end of a text like any other.
+    """
+    words, word = np.unique(hashes, return_inverse=True)
+    context = (np.roll(hashes, 1) % np.uint64(CONTEXTS)).astype(np.int64)
+    pairs, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
+    return words, pairs, word, context, pair
+
+
+def pack(values: np.ndarray, name: str) -> bytes:
+    """An array as compressed bytes, the first bytes of all values before the second ones."""
+    kind = KINDS[name]
+    return zstandard.compress(np.ascontiguousarray(values, kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes())
+
+
+def unpack(column: pa.ChunkedArray | pa.Array, name: str) -> np.ndarray:
+    """The arrays of all rows, one after another."""
+    kind, parts = KINDS[name], [np.zeros(0, KINDS[name])]
+    for packed in column.to_pylist():
+        planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(kind.itemsize, -1)
+        parts.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+    return np.concatenate(parts)
+
+
+def _packed_pairs(words: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    sizes = np.bincount(pairs // CONTEXTS, minlength=len(words))
+    return {name: pack(x, name) for name, x in zip(PAIRS, (words, sizes, pairs % CONTEXTS, counts), strict=True)}
+
+
+BLOCK_SCHEMA = pa.schema(
+    [("block", pa.int64()), ("bucket", pa.int64()), ("docs", pa.binary()), *[(name, pa.binary()) for name in PAIRS]]
+)
+
+
+def _write_blocks(buckets: int):
+    """Blocks of a task's documents: a row with the documents, and one for each bucket with the pairs that go there."""
+
+    def rows_of(block: int, docs: pa.Table) -> Iterator[pa.RecordBatch]:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(docs.combine_chunks())
+        rows = [{"block": block, "docs": sink.getvalue().to_pybytes()}]
+        owner, hashes = hashed_tokens(docs["text"].to_pylist())
+        words, pairs, _, _, pair = context_pairs(hashes)
+        learnt = ~docs["held_out"].to_numpy()[owner]
+        counts = np.bincount(pair[learnt], minlength=len(pairs))
+        bucket = (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
+        edges = np.append(first, len(words))
+        cuts = np.searchsorted(pairs, edges * CONTEXTS)
+        for i, at in enumerate(first):
+            part = slice(cuts[i], cuts[i + 1])
+            packed = _packed_pairs(words[at : edges[i + 1]], pairs[part] - at * CONTEXTS, counts[part])
+            rows.append({"block": block, "bucket": int(bucket[at]), **packed})
+        yield pa.RecordBatch.from_pylist(rows, schema=BLOCK_SCHEMA)
 
-    texts: list[str] = []
-    training: list[np.ndarray] = []
-    blocks: list[np.ndarray] = []
-    size = 0
-    for batch in batches:
-        at = 0
-        for part in text_slices(batch.column(0).to_pylist()):
-            texts += part
-            training.append(batch.column(1).slice(at, len(part)).to_numpy(zero_copy_only=False).astype(bool))
-            blocks.append(batch.column(2).slice(at, len(part)).to_numpy(zero_copy_only=False).astype(np.int64))
-            at += len(part)
-            size += sum(map(len, part)) // 6
-            if size > COUNTED_TOKENS:
-                yield counted(texts, np.concatenate(training), np.concatenate(blocks))
-                texts, training, blocks, size = [], [], [], 0
-    if texts:
-        yield counted(texts, np.concatenate(training), np.concatenate(blocks))
-
-
-def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per word from rows sorted by word; words that are not in training go."""
-    held: pa.RecordBatch | None = None
-
-    def merged(rows: pa.RecordBatch) -> pa.RecordBatch:
-        words, at = np.unique(rows.column(0).to_numpy(), return_inverse=True)
-        contexts, row = _unpack(rows, "contexts")
-        blocks, block_row = _unpack(rows, "blocks")
-        return _count_batch(words, at[row], contexts, _unpack(rows, "counts")[0], at[block_row], blocks.astype(np.int64))
-
-    def known(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.filter(pc.greater(pc.binary_length(rows.column("contexts")), 0))
-
-    for batch in batches:
-        rows = merged(pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0])
-        yield known(rows.slice(0, rows.num_rows - 1))
-        held = rows.slice(rows.num_rows - 1)
-    if held:
-        yield known(held)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, waiting, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            at = 0
+            for part in text_slices(batch.column("text").to_pylist()):
+                waiting.append(batch.slice(at, len(part)))
+                at += len(part)
+                size += sum(map(len, part))
+                if size >= BLOCK_CHARS:
+                    yield from rows_of(block, pa.Table.from_batches(waiting))
+                    block, waiting, size = block + 1, [], 0
+        if waiting:
+            yield from rows_of(block, pa.Table.from_batches(waiting))
+
+    return run
+
+
+def _merge_pairs(key: tuple, rows: pa.Table) -> pa.Table:
+    """Add up the counts of a bucket's pairs; pairs that are not in training go."""
+    words, word = np.unique(unpack(rows["words"], "words"), return_inverse=True)
+    pairs = np.repeat(word, unpack(rows["sizes"], "sizes")) * CONTEXTS + unpack(rows["contexts"], "contexts")
+    counts, learnt = unpack(rows["counts"], "counts"), np.flatnonzero(unpack(rows["counts"], "counts"))
+    pairs, at = np.unique(pairs[learnt], return_inverse=True)
+    counts = np.bincount(at, counts[learnt], len(pairs)).astype(np.int64)
+    known, word = np.unique(pairs // CONTEXTS, return_inverse=True)
+    packed = _packed_pairs(words[known], word * CONTEXTS + pairs % CONTEXTS, counts)
+    return pa.table({"bucket": [key[0].as_py()], **{name: pa.array([x], pa.binary()) for name, x in packed.items()}})
 
 
 @dataclass
@@ -196,18 +209,31 @@ def reseat(rng: np.random.Generator, customers: np.ndarray, new_weight: np.ndarr
     return tables
 
 
-def sample_seating(rows: pa.RecordBatch, totals: Totals) -> tuple[np.ndarray, ...]:
+@dataclass
+class Bucket:
+    """Words in order of their hashes, and the training count of each of their contexts."""
+
+    words: np.ndarray
+    row: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def read(cls, rows: pa.RecordBatch | pa.Table) -> Bucket:
+        words, sizes, contexts, counts = (unpack(rows.column(name), name) for name in PAIRS)
+        return cls(words, np.repeat(np.arange(len(words)), sizes), contexts.astype(np.int64), counts)
+
+
+def sample_seating(bucket: Bucket, totals: Totals) -> tuple[np.ndarray, ...]:
     """Mean tables over the kept sweeps for some words: per context, and customers and tables of the parent."""
-    contexts, row = _unpack(rows, "contexts")
-    counts = _unpack(rows, "counts")[0].astype(float)
-    n = rows.num_rows
-    rng = np.random.default_rng(abs(int(rows.column("word")[0].as_py())) if n else 0)
-    weights = STRENGTH + totals.discount * totals.tables[contexts]
+    row, n = bucket.row, len(bucket.words)
+    rng = np.random.default_rng(int(bucket.words[0]) if n else 0)
+    weights = STRENGTH + totals.discount * totals.tables[bucket.contexts]
     customers, tables = np.bincount(row, minlength=n).astype(float), np.ones(n)
     sums = np.zeros(len(row)), np.zeros(n), np.zeros(n)
     for sweep in range(BURN_IN + SAMPLES):
         known = parent_probability(customers, tables, totals)
-        seats = reseat(rng, counts, weights * known[row], totals.discount)
+        seats = reseat(rng, bucket.counts, weights * known[row], totals.discount)
         customers = np.bincount(row, seats, n)
         new_weight = np.full(n, totals.parent_new() * (1 - UNSEEN_SHARE) / max(1, totals.words))
         tables = reseat(rng, customers, new_weight, totals.parent_discount)
@@ -228,19 +254,21 @@ def _summed(counts: DataFrame, totals: Totals | None) -> Totals:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((CONTEXTS + 1, 4))
-        for rows in batches:
-            contexts, row = _unpack(rows, "contexts")
-            count = _unpack(rows, "counts")[0]
-            seats, customers, tables = (
-                sample_seating(rows, totals)
-                if totals
-                else (np.ones(len(row)), np.bincount(row, minlength=rows.num_rows), np.ones(rows.num_rows))
-            )
-            for i, value in enumerate((count, seats, count == 1, count == 2)):
-                sums[:CONTEXTS, i] += np.bincount(contexts, value, CONTEXTS)
-            sums[CONTEXTS] += customers.sum(), tables.sum(), (customers == 1).sum(), (customers == 2).sum()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                bucket = Bucket.read(batch.slice(i, 1))
+                count, n = bucket.counts, len(bucket.words)
+                seats, customers, tables = (
+                    sample_seating(bucket, totals)
+                    if totals
+                    else (np.ones(len(count)), np.bincount(bucket.row, minlength=n), np.ones(n))
+                )
+                for k, value in enumerate((count, seats, count == 1, count == 2)):
+                    sums[:CONTEXTS, k] += np.bincount(bucket.contexts, value, CONTEXTS)
+                sums[CONTEXTS] += customers.sum(), tables.sum(), (customers == 1).sum(), (customers == 2).sum()
+        places = np.flatnonzero(sums.any(axis=1))
         names = ["place", "customers", "tables", "once", "twice"]
-        yield pa.record_batch([pa.array(np.arange(CONTEXTS + 1)), *map(pa.array, sums.T)], names)
+        yield pa.record_batch([pa.array(places), *map(pa.array, sums[places].T)], names)
 
     parts = counts.mapInArrow(run, "place long, customers double, tables double, once double, twice double")
     table = np.zeros((CONTEXTS + 1, 4))
@@ -254,27 +282,30 @@ def _summed(counts: DataFrame, totals: Totals | None) -> Totals:
     return Totals(table[:CONTEXTS, 0], table[:CONTEXTS, 1], discounts[0], parent[0], parent[1], discounts[1], int(parent[1]))
 
 
-def _predictions(sampled_with: Totals, totals: Totals):
-    """What each word needs to be scored: count, parent probability, and its own customers' share per context."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            contexts, row = _unpack(rows, "contexts")
-            counts = _unpack(rows, "counts")[0]
-            seats, customers, tables = sample_seating(rows, sampled_with)
-            own = (counts - totals.discount * seats) / (STRENGTH + totals.customers[contexts])
-            sizes = np.bincount(row, minlength=rows.num_rows)
-            blocks, block_row = _unpack(rows, "blocks")
-            offsets = np.searchsorted(block_row, np.arange(rows.num_rows + 1)).astype(np.int32)
-            columns = {
-                "word": rows.column("word"),
-                "blocks": pa.ListArray.from_arrays(offsets, pa.array(blocks)),
-                "count": pa.array(np.bincount(row, counts, rows.num_rows).astype(np.int64)),
-                "parent": pa.array(parent_probability(customers, tables, totals).astype(np.float32)),
-                "contexts": rows.column("contexts"),
-                "own": _pack(own, sizes, "own"),
-            }
-            yield pa.record_batch(columns)
+def _answer_blocks(sampled_with: Totals, totals: Totals):
+    """What blocks need to score a bucket's words: their counts and parent probabilities, and the customers of each pair."""
+
+    def run(key: tuple, counted: pa.Table, asked: pa.Table) -> pa.Table:
+        bucket = Bucket.read(counted)
+        seats, customers, tables = sample_seating(bucket, sampled_with)
+        n = len(bucket.words)
+        found = np.append(bucket.words, np.uint64(0))
+        counts = np.append(np.bincount(bucket.row, bucket.counts, n), 0)
+        parents = np.append(parent_probability(customers, tables, totals), totals.unseen())
+        pairs = np.append(bucket.row * CONTEXTS + bucket.contexts, -1)
+        seated = np.append(bucket.counts - totals.discount * seats, 0)
+        answers = []
+        for i in range(asked.num_rows):
+            words, sizes, contexts = (unpack(asked[name].slice(i, 1), name) for name in PAIRS[:3])
+            at = np.searchsorted(bucket.words, words)
+            at[found[at] != words] = n
+            wanted = np.repeat(at, sizes) * CONTEXTS + contexts
+            place = np.searchsorted(pairs[:-1], wanted)
+            place[pairs[place] != wanted] = len(pairs) - 1
+            values = zip(ANSWERS, (counts[at], parents[at], seated[place]), strict=True)
+            answers.append({name: pack(x, name) for name, x in values})
+        packed = {name: pa.array([answer[name] for answer in answers], pa.binary()) for name in ANSWERS}
+        return pa.table({"block": asked["block"], "bucket": asked["bucket"], **packed})
 
     return run
 
@@ -282,57 +313,32 @@ def _predictions(sampled_with: Totals, totals: Totals):
 def _score_block(totals: Totals):
     back_off, smoothing = totals.back_off(), totals.tokens + totals.words + 1
 
-    def run(key: tuple, docs: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("word").combine_chunks()
-        found = words["word"].to_numpy()
-        counts = np.append(words["count"].to_numpy(), 0)
-        parents = np.append(words["parent"].to_numpy().astype(float), totals.unseen())
-        contexts, row = _unpack(words, "contexts")
-        seated = np.append(row * CONTEXTS + contexts, -1)
-        own = np.append(_unpack(words, "own")[0], 0.0)
-        columns: dict[str, list[np.ndarray]] = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-        for texts in text_slices(docs["text"].to_pylist()):
-            owner, codes, context, hashes = coded_tokens(texts)
-            at = np.searchsorted(found, hashes)
-            at[np.append(found, 0)[at] != hashes] = len(found)
-            word = np.where(at < len(found), at, len(found))[codes]
-            pair = word * CONTEXTS + context
-            place = np.searchsorted(seated[:-1], pair)
-            seats = np.where(seated[place] == pair, own[place], 0)
-            probability = seats + back_off[context] * parents[word]
-            sums = {
-                "n_tokens": np.ones(len(word)),
-                "n_known": counts[word] > 0,
-                "base_score": np.log10((counts[word] + 1) / smoothing),
-                "score": np.log10(probability),
-            }
-            for name, value in sums.items():
-                columns[name].append(np.bincount(owner, value, len(texts)))
-        joined = {name: np.concatenate(parts) if parts else np.zeros(0) for name, parts in columns.items()}
+    def run(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = pa.ipc.open_stream(block["docs"][0].as_py()).read_all()
+        owner, hashes = hashed_tokens(docs["text"].to_pylist())
+        _, _, word, context, pair = context_pairs(hashes)
+        answers = answers.sort_by("bucket")
+        counts, parents, seated = (unpack(answers[name], name) for name in ANSWERS)
+        own = seated[pair] / (STRENGTH + totals.customers[context])
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owner, values, docs.num_rows)
+
         return pa.table(
             {
                 "doc_id": docs["doc_id"],
                 "held_out": docs["held_out"],
-                "n_tokens": joined["n_tokens"].astype(np.int64),
-                "n_known": joined["n_known"].astype(np.int64),
+                "n_tokens": np.bincount(owner, minlength=docs.num_rows),
+                "n_known": summed(counts[word] > 0).astype(np.int64),
                 "train_tokens": np.full(docs.num_rows, totals.tokens),
-                "base_score": joined["base_score"],
-                "score": joined["score"],
+                "base_score": summed(np.log10((counts + 1) / smoothing)[word]),
+                "score": summed(np.log10(own + back_off[context] * parents[word])),
             }
         )
 
     return run
 
 
-def _written_counts(rows: DataFrame) -> DataFrame:
-    """Counts of every training word by context, and the blocks of documents that hold it."""
-    folder = f"{checkpoint_root(rows.sparkSession)}/word-counts-{uuid.uuid4().hex}"
-    counted = rows.select("text", ~F.col("held_out"), "block").mapInArrow(_count_words, COUNT_SCHEMA)
-    merged = counted.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_counts, COUNT_SCHEMA)
-    merged.write.parquet(folder)
-    return rows.sparkSession.read.parquet(folder)
-
-
 def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text") -> DataFrame:
     """Learn a model from the documents that are not ``held_out``, and score all of them.
 
@@ -344,28 +350,40 @@ def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text"
     alone.  Repeated rows are learnt and scored each.  A null ``held_out`` counts
     as false.  If nothing is left to learn from, every token is unseen.
 
-    Counts are written once to the checkpoint folder.
+    Blocks of documents and the counts of words are written once to the
+    checkpoint folder.
     """
+    spark = docs.sparkSession
+    folder = f"{checkpoint_root(spark)}/language-model-{uuid.uuid4().hex}"
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.crc32(F.col("text").cast("binary"))), F.lit(blocks)).cast("int"))
+    packed = ", ".join(f"{name} binary" for name in PAIRS)
+    schema = f"block long, bucket long, docs binary, {packed}"
+    rows.mapInArrow(_write_blocks(1 + size // BUCKET_BYTES), schema).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+
+    # Frequent words are in all blocks, so blocks are merged and answered in parts.
+    parts = 1 + size // (MERGED_BLOCKS * BLOCK_CHARS)
+    part = F.pmod(F.xxhash64("block"), F.lit(parts)).alias("part")
+    asked = blocks.where("bucket is not null").select("block", "bucket", part, *PAIRS)
+    merged = asked.drop("block").groupBy("bucket", "part").applyInArrow(_merge_pairs, f"bucket long, {packed}")
+    merged.groupBy("bucket").applyInArrow(_merge_pairs, f"bucket long, {packed}").write.parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
 
-    counts = _written_counts(rows)
     sampled_with = totals = _summed(counts, None)
     for _ in range(ROUNDS if totals.words else 0):
         sampled_with, totals = totals, _summed(counts, totals)
 
-    schema = "word long, blocks array<int>, count long, parent float, contexts binary, own binary"
-    predictions = counts.mapInArrow(_predictions(sampled_with, totals), schema)
-    everywhere = F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<int>")
-    targets = F.when(F.array_contains("blocks", EVERYWHERE), everywhere).otherwise(F.col("blocks"))
-    sent = predictions.select(F.explode(targets).alias("block"), "word", "count", "parent", "contexts", "own")
+    everywhere = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
+    schema = ", ".join(["block long", "bucket long", *[f"{name} binary" for name in ANSWERS]])
+    wanted = asked.drop("counts").groupBy("bucket", "part")
+    answers = everywhere.groupBy("bucket", "part").cogroup(wanted).applyInArrow(_answer_blocks(sampled_with, totals), schema)
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return rows.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(_score_block(totals), schema)
+    texts = blocks.where("docs is not null").select("block", "docs").groupBy("block")
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(_score_block(totals), schema)
