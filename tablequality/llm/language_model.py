@@ -68,22 +68,28 @@ def hashed_tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for part in text_slices(texts):
         split = [tokens(text) for text in part]
         sizes += map(len, split)
-        flat = np.empty(sum(map(len, split)), object)
-        flat[:] = [word for words in split for word in words]
-        codes, distinct = pd.factorize(flat)
-        hashes.append(np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes])
+        hashes.append(np.array([xxhash.xxh3_64_intdigest(word) for words in split for word in words], np.uint64))
     return np.repeat(np.arange(len(texts)), sizes), np.concatenate(hashes)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and the place of each value among them; only distinct ones are sorted."""
+    codes, found = pd.factorize(values)
+    order = np.argsort(found)
+    rank = np.empty(len(found), np.int64)
+    rank[order] = np.arange(len(found))
+    return found[order], rank[codes]
+
+
 def context_pairs(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct words and pairs in order, and the word, context and pair of every token.
 
     A pair is the word's index times ``CONTEXTS`` plus the context.  The token
     before the first is the end of a text like any other.
     """
-    words, word = np.unique(hashes, return_inverse=True)
+    words, word = distinct(hashes)
     context = (np.roll(hashes, 1) % np.uint64(CONTEXTS)).astype(np.int64)
-    pairs, pair = np.unique(word * CONTEXTS + context, return_inverse=True)
+    pairs, pair = distinct(word * CONTEXTS + context)
     return words, pairs, word, context, pair
 
 
@@ -153,10 +159,10 @@ def _write_blocks(buckets: int):
 
 def _merge_pairs(key: tuple, rows: pa.Table) -> pa.Table:
     """Add up the counts of a bucket's pairs; pairs that are not in training go."""
-    words, word = np.unique(unpack(rows["words"], "words"), return_inverse=True)
+    words, word = distinct(unpack(rows["words"], "words"))
     pairs = np.repeat(word, unpack(rows["sizes"], "sizes")) * CONTEXTS + unpack(rows["contexts"], "contexts")
     counts, learnt = unpack(rows["counts"], "counts"), np.flatnonzero(unpack(rows["counts"], "counts"))
-    pairs, at = np.unique(pairs[learnt], return_inverse=True)
+    pairs, at = distinct(pairs[learnt])
     counts = np.bincount(at, counts[learnt], len(pairs)).astype(np.int64)
     known, word = np.unique(pairs // CONTEXTS, return_inverse=True)
     packed = _packed_pairs(words[known], word * CONTEXTS + pairs % CONTEXTS, counts)
