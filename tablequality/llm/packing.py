@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,20 +33,42 @@ BLOCK_SEQUENCES = 256
 TOKEN_COST, PAIR_COST = 1.0, 1 / 12_000
 
 
+#: Lower-case Latin words with figures and signs, and the parts into which the vocabulary's pattern cuts them.
+LATIN = regex.compile(r"[!-~\u00A1-\u024F]+")
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+WORD_END, JOINED_PARTS = "</w>", 200
+
+
 class WordTokenizer:
-    """Token ids by way of the distinct runs of non-space characters, which the vocabulary never joins."""
+    """Token ids by way of distinct words, and of the distinct parts of new words; the vocabulary never joins parts."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.memory = SegmentMemory(self.encode_words)
+        self.memory, self.parts = SegmentMemory(self.encode_words), SegmentMemory(self.encode_parts)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_part[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_whole(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
+    def encode_parts(self, parts: list[str]) -> list[bytes]:
+        """Many parts are encoded as one text, which is cut where a part's last token is."""
+        ids = b"".join(self.encode_whole([" ".join(some) for some in batched(parts, JOINED_PARTS)]))
+        ends = 4 * (np.flatnonzero(self.ends_part[np.frombuffer(ids, "<u4")]) + 1)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode() for word in words]
+        cut = [bool(LATIN.fullmatch(text)) and text == text.lower() and "<|" not in text for text in texts]
+        by_parts = iter(self.parts.encode_all([PARTS.findall(text) for text, latin in zip(texts, cut, strict=True) if latin]))
+        whole = iter(self.encode_whole([text for text, latin in zip(texts, cut, strict=True) if not latin]))
+        return [next(by_parts if latin else whole) for latin in cut]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         # The vocabulary has no capitals, but special tokens like <|endoftext|> are matched as they are written.
-        lowered = [text if "<|" in text else text.encode().lower().decode() for text in texts]
+        lowered = [text.encode() if "<|" in text else text.encode().lower() for text in texts]
         return [np.frombuffer(ids, "<u4") for ids in self.memory.encode_all([text.split() for text in lowered])]
 
 

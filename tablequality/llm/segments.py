@@ -10,14 +10,14 @@ REMEMBERED = 500_000
 SLICE_CHARS = 1_000_000
 
 
-class SegmentMemory:
+class SegmentMemory[Segment: (str, bytes)]:
     """Remembers the encoded form of segments, so that each is encoded about once per worker."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = REMEMBERED):
+    def __init__(self, encode: Callable[[list[Segment]], Iterable[bytes]], most: int = REMEMBERED):
         self.encode, self.most = encode, most
-        self.known: dict[str, bytes] = {}
+        self.known: dict[Segment, bytes] = {}
 
-    def encode_all(self, texts: list[list[str]]) -> list[bytes]:
+    def encode_all(self, texts: list[list[Segment]]) -> list[bytes]:
         """The joined encodings of each text's segments."""
         flat = list(chain.from_iterable(texts))
         parts = list(map(self.known.get, flat))

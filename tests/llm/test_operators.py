@@ -131,6 +131,16 @@ def test_packing_keeps_every_token_and_needs_no_padding(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, file).count() == 0
 
 
+def test_word_tokens_equal_the_library_on_mixed_signs():
+    tokenizer = packing.word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up strings of signs, control characters, accents and special tokens.
+    signs = [*"abXY 's019½²_-.,!<|>/w\x1c\x85\xa0\t\néÉŉªİσΣ漢字\u0301", "<|endoftext|>", "</w>", "'ll", " don't"]
+    draw = np.random.default_rng(3)
+    texts = ["".join(draw.choice(signs, size)) for size in draw.integers(0, 40, 3000)]
+    wanted = tokenizer.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in tokenizer.encode(texts)] == [encoding.ids for encoding in wanted]
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
