@@ -14,7 +14,6 @@ lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -72,12 +71,6 @@ class WordTokenizer:
         return [np.frombuffer(ids, "<u4") for ids in self.memory.encode_all([text.split() for text in lowered])]
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
-    """The tokenizer of this Python worker."""
-    return WordTokenizer(tokenizer_file)
-
-
 def assign(lengths: list[int], capacities: list[int]) -> list[tuple[int, int, int, int]]:
     """Place documents in sequences: (document, start, length, sequence) of every piece.
 
@@ -119,7 +112,8 @@ def pack_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        # Made anew for each task, so that its memory is free for whatever the worker does next.
+        tokenizer = WordTokenizer(tokenizer_file)
         next_sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple[int | None, int, int, np.ndarray]] = []  # doc_id, start, doc_tokens, ids
         size, full = 0, BLOCK_SEQUENCES * sequence_tokens
@@ -156,6 +150,8 @@ def pack_documents(
             rest = size % sequence_tokens
             powers = [1 << bit for bit in range(rest.bit_length()) if rest >> bit & 1]
             yield packed(waiting, [sequence_tokens] * (size // sequence_tokens) + powers)
+        del tokenizer
+        pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return docs.select(F.col("doc_id").cast("long"), F.col(text_column).alias("text")).mapInArrow(run, schema)

@@ -120,7 +120,7 @@ def test_pieces_equal_the_library(odd_docs, no_docs):
 def test_packing_keeps_every_token_and_needs_no_padding(odd_docs, no_docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.pack_documents(odd_docs.dropDuplicates(["doc_id"]), file).toPandas()
-    tokenizer = packing.word_tokenizer(file).tokenizer
+    tokenizer = packing.WordTokenizer(file).tokenizer
     texts = {r["doc_id"]: r["text"] or "" for r in odd_docs.collect()}
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
@@ -132,7 +132,7 @@ def test_packing_keeps_every_token_and_needs_no_padding(odd_docs, no_docs):
 
 
 def test_word_tokens_equal_the_library_on_mixed_signs():
-    tokenizer = packing.word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Made-up strings of signs, control characters, accents and special tokens.
     signs = [*"abXY 's019½²_-.,!<|>/w\x1c\x85\xa0\t\néÉŉªİσΣ漢字\u0301", "<|endoftext|>", "</w>", "'ll", " don't"]
     draw = np.random.default_rng(3)
