@@ -20,12 +20,13 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Low bits of a sort key that hold the position of a three-word window; the rest holds its hash.
 POSITION_BITS = 24
-#: Figures compared with the group, and the least distance above the upper quantile that counts as unusual.
+#: Figures compared with the group, and the least distance above the median that counts as unusual.
 FIGURES = {"symbol_share": 0.05, "duplicate_line_share": 0.5, "repeat_word_share": 0.3, "mean_word_chars": 2.0}
 #: Groups with fewer texts use the thresholds of their language.
 LEAST_GROUP = 200
-MIDDLE, UPPER = 0.5, 0.9
-SPREAD = 4.0
+MIDDLE, LOWER = 0.5, 0.25
+#: Distances of the lower quartile from the median; on a bell curve, 6.4 standard deviations.
+SPREAD = 9.5
 
 
 def _shared(value: Column, use) -> Column:
@@ -139,10 +140,11 @@ def _shares(measured: DataFrame) -> DataFrame:
 def group_thresholds(measured: DataFrame) -> DataFrame:
     """Upper thresholds of every figure per ``lang`` and ``source``.
 
-    A threshold is the 90th percentile plus the larger of four times its
-    distance from the median and the figure's least distance.  Only texts that
-    pass the base rules are sketched.  The result has one row per language and
-    source.
+    A threshold is the median plus the larger of ``SPREAD`` times its distance
+    from the lower quartile and the figure's least distance.  Junk lies above
+    what is usual, so it moves neither quantile into its own range while it is
+    less than half of a group.  Only texts that pass the base rules are
+    sketched.  The result has one row per language and source.
     """
     sketches = (
         measured.where(~F.col("base_failed"))
@@ -153,8 +155,8 @@ def group_thresholds(measured: DataFrame) -> DataFrame:
 
     def threshold(name: str, least: float) -> Column:
         sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (MIDDLE, UPPER))
-        return (upper + F.greatest(F.lit(SPREAD) * (upper - middle), F.lit(least))).alias(f"most_{name}")
+        middle, lower = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (MIDDLE, LOWER))
+        return (middle + F.greatest(F.lit(SPREAD) * (middle - lower), F.lit(least))).alias(f"most_{name}")
 
     joined = sketches.alias("s").join(languages.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
     return joined.select("s.lang", "s.source", *[threshold(name, least) for name, least in FIGURES.items()])

@@ -215,6 +215,15 @@ def test_quality_thresholds_follow_the_source(spark):
     assert [r["doc_id"] for r in judged.where("not kept").collect()] == [600]
 
 
+def test_frequent_junk_does_not_raise_its_own_limit(spark):
+    # Made-up junk: 30 % of a large source, and of a small language, have signs after most words.
+    junk = {i for i in range(340) if i % 10 < 3}
+    texts = [" ".join(f"w{i}x{k}" + "##" * (i in junk and k % 10 < 7) for k in range(100)) for i in range(340)]
+    rows = [(i, text, "en" if i < 300 else "es", "web", 0.0) for i, text in enumerate(texts)]
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, DOC))
+    assert {r["doc_id"] for r in judged.where("not kept").collect()} == junk
+
+
 def test_languages_are_told_apart(spark, odd_docs):
     english, german = "the thing with other weather", "schön und nicht über das wetter"
     rows = [(i, " ".join(random.Random(i).choices((german if i % 2 else english).split(), k=9)), "de" if i % 2 else "en") for i in range(60)]
