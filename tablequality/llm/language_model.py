@@ -1,16 +1,16 @@
 """Scoring text with a hierarchical Pitman-Yor language model.
 
 Every word of the training texts is a customer in the restaurant of its
-context, the word before it; contexts are dealt to 16,384 restaurants by hash,
-so that the sums per restaurant have a bounded size.  Customers at a table eat
-the same word, and each table is one customer in the parent restaurant that all
-contexts share.  The parent's tables draw from a base measure that gives half
-its mass to words not seen in training.
+context, the word before it; every context has its own restaurant.  Customers at
+a table eat the same word, and each table is one customer in the parent
+restaurant that all contexts share.  The parent's tables draw from a base measure
+that gives half its mass to words not seen in training.
 
 Seating is sampled by Gibbs sweeps: all customers of a word leave a restaurant
 and take seats again, given everyone else's.  A word's contexts lie in one
-bucket, so a sweep is a pass over buckets; only the tables per restaurant are
-summed between rounds.  Predictive probabilities are averaged over the sweeps
+bucket, so a sweep is a pass over buckets.  Between rounds, each bucket sends its
+part of every restaurant to the bucket of the context, which adds the parts up
+and sends the sums back.  Predictive probabilities are averaged over the sweeps
 after the first ones.
 
 Texts are written once in blocks.  A block tells each bucket of words which
@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 from tablequality.llm.segments import text_slices
 from tablequality.session import checkpoint_root
 
-CONTEXTS = 16_384
 STRENGTH = 1.0
 UNSEEN_SHARE = 0.5
 BURN_IN, SAMPLES, ROUNDS = 2, 4, 2
@@ -45,15 +44,26 @@ BLOCK_CHARS, BUCKET_BYTES, MERGED_BLOCKS = 16 << 20, 32 << 20, 512
 #: Arrays travel packed as bytes; ``sizes`` has the number of contexts of each word.
 KINDS = {
     "words": np.dtype(np.uint64),
-    "sizes": np.dtype(np.uint16),
-    "contexts": np.dtype(np.uint16),
+    "sizes": np.dtype(np.uint32),
+    "contexts": np.dtype(np.uint64),
     "counts": np.dtype(np.int64),
     "word_counts": np.dtype(np.int64),
     "parents": np.dtype(np.float32),
     "seated": np.dtype(np.float32),
+    "seats": np.dtype(np.float32),
+    "customers": np.dtype(np.float64),
+    "tables": np.dtype(np.float64),
+    "names": np.dtype(np.uint64),
+    "guests": np.dtype(np.float32),
+    "guest_tables": np.dtype(np.float32),
 }
 PAIRS = ("words", "sizes", "contexts", "counts")
-ANSWERS = ("word_counts", "parents", "seated")
+#: Of each pair, its tables; of each word, its customers and tables in the parent.
+SEATS = ("seats", "customers", "tables")
+#: Of each restaurant, its context, customers and tables.
+RESTAURANTS = ("names", "guests", "guest_tables")
+ANSWERS = ("word_counts", "parents", "guests", "guest_tables", "seated")
+SUMS = ("tokens", "once", "twice", "parent_customers", "parent_tables", "parent_once", "parent_twice")
 END = b""
 
 
@@ -84,12 +94,13 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def context_pairs(hashes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct words and pairs in order, and the word, context and pair of every token.
 
-    A pair is the word's index times ``CONTEXTS`` plus the context.  The token
-    before the first is the end of a text like any other.
+    A context is the index of the word before; a pair is the word's index times
+    the number of words plus the context.  The token before the first is the end
+    of a text like any other.
     """
     words, word = distinct(hashes)
-    context = (np.roll(hashes, 1) % np.uint64(CONTEXTS)).astype(np.int64)
-    pairs, pair = distinct(word * CONTEXTS + context)
+    context = np.roll(word, 1)
+    pairs, pair = distinct(word * len(words) + context)
     return words, pairs, word, context, pair
 
 
@@ -102,15 +113,27 @@ def pack(values: np.ndarray, name: str) -> bytes:
 def unpack(column: pa.ChunkedArray | pa.Array, name: str) -> np.ndarray:
     """The arrays of all rows, one after another."""
     kind, parts = KINDS[name], [np.zeros(0, KINDS[name])]
-    for packed in column.to_pylist():
+    for packed in column.drop_null().to_pylist():
         planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(kind.itemsize, -1)
         parts.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
     return np.concatenate(parts)
 
 
-def _packed_pairs(words: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    sizes = np.bincount(pairs // CONTEXTS, minlength=len(words))
-    return {name: pack(x, name) for name, x in zip(PAIRS, (words, sizes, pairs % CONTEXTS, counts), strict=True)}
+def _packed(names: tuple[str, ...], *values: np.ndarray) -> dict[str, bytes]:
+    return {name: pack(x, name) for name, x in zip(names, values, strict=True)}
+
+
+def _packed_pairs(words: np.ndarray, names: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    """Pairs of indexes in ``words`` and in ``names``, the hashes of the contexts."""
+    word, context = np.divmod(pairs, max(1, len(names)))
+    return _packed(PAIRS, words, np.bincount(word, minlength=len(words)), names[context], counts)
+
+
+def bucket_edges(words: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that sorted hashes fall into, and where each begins, with the end of the last."""
+    bucket = ((words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return bucket[first], np.append(first, len(words))
 
 
 BLOCK_SCHEMA = pa.schema(
@@ -130,14 +153,12 @@ def _write_blocks(buckets: int):
         words, pairs, _, _, pair = context_pairs(hashes)
         learnt = ~docs["held_out"].to_numpy()[owner]
         counts = np.bincount(pair[learnt], minlength=len(pairs))
-        bucket = (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        first = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
-        edges = np.append(first, len(words))
-        cuts = np.searchsorted(pairs, edges * CONTEXTS)
-        for i, at in enumerate(first):
-            part = slice(cuts[i], cuts[i + 1])
-            packed = _packed_pairs(words[at : edges[i + 1]], pairs[part] - at * CONTEXTS, counts[part])
-            rows.append({"block": block, "bucket": int(bucket[at]), **packed})
+        found, edges = bucket_edges(words, buckets)
+        cuts = np.searchsorted(pairs, edges * len(words))
+        for i, bucket in enumerate(found):
+            part, at = slice(cuts[i], cuts[i + 1]), edges[i]
+            packed = _packed_pairs(words[at : edges[i + 1]], words, pairs[part] - at * len(words), counts[part])
+            rows.append({"block": block, "bucket": int(bucket), **packed})
         yield pa.RecordBatch.from_pylist(rows, schema=BLOCK_SCHEMA)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,35 +181,28 @@ def _write_blocks(buckets: int):
 def _merge_pairs(key: tuple, rows: pa.Table) -> pa.Table:
     """Add up the counts of a bucket's pairs; pairs that are not in training go."""
     words, word = distinct(unpack(rows["words"], "words"))
-    pairs = np.repeat(word, unpack(rows["sizes"], "sizes")) * CONTEXTS + unpack(rows["contexts"], "contexts")
+    names, context = distinct(unpack(rows["contexts"], "contexts"))
+    n = max(1, len(names))
+    pairs = np.repeat(word, unpack(rows["sizes"], "sizes")) * n + context
     counts, learnt = unpack(rows["counts"], "counts"), np.flatnonzero(unpack(rows["counts"], "counts"))
     pairs, at = distinct(pairs[learnt])
     counts = np.bincount(at, counts[learnt], len(pairs)).astype(np.int64)
-    known, word = np.unique(pairs // CONTEXTS, return_inverse=True)
-    packed = _packed_pairs(words[known], word * CONTEXTS + pairs % CONTEXTS, counts)
+    known, word = np.unique(pairs // n, return_inverse=True)
+    packed = _packed_pairs(words[known], names, word * n + pairs % n, counts)
     return pa.table({"bucket": [key[0].as_py()], **{name: pa.array([x], pa.binary()) for name, x in packed.items()}})
 
 
 @dataclass
 class Totals:
-    """Sums over the whole model; per context restaurant where they are arrays."""
+    """Sums over the whole model."""
 
-    customers: np.ndarray
-    tables: np.ndarray
+    tokens: int
     discount: float
     parent_customers: float
     parent_tables: float
     parent_discount: float
     words: int
 
-    @property
-    def tokens(self) -> int:
-        return int(self.customers.sum())
-
-    def back_off(self) -> np.ndarray:
-        """Probability that a restaurant asks its parent for the next word."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
-
     def parent_new(self) -> float:
         """Weight of a new table in the parent restaurant."""
         return STRENGTH + self.parent_discount * self.parent_tables
@@ -217,24 +231,31 @@ def reseat(rng: np.random.Generator, customers: np.ndarray, new_weight: np.ndarr
 
 @dataclass
 class Bucket:
-    """Words in order of their hashes, and the training count of each of their contexts."""
+    """Words in order of their hashes, and the training count of each of their contexts.
+
+    ``names`` has the hashes of all contexts in order, ``contexts`` indexes in it.
+    """
 
     words: np.ndarray
     row: np.ndarray
+    names: np.ndarray
     contexts: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def read(cls, rows: pa.RecordBatch | pa.Table) -> Bucket:
+    def read(cls, rows: pa.Table) -> Bucket:
         words, sizes, contexts, counts = (unpack(rows.column(name), name) for name in PAIRS)
-        return cls(words, np.repeat(np.arange(len(words)), sizes), contexts.astype(np.int64), counts)
+        return cls(words, np.repeat(np.arange(len(words)), sizes), *distinct(contexts), counts)
+
 
+def sample_seating(bucket: Bucket, totals: Totals, guest_tables: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Mean tables over the kept sweeps for some words: per context, and customers and tables of the parent.
 
-def sample_seating(bucket: Bucket, totals: Totals) -> tuple[np.ndarray, ...]:
-    """Mean tables over the kept sweeps for some words: per context, and customers and tables of the parent."""
+    ``guest_tables`` has the tables in the restaurant of each of the bucket's contexts.
+    """
     row, n = bucket.row, len(bucket.words)
     rng = np.random.default_rng(int(bucket.words[0]) if n else 0)
-    weights = STRENGTH + totals.discount * totals.tables[bucket.contexts]
+    weights = STRENGTH + totals.discount * guest_tables[bucket.contexts]
     customers, tables = np.bincount(row, minlength=n).astype(float), np.ones(n)
     sums = np.zeros(len(row)), np.zeros(n), np.zeros(n)
     for sweep in range(BURN_IN + SAMPLES):
@@ -255,77 +276,146 @@ def parent_probability(customers: np.ndarray, tables: np.ndarray, totals: Totals
     return (customers - totals.parent_discount * tables + base) / (STRENGTH + totals.parent_customers)
 
 
-def _summed(counts: DataFrame, totals: Totals | None) -> Totals:
-    """Totals of one round of sweeps, or with one table per word and restaurant if there is no round yet."""
+SEATING_SCHEMA = pa.schema(
+    [
+        ("bucket", pa.int64()),
+        ("part", pa.int64()),
+        *[(name, pa.binary()) for name in (*SEATS, *RESTAURANTS)],
+        *[(name, pa.float64()) for name in SUMS],
+    ]
+)
+SEATING = ", ".join(
+    ["bucket long, part long", *[f"{name} binary" for name in (*SEATS, *RESTAURANTS)], *[f"{name} double" for name in SUMS]]
+)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((CONTEXTS + 1, 4))
-        for batch in batches:
-            for i in range(batch.num_rows):
-                bucket = Bucket.read(batch.slice(i, 1))
-                count, n = bucket.counts, len(bucket.words)
-                seats, customers, tables = (
-                    sample_seating(bucket, totals)
-                    if totals
-                    else (np.ones(len(count)), np.bincount(bucket.row, minlength=n), np.ones(n))
-                )
-                for k, value in enumerate((count, seats, count == 1, count == 2)):
-                    sums[:CONTEXTS, k] += np.bincount(bucket.contexts, value, CONTEXTS)
-                sums[CONTEXTS] += customers.sum(), tables.sum(), (customers == 1).sum(), (customers == 2).sum()
-        places = np.flatnonzero(sums.any(axis=1))
-        names = ["place", "customers", "tables", "once", "twice"]
-        yield pa.record_batch([pa.array(places), *map(pa.array, sums[places].T)], names)
-
-    parts = counts.mapInArrow(run, "place long, customers double, tables double, once double, twice double")
-    table = np.zeros((CONTEXTS + 1, 4))
-    for place, *values in parts.groupBy("place").sum("customers", "tables", "once", "twice").collect():
-        table[place] = values
-    once, twice = table[:CONTEXTS, 2:].sum(axis=0)
-    parent = table[CONTEXTS]
-    if totals:
-        return Totals(table[:CONTEXTS, 0], table[:CONTEXTS, 1], totals.discount, parent[0], parent[1], totals.parent_discount, totals.words)
-    discounts = [min(0.95, max(0.05, a / max(1, a + 2 * b))) for a, b in ((once, twice), parent[2:])]
-    return Totals(table[:CONTEXTS, 0], table[:CONTEXTS, 1], discounts[0], parent[0], parent[1], discounts[1], int(parent[1]))
-
-
-def _answer_blocks(sampled_with: Totals, totals: Totals):
-    """What blocks need to score a bucket's words: their counts and parent probabilities, and the customers of each pair."""
-
-    def run(key: tuple, counted: pa.Table, asked: pa.Table) -> pa.Table:
-        bucket = Bucket.read(counted)
-        seats, customers, tables = sample_seating(bucket, sampled_with)
-        n = len(bucket.words)
-        found = np.append(bucket.words, np.uint64(0))
+def _seat_bucket(buckets: int, totals: Totals | None, counted: pa.Table, guest_tables: np.ndarray) -> pa.Table:
+    """A row with the seats of a bucket's words, and one for each bucket with these words' part of its restaurants.
+
+    Without ``totals``, there is one table per word and restaurant.
+    """
+    bucket, own = Bucket.read(counted), counted["bucket"][0].as_py()
+    count, n = bucket.counts, len(bucket.words)
+    seats, customers, tables = (
+        sample_seating(bucket, totals, guest_tables)
+        if totals
+        else (np.ones(len(count)), np.bincount(bucket.row, minlength=n), np.ones(n))
+    )
+    sums = count, count == 1, count == 2, customers, tables, customers == 1, customers == 2
+    rows = [{"bucket": own, **_packed(SEATS, seats, customers, tables)}]
+    rows[0] |= {name: float(x.sum()) for name, x in zip(SUMS, sums, strict=True)}
+    guests, seated = (np.bincount(bucket.contexts, x, len(bucket.names)) for x in (count, seats))
+    found, edges = bucket_edges(bucket.names, buckets)
+    for i, part in enumerate(found):
+        at = slice(edges[i], edges[i + 1])
+        rows.append({"bucket": own, "part": int(part), **_packed(RESTAURANTS, bucket.names[at], guests[at], seated[at])})
+    return pa.Table.from_pylist(rows, schema=SEATING_SCHEMA)
+
+
+def _seat_first(buckets: int):
+    def run(key: tuple, counted: pa.Table) -> pa.Table:
+        return _seat_bucket(buckets, None, counted, np.zeros(0))
+
+    return run
+
+
+def _seat_again(buckets: int, totals: Totals):
+    def run(key: tuple, counted: pa.Table, restaurants: pa.Table) -> pa.Table:
+        guest_tables = unpack(restaurants.sort_by("part")["guest_tables"], "guest_tables")
+        return _seat_bucket(buckets, totals, counted, guest_tables)
+
+    return run
+
+
+def _add_restaurants(answer: bool):
+    """Restaurants added up over all buckets of words; to ``answer``, each of these is told the tables of those it sent."""
+
+    def run(key: tuple, rows: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        names, at = distinct(unpack(rows["names"], "names"))
+        guests, tables = (np.bincount(at, unpack(rows[name], name), len(names)) for name in RESTAURANTS[1:])
+        if not answer:
+            added = [{"bucket": part, **_packed(RESTAURANTS, names, guests, tables)}]
+            return pa.Table.from_pylist(added, schema=RESTAURANT_SCHEMA)
+        sizes = [len(unpack(rows["names"].slice(i, 1), "names")) for i in range(rows.num_rows)]
+        sent = np.split(tables[at], np.cumsum(sizes)[:-1])
+        told = [
+            {"bucket": bucket, "part": part, "guest_tables": pack(x, "guest_tables")}
+            for bucket, x in zip(rows["bucket"].to_pylist(), sent, strict=True)
+        ]
+        return pa.Table.from_pylist(told, schema=RESTAURANT_SCHEMA)
+
+    return run
+
+
+RESTAURANT_SCHEMA = pa.schema([("bucket", pa.int64()), ("part", pa.int64()), *[(name, pa.binary()) for name in RESTAURANTS]])
+
+
+def _restaurants(seating: DataFrame, answer: bool) -> DataFrame:
+    sent = seating.where("part is not null").select("bucket", "part", *RESTAURANTS)
+    schema = ", ".join(["bucket long, part long", *[f"{name} binary" for name in RESTAURANTS]])
+    return sent.groupBy("part").applyInArrow(_add_restaurants(answer), schema)
+
+
+def _totals(seating: DataFrame, before: Totals | None) -> Totals:
+    """Sums of a round; discounts and the number of words are those of the first one."""
+    sums = seating.agg(*[F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in SUMS]).first()
+    tokens, once, twice, customers, tables, parent_once, parent_twice = sums
+    if before:
+        return Totals(int(tokens), before.discount, customers, tables, before.parent_discount, before.words)
+    discounts = [min(0.95, max(0.05, a / max(1, a + 2 * b))) for a, b in ((once, twice), (parent_once, parent_twice))]
+    return Totals(int(tokens), discounts[0], customers, tables, discounts[1], int(tables))
+
+
+def _answer_blocks(totals: Totals):
+    """What blocks need to score a bucket's words.
+
+    That is the words' counts, parent probabilities and own restaurants, and the
+    customers of each pair.
+    """
+
+    def run(key: tuple, model: pa.Table, asked: pa.Table) -> pa.Table:
+        bucket = Bucket.read(model)
+        seats, customers, tables = (unpack(model[name], name) for name in SEATS)
+        names, *restaurants = (unpack(model[name], name) for name in RESTAURANTS)
+        n, width = len(bucket.words), len(bucket.names) + 1
         counts = np.append(np.bincount(bucket.row, bucket.counts, n), 0)
         parents = np.append(parent_probability(customers, tables, totals), totals.unseen())
-        pairs = np.append(bucket.row * CONTEXTS + bucket.contexts, -1)
+        pairs = bucket.row * width + bucket.contexts
         seated = np.append(bucket.counts - totals.discount * seats, 0)
+        guests, guest_tables = (np.append(x, 0) for x in restaurants)
         answers = []
         for i in range(asked.num_rows):
             words, sizes, contexts = (unpack(asked[name].slice(i, 1), name) for name in PAIRS[:3])
-            at = np.searchsorted(bucket.words, words)
-            at[found[at] != words] = n
-            wanted = np.repeat(at, sizes) * CONTEXTS + contexts
-            place = np.searchsorted(pairs[:-1], wanted)
-            place[pairs[place] != wanted] = len(pairs) - 1
-            values = zip(ANSWERS, (counts[at], parents[at], seated[place]), strict=True)
-            answers.append({name: pack(x, name) for name, x in values})
+            at, own = find(bucket.words, words), find(names, words)
+            place = find(pairs, np.repeat(at, sizes) * width + find(bucket.names, contexts))
+            answers.append(_packed(ANSWERS, counts[at], parents[at], guests[own], guest_tables[own], seated[place]))
         packed = {name: pa.array([answer[name] for answer in answers], pa.binary()) for name in ANSWERS}
         return pa.table({"block": asked["block"], "bucket": asked["bucket"], **packed})
 
     return run
 
 
+def find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` are in sorted ``values``; those that are missing get the place after the last."""
+    at = np.searchsorted(values, wanted)
+    inside = at < len(values)
+    at[inside] = np.where(values[at[inside]] == wanted[inside], at[inside], len(values))
+    return at
+
+
 def _score_block(totals: Totals):
-    back_off, smoothing = totals.back_off(), totals.tokens + totals.words + 1
+    smoothing = totals.tokens + totals.words + 1
 
     def run(key: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
         docs = pa.ipc.open_stream(block["docs"][0].as_py()).read_all()
         owner, hashes = hashed_tokens(docs["text"].to_pylist())
         _, _, word, context, pair = context_pairs(hashes)
         answers = answers.sort_by("bucket")
-        counts, parents, seated = (unpack(answers[name], name) for name in ANSWERS)
-        own = seated[pair] / (STRENGTH + totals.customers[context])
+        counts, parents, guests, guest_tables, seated = (unpack(answers[name], name) for name in ANSWERS)
+        own = seated[pair] / (STRENGTH + guests[context])
+        # Probability that a restaurant asks its parent for the next word.
+        back_off = (STRENGTH + totals.discount * guest_tables) / (STRENGTH + guests)
 
         def summed(values: np.ndarray) -> np.ndarray:
             return np.bincount(owner, values, docs.num_rows)
@@ -356,8 +446,8 @@ def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text"
     alone.  Repeated rows are learnt and scored each.  A null ``held_out`` counts
     as false.  If nothing is left to learn from, every token is unseen.
 
-    Blocks of documents and the counts of words are written once to the
-    checkpoint folder.
+    Blocks of documents, the counts of words and the seats of each round are
+    written once to the checkpoint folder.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_root(spark)}/language-model-{uuid.uuid4().hex}"
@@ -369,7 +459,8 @@ def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text"
     size = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     packed = ", ".join(f"{name} binary" for name in PAIRS)
     schema = f"block long, bucket long, docs binary, {packed}"
-    rows.mapInArrow(_write_blocks(1 + size // BUCKET_BYTES), schema).write.parquet(f"{folder}/blocks")
+    buckets = 1 + size // BUCKET_BYTES
+    rows.mapInArrow(_write_blocks(buckets), schema).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
 
     # Frequent words are in all blocks, so blocks are merged and answered in parts.
@@ -380,14 +471,23 @@ def score_documents(docs: DataFrame, held_out: Column, text_column: str = "text"
     merged.groupBy("bucket").applyInArrow(_merge_pairs, f"bucket long, {packed}").write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
 
-    sampled_with = totals = _summed(counts, None)
-    for _ in range(ROUNDS if totals.words else 0):
-        sampled_with, totals = totals, _summed(counts, totals)
+    def written(seating: DataFrame, number: int) -> DataFrame:
+        seating.write.parquet(f"{folder}/seating-{number}")
+        return spark.read.parquet(f"{folder}/seating-{number}")
+
+    seating = written(counts.groupBy("bucket").applyInArrow(_seat_first(buckets), SEATING), 0)
+    totals = _totals(seating, None)
+    for number in range(1, 1 + ROUNDS if totals.words else 1):
+        told = _restaurants(seating, answer=True).groupBy("bucket")
+        seating = written(counts.groupBy("bucket").cogroup(told).applyInArrow(_seat_again(buckets, totals), SEATING), number)
+        totals = _totals(seating, totals)
 
-    everywhere = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
+    seats = seating.where("part is null").select("bucket", *SEATS)
+    model = counts.unionByName(seats, True).unionByName(_restaurants(seating, answer=False).drop("part"), True)
+    everywhere = model.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
     schema = ", ".join(["block long", "bucket long", *[f"{name} binary" for name in ANSWERS]])
     wanted = asked.drop("counts").groupBy("bucket", "part")
-    answers = everywhere.groupBy("bucket", "part").cogroup(wanted).applyInArrow(_answer_blocks(sampled_with, totals), schema)
+    answers = everywhere.groupBy("bucket", "part").cogroup(wanted).applyInArrow(_answer_blocks(totals), schema)
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -244,3 +244,15 @@ def test_language_model_beats_word_counts_on_held_out_text(spark, odd_docs, no_d
     assert set(scored["train_tokens"]) == {110 * 101}
     assert language_model.score_documents(odd_docs, F.lit(True)).where("n_known > 0").count() == 0
     assert language_model.score_documents(no_docs, F.lit(False)).count() == 0
+
+
+def test_every_previous_word_has_its_own_restaurant(spark):
+    # Made up: 20,000 first words, each always followed by one of two words.
+    pairs = [f"first{i} {'left' if i % 2 else 'right'}" for i in range(20_000)]
+    rows = [(i, " ".join(pairs[i % 100 :: 100])) for i in range(400)]
+    rows += [(400 + i, pair) for i, pair in enumerate(pairs[:200])]
+    rows += [(600 + i, f"first{i} {'right' if i % 2 else 'left'}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = language_model.score_documents(docs, F.col("doc_id") >= 400).toPandas().set_index("doc_id")["score"]
+    usual, swapped = (scored.loc[at : at + 199].to_numpy() for at in (400, 600))
+    assert (usual - swapped).min() > 0.6
