@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..plans import uploads
 from ..session import new_run_dir
-from ..sources.csv_text import parse_uploads
+from ..sources.csv_text import ParsedUploads, parse_uploads
 from ..sources.tables import read_table
 from ..sources.workbook import first_sheet_overview, first_sheet_values
 
@@ -17,9 +17,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "csv_lines")
 
 
+def _parsed(spark: SparkSession, data_dir: str, run: str) -> ParsedUploads:
+    """All uploads parsed; rejected files are written to ``run`` with their reasons."""
+    lines = _lines(spark, data_dir)
+    parsed = parse_uploads(lines)
+    uploads.rejected_files(parsed, lines).write.parquet(run + "/rejected")
+    return parsed
+
+
 def upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each uploaded file's column names and inferred types."""
-    return parse_uploads(_lines(spark, data_dir)).columns
+    """Each accepted file's column names and inferred types; rejections are
+    written to a run folder next to it."""
+    return _parsed(spark, data_dir, new_run_dir(spark, "upload-schemas")).columns
 
 
 def upload_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +50,20 @@ def upload_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_each_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default cleaning of every file; each kept file is written as its own
-    table (a ``file_id`` partition), failed files are only reported."""
-    parsed = parse_uploads(_lines(spark, data_dir))
+    table (a ``file_id`` partition), failed and rejected files are only reported."""
+    run = new_run_dir(spark, "clean-uploads")
+    parsed = _parsed(spark, data_dir, run)
     result = uploads.clean_uploads(parsed)
     summary = result.summary
-    run = new_run_dir(spark, "clean-uploads")
     kept = result.cleaned.join(summary.where(~F.col("failed")).select("file_id"), "file_id", "left_semi")
     kept.write.partitionBy("file_id").parquet(run + "/tables")
     return summary
 
 
 def upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, uniqueness and quality of every uploaded file as read."""
-    return uploads.upload_quality(parse_uploads(_lines(spark, data_dir)))
+    """Completeness, uniqueness and quality of every accepted file as read;
+    rejections are written to a run folder next to it."""
+    return uploads.upload_quality(_parsed(spark, data_dir, new_run_dir(spark, "upload-quality")))
 
 
 def workbook_first_sheets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,27 @@ def _distinct_records(parsed: ParsedUploads) -> DataFrame:
     )
 
 
+def rejected_files(parsed: ParsedUploads, all_files: DataFrame) -> DataFrame:
+    """``file_id, reason, line_no`` of files that are empty, have a header only, or
+    have a record with more fields than the header, which starts at ``line_no``."""
+    longer = parsed.rejected.select("file_id", F.col("record_no").alias("line_no"))
+    with_header = parsed.headers.select("file_id", F.lit(True).alias("has_header"))
+    with_rows = parsed.records.select("file_id", F.lit(True).alias("has_rows")).distinct()
+    reason = (
+        F.when(F.col("line_no").isNotNull(), F.lit("more fields than the header"))
+        .when(F.col("has_header").isNull(), F.lit("empty file"))
+        .otherwise(F.lit("header only, no records"))
+    )
+    return (
+        all_files.select("file_id").distinct()
+        .join(longer, "file_id", "left")
+        .join(with_header, "file_id", "left")
+        .join(with_rows, "file_id", "left")
+        .where(F.col("has_rows").isNull())
+        .select("file_id", reason.alias("reason"), "line_no")
+    )
+
+
 @dataclass
 class UploadOverview:
     """Accepted files' overview, rejected files with reasons, and a preview
@@ -57,7 +78,7 @@ class UploadOverview:
 def upload_overview(parsed: ParsedUploads, all_files: DataFrame, preview_records: int = 10) -> UploadOverview:
     """``file_id, num_rows, num_columns, missing_cells, duplicate_rows,
     duplicate_percentage`` for every file with a header and at least one
-    record.  Empty and header-only files are rejected with a reason."""
+    record.  All other files are rejected with a reason (:func:`rejected_files`)."""
     counts = _cell_counts(parsed).join(_distinct_records(parsed), "file_id")
     width = parsed.headers.select("file_id", "num_columns")
     overview = counts.join(width, "file_id").select(
@@ -68,26 +89,13 @@ def upload_overview(parsed: ParsedUploads, all_files: DataFrame, preview_records
         (F.col("records") - F.col("distinct_records")).alias("duplicate_rows"),
         percentage(F.col("records") - F.col("distinct_records"), F.col("records")).alias("duplicate_percentage"),
     )
-    known = all_files.select("file_id").distinct()
-    with_header = width.select("file_id", F.lit(True).alias("has_header"))
-    with_rows = counts.select("file_id", F.lit(True).alias("has_rows"))
-    rejected = (
-        known.join(with_header, "file_id", "left")
-        .join(with_rows, "file_id", "left")
-        .where(F.col("has_rows").isNull())
-        .select(
-            "file_id",
-            F.when(F.col("has_header").isNull(), F.lit("empty file")).otherwise(F.lit("header only, no records"))
-            .alias("reason"),
-        )
-    )
     # First records of each file: a per-file top-k on the record number.
     ordered = parsed.records.select("file_id", F.col("record_no").alias("value"), (-F.col("record_no")).alias("count"))
     first = top_k_per_group(ordered, ["file_id"], preview_records)
     preview = first.join(parsed.records.withColumnRenamed("record_no", "value"), ["file_id", "value"]).select(
         "file_id", F.col("rank").alias("record"), "fields"
     )
-    return UploadOverview(overview=overview, rejected=rejected, preview=preview)
+    return UploadOverview(overview=overview, rejected=rejected_files(parsed, all_files), preview=preview)
 
 
 def upload_quality(parsed: ParsedUploads) -> DataFrame:

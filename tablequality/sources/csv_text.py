@@ -113,12 +113,13 @@ class ParsedUploads:
     ``headers``: ``file_id, file_name, header_fields`` (raw text),
     ``names`` (as read), ``num_columns``.
     ``records``: ``file_id, record_no, fields`` - data records only, with
-    raw field text padded or cut to the header's width.
+    raw field text padded to the header's width.
     ``columns``: ``file_id, position, header, inferred_type, non_null``.
     ``cells``: ``file_id, record_no, fields`` with typed canonical text:
     null for missing, numbers normalized, booleans ``true``/``false``.
     ``rejected``: ``file_id, record_no`` - the first record of each file that
     has more fields than the header, and so cannot be read without loss.
+    These files are in none of the other tables.
     """
 
     headers: DataFrame
@@ -249,13 +250,21 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
 
 def parse_records(recs: DataFrame) -> ParsedUploads:
     """Headers, types and values of files held as records: ``file_id, file_name,
-    record_no, fields``; the first record of a file is its header."""
+    record_no, fields``; the first record of a file is its header.
+
+    A file with a record longer than its header is only in ``rejected``.
+    """
     # Headers, data records and type statistics all read the records:
     # checkpoint them once to the shared checkpoint folder.
     ensure_checkpoint_dir(recs.sparkSession)
     recs = recs.checkpoint(eager=True)
-    first = recs.groupBy("file_id").agg(F.min("record_no").alias("__header_no"))
-    tagged = recs.join(first, "file_id")
+    first = recs.groupBy("file_id").agg(
+        F.min("record_no").alias("__header_no"),
+        F.min_by(F.size("fields"), "record_no").alias("__width"),
+        F.max(F.size("fields")).alias("__widest"),
+    )
+    too_wide = F.col("__widest") > F.col("__width")
+    tagged = recs.join(first.where(~too_wide), "file_id")
     headers = tagged.where(F.col("record_no") == F.col("__header_no")).select(
         "file_id",
         "file_name",
@@ -311,7 +320,7 @@ def parse_records(recs: DataFrame) -> ParsedUploads:
         "types",
         F.zip_with("fields", "types", _typed_text).alias("fields"),
     )
-    longer = tagged.join(width, "file_id").where(F.size("fields") > F.col("num_columns"))
+    longer = recs.join(first.where(too_wide), "file_id").where(F.size("fields") > F.col("__width"))
     rejected = longer.groupBy("file_id").agg(F.min("record_no").alias("record_no"))
     return ParsedUploads(headers=headers, records=data, columns=columns, typed=typed, rejected=rejected)
 

@@ -5,6 +5,7 @@ import io
 import pandas as pd
 from pyspark.sql import functions as F
 
+from tablequality.jobs import uploads as jobs
 from tablequality.plans import uploads
 from tablequality.sources.csv_text import parse_uploads
 
@@ -56,6 +57,22 @@ def test_overview_rejects_empty_and_header_only_files(spark):
     assert report.preview.where(F.col("file_id") == 1).count() == 4
 
 
+def test_files_with_longer_records_are_rejected_with_the_line(spark, tmp_dir):
+    # Made-up upload: the third line has a field more than the header.
+    rows = [(6, "f6.csv", n, line) for n, line in enumerate(["a,b", "1,2", "3,4,5", "6,7,8"], start=1)]
+    schema = "file_id bigint, file_name string, line_no bigint, line string"
+    lines = _lines(spark).unionByName(spark.createDataFrame(rows, schema))
+    lines.write.parquet(f"{tmp_dir}/csv_lines.parquet")
+    parsed = parse_uploads(lines)
+    rejected = {r["file_id"]: (r["reason"], r["line_no"]) for r in uploads.rejected_files(parsed, lines).collect()}
+    assert rejected == {
+        3: ("header only, no records", None), 4: ("empty file", None), 6: ("more fields than the header", 3)
+    }
+    for job in (jobs.upload_schemas, jobs.upload_overviews, jobs.upload_quality, jobs.clean_each_upload):
+        found = {r["file_id"] for r in job(spark, tmp_dir).select("file_id").collect()}
+        assert found - {3} == {1, 2, 5}, job
+
+
 def test_header_names(spark):
     got = {(r["file_id"], r["position"]): r["column_name"] for r in uploads.header_names(_lines(spark)).collect()}
     assert [got[(1, i)] for i in range(5)] == ["id", "name", "name1", "unnamed_3", "note"]
