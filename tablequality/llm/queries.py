@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablequality.llm import language_id, language_model, packing, quality_rules, repeats, simhash, subwords, vector_search
+from tablequality.llm import (
+    language_id,
+    language_model,
+    packing,
+    phrases,
+    quality_rules,
+    repeats,
+    shards,
+    simhash,
+    subwords,
+    vector_search,
+)
 from tablequality.sources.tables import read_table
 
 
@@ -73,6 +84,21 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words attract each other most."""
+    return phrases.find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document among 16 equal ones, its place there, and its shard among 17."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = shards.number_slots(shards.assign_shards(rows, [1.0] * 16))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts, dealt by a checksum of its id."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
