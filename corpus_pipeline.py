@@ -21,10 +21,17 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter, which have no language; fill in missing languages."""
-    named = language_id.identify_languages(docs, language_id.train_prototypes(docs))
+    """Drop texts without a letter, which have no language, and give the others the language they are written in.
+
+    The given languages only serve to learn from; where none is given at all,
+    every document stays as it is.
+    """
+    prototypes = language_id.train_prototypes(docs)
+    if not prototypes:
+        return docs.select(*COLUMNS)
+    named = language_id.identify_languages(docs, prototypes)
     known = named.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return known.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,10 +40,15 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
     groups = simhash.near_duplicate_components(docs, words_per_shingle=3)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi").select(*COLUMNS)
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("first_id"))
+    first = first.agg((F.count(F.lit(1)) > 1).alias("repeated")).checkpoint()
+    same_id = docs["doc_id"].eqNullSafe(first["first_id"])
+    # Only rows whose id repeats are compared, so the other texts are not shuffled.
+    once = docs.join(first.where("not repeated"), same_id, "left_semi").select(*COLUMNS)
+    repeated = docs.join(first.where("repeated"), same_id, "left_semi").select(*COLUMNS)
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablequality.llm.segments import release_memory
+
 DIMENSIONS = 1024
 UNDETERMINED = "und"
 #: Characters counted at once, sequences expanded to vectors at once, and cells of a count matrix.
@@ -104,6 +106,7 @@ def train_prototypes(docs: DataFrame, text_column: str = "text", lang_column: st
                 own = langs[start : start + len(texts)]
                 for lang in set(own):
                     sums[lang] = sums.get(lang, 0) + vectors[own == lang].sum(axis=0, dtype=np.float64)
+        release_memory()
         for lang, vector in sums.items():
             columns = [pa.array([lang] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(vector)]
             yield pa.record_batch(columns, ["lang", "place", "value"])
@@ -138,14 +141,16 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
         return [names[i] if length > 0 else UNDETERMINED for i, length in zip(best, lengths, strict=True)], score
 
     @F.pandas_udf("lang_pred string, score double")
-    def guess(texts: pd.Series) -> pd.DataFrame:
-        parts = [predict(part) for _, part in _slices(texts.tolist())]
-        return pd.DataFrame(
-            {
-                "lang_pred": [lang for langs, _ in parts for lang in langs],
-                "score": np.concatenate([score for _, score in parts]) if parts else np.zeros(0),
-            }
-        )
+    def guess(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            parts = [predict(part) for _, part in _slices(texts.tolist())]
+            yield pd.DataFrame(
+                {
+                    "lang_pred": [lang for langs, _ in parts for lang in langs],
+                    "score": np.concatenate([score for _, score in parts]) if parts else np.zeros(0),
+                }
+            )
+        release_memory()
 
     guessed = docs.select(*[F.col(f"`{n}`") for n in kept], guess(F.col(text_column)).alias("_guess"))
     return guessed.select(*[F.col(f"`{n}`") for n in kept], "_guess.lang_pred", "_guess.score")

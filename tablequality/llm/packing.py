@@ -14,6 +14,7 @@ lengths are powers of two, which need no padding either.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import batched, pairwise
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablequality.llm.segments import SegmentMemory, text_slices
+from tablequality.llm.segments import SegmentMemory, release_memory, text_slices
 
 SEQUENCE_TOKENS = 4096
 BLOCK_SEQUENCES = 256
@@ -61,7 +62,8 @@ class WordTokenizer:
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         texts = [word.decode() for word in words]
         cut = [bool(LATIN.fullmatch(text)) and text == text.lower() and "<|" not in text for text in texts]
-        by_parts = iter(self.parts.encode_all([PARTS.findall(text) for text, latin in zip(texts, cut, strict=True) if latin]))
+        latins = [text for text, latin in zip(texts, cut, strict=True) if latin]
+        by_parts = iter(self.parts.encode_all([[text] if text.isalpha() else PARTS.findall(text) for text in latins]))
         whole = iter(self.encode_whole([text for text, latin in zip(texts, cut, strict=True) if not latin]))
         return [next(by_parts if latin else whole) for latin in cut]
 
@@ -71,6 +73,12 @@ class WordTokenizer:
         return [np.frombuffer(ids, "<u4") for ids in self.memory.encode_all([text.split() for text in lowered])]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_file: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which knows common words from earlier tasks."""
+    return WordTokenizer(tokenizer_file)
+
+
 def assign(lengths: list[int], capacities: list[int]) -> list[tuple[int, int, int, int]]:
     """Place documents in sequences: (document, start, length, sequence) of every piece.
 
@@ -112,8 +120,7 @@ def pack_documents(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Made anew for each task, so that its memory is free for whatever the worker does next.
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file)
         next_sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple[int | None, int, int, np.ndarray]] = []  # doc_id, start, doc_tokens, ids
         size, full = 0, BLOCK_SEQUENCES * sequence_tokens
@@ -150,8 +157,9 @@ def pack_documents(
             rest = size % sequence_tokens
             powers = [1 << bit for bit in range(rest.bit_length()) if rest >> bit & 1]
             yield packed(waiting, [sequence_tokens] * (size // sequence_tokens) + powers)
-        del tokenizer
-        pa.default_memory_pool().release_unused()
+        tokenizer.memory.shrink()
+        tokenizer.parts.shrink()
+        release_memory()
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     return docs.select(F.col("doc_id").cast("long"), F.col(text_column).alias("text")).mapInArrow(run, schema)

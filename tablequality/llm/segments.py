@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
-#: Segments remembered by one Python worker (about 230 bytes each).
-REMEMBERED = 500_000
+import pyarrow as pa
+
+#: Segments remembered by one Python worker (about 230 bytes each), and how many of them from task to task.
+REMEMBERED, KEPT = 500_000, 100_000
 SLICE_CHARS = 1_000_000
 
 
@@ -35,6 +38,20 @@ class SegmentMemory[Segment: (str, bytes)]:
         return joined
 
 
+    def shrink(self, most: int = KEPT) -> None:
+        """Forget all but the segments that were learnt first, which are mostly the commonest."""
+        if len(self.known) > most:
+            self.known = dict(islice(self.known.items(), most))
+
+
+def release_memory() -> None:
+    """Give memory that a finished task has freed back to the machine, for whatever runs there next."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: list[str | None], most_chars: int = SLICE_CHARS) -> Iterator[list[str]]:
     """Cut a list of texts into runs with a bounded number of characters, or one longer text.
 
