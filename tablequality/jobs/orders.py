@@ -289,7 +289,7 @@ def flag_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     df = orders(spark, data_dir)
     rules = rules_for(read_table(spark, data_dir, "column_rules"), TABLE)
     work, flags = _order_flags(df, rules)
-    q = exact_quantiles(numeric_long(df, ["unit_price"]), ["col_idx"], [0.25, 0.75], broadcast_sketch=True).collect()
+    q = exact_quantiles(numeric_long(df, ["unit_price"]), ["col_idx"], [0.25, 0.75], few_groups=True).collect()
     flag_map = dict(flags)
     if q:
         q1, q3 = q[0]["q"]

@@ -201,7 +201,7 @@ def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None, approxi
     if approximate:
         med = long.groupBy("col_idx").agg(F.percentile_approx("value", 0.5, accuracy).cast("double").alias("median"))
     else:
-        med = exact_quantiles(long, ["col_idx"], [0.5], broadcast_sketch=True).select(
+        med = exact_quantiles(long, ["col_idx"], [0.5], few_groups=True).select(
             "col_idx", F.col("q")[0].alias("median")
         )
     all_cols = spark.range(len(cols)).select(F.col("id").cast("int").alias("col_idx"))

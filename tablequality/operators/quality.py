@@ -226,7 +226,7 @@ def outlier_fences(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     """(long values, per-group quartiles and fences) for IQR outlier checks."""
     long = numeric_long(df, columns, keep=keep)
     groups = list(keep) + ["col_idx"]
-    q = exact_quantiles(long, groups, [0.25, 0.75], broadcast_sketch=not keep)
+    q = exact_quantiles(long, groups, [0.25, 0.75], few_groups=not keep)
     fences = q.select(
         *groups,
         F.col("n").alias("checked_values"),

@@ -1,43 +1,65 @@
-"""Exact quantiles that scale: sketch, bracket, then select.
+"""Exact quantiles by selecting digits.
 
 Spark's exact ``percentile`` aggregate buffers every value of a group in one
 task, which fails when one group (one column of a huge table, or a device
-sending a third of all messages) is very large.  Here exact quantiles are
-found in two passes whose memory does not grow with the group:
-
-1. A Greenwald-Khanna sketch (``percentile_approx``) per group gives, for
-   every target rank, two values whose ranks bracket it.  The sketch's
-   rank error is at most ``n / accuracy``, so brackets taken
-   ``3 / accuracy`` away on either side are guaranteed to contain it.
-2. One scan counts, per group and target, the values below the bracket,
-   the count of each distinct value inside it and the nearest values on
-   either side of it (map-side combined, so heavy ties collapse to one row).  A left fold over the sorted bracket values
-   picks the exact order statistics, which are then interpolated linearly
-   at position ``p * (n - 1)`` like NumPy's default quantile.
-
-Input is a long table: the group columns plus one double ``value`` column
-holding no nulls and no NaN.
+sending a third of all messages) is very large.  Here a double becomes a
+64-bit integer of the same order, which is read as three digits:
+
+1. One scan counts each group's values by first digit.  Tasks add up their own
+   counts before anything is shuffled, so a group of any size spreads over all
+   tasks.  Running totals show in which digits the wanted ranks lie.
+2. A second scan keeps the values with those first digits and counts each
+   distinct value.
+3. Among these, the second and then the last digit are found the same way.
+
+The order statistics are interpolated linearly at position ``p * (n - 1)`` like
+NumPy's default quantile.  Input is a long table: the group columns plus one
+double ``value`` column holding no nulls and no NaN.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10000
-#: Tasks over which one group's values are spread while they are compared with its bracket.
-GROUP_SHARES = 16
+#: Bits below the first and the second digit.  A last digit has 21 bits, so a task sorts two million values at most.
+FIRST_DIGIT, SECOND_DIGIT = 42, 21
+_SIZE_BITS = (1 << 63) - 1
 
 
-def _bracket_probs(probs: Sequence[float], accuracy: int) -> list[float]:
-    margin = 3.0 / accuracy
-    out = []
-    for p in probs:
-        out.append(max(0.0, p - margin))
-        out.append(min(1.0, p + margin))
-    return out
+def _double_method(name: str, value: Column) -> Column:
+    """A static method of the JVM's ``Double``, whose result Spark passes on as text."""
+    return F.java_method(F.lit("java.lang.Double"), F.lit(name), value)
+
+
+def ordered_bits(value: Column) -> Column:
+    """A double as a long of the same order: its IEEE bits without the sign, negated for negative numbers."""
+    bits = _double_method("doubleToLongBits", value).cast("long")
+    return F.when(value < 0, -bits.bitwiseAND(F.lit(_SIZE_BITS))).otherwise(bits.bitwiseAND(F.lit(_SIZE_BITS)))
+
+
+def from_ordered_bits(bits: Column) -> Column:
+    """The double that :func:`ordered_bits` turned into ``bits``."""
+    size = _double_method("longBitsToDouble", F.abs(bits)).cast("double")
+    return F.when(bits < 0, -size).otherwise(size)
+
+
+def _holding_ranks(counts: DataFrame, within: Sequence[str], digit: str) -> DataFrame:
+    """The rows of ``counts`` in which a wanted rank lies, with ranks that count from the row's own first value.
+
+    ``__wanted`` holds the ranks (``at``, ``rank``) among the values of one
+    partition by ``within``, and ``__count`` how many values a row stands for.
+    """
+    before = Window.partitionBy(*within).orderBy(digit).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counts.withColumn("__before", F.coalesce(F.sum("__count").over(before), F.lit(0)))
+    start, end = F.col("__before"), F.col("__before") + F.col("__count")
+    own = F.transform(
+        F.filter("__wanted", lambda x: (x["rank"] >= start) & (x["rank"] < end)),
+        lambda x: F.struct(x["at"].alias("at"), (x["rank"] - start).alias("rank")),
+    )
+    return placed.withColumn("__wanted", own).where(F.size("__wanted") > 0).drop("__before", "__count")
 
 
 def exact_quantiles(
@@ -45,126 +67,56 @@ def exact_quantiles(
     group_cols: Sequence[str],
     probs: Sequence[float],
     value_col: str = "value",
-    accuracy: int = DEFAULT_ACCURACY,
-    broadcast_sketch: bool = False,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles per group.
 
     Returns ``group_cols + [n, q]`` where ``q`` is an array of doubles in the
-    order of ``probs``.  Groups with no values are absent.
-    ``broadcast_sketch`` may be set when the number of groups has a known
-    small bound (for example one group per column of a table); otherwise the
-    join is left to adaptive execution, which broadcasts only after
-    measuring the sketch table.
+    order of ``probs``.  Groups with no values, or with a null in their key,
+    are absent.  ``few_groups`` may be set when the number of groups has a
+    known small bound (for example one group per column of a table): the wanted
+    digits are then broadcast.  Otherwise adaptive execution measures them
+    first.
     """
     groups = list(group_cols)
-    v = F.col(value_col)
-    bprobs = _bracket_probs(probs, accuracy)
-    sketch = long_df.groupBy(*groups).agg(
-        F.count(v).alias("__n"),
-        F.percentile_approx(v, bprobs, accuracy).alias("__b"),
-    )
-    t = len(probs)
-    targets = F.array(*[F.lit(i) for i in range(t)])
-    if broadcast_sketch:
-        joined = long_df.select(*groups, v.alias("__v")).join(F.broadcast(sketch), on=groups, how="inner")
-    else:
-        # Each group is dealt to several tasks, which count their share before it meets the others.
-        shares = sketch.select("*", F.explode(F.sequence(F.lit(0), F.lit(GROUP_SHARES - 1))).alias("__share"))
-        share = F.pmod(F.xxhash64(v), F.lit(GROUP_SHARES)).cast("int")
-        joined = long_df.select(*groups, v.alias("__v"), share.alias("__share")).join(shares, [*groups, "__share"])
-    exploded = joined.select(
-        *groups,
-        F.col("__n"),
-        F.col("__v"),
-        F.col("__b"),
-        F.explode(targets).alias("__t"),
+    cells = long_df.select(*groups, ordered_bits(F.col(value_col)).alias("__bits"))
+    cells = cells.withColumn("__first", F.shiftright("__bits", FIRST_DIGIT))
+
+    def rank(prob: float) -> tuple[Column, Column]:
+        position = F.lit(float(prob)) * (F.col("__n") - 1).cast("double")
+        return F.floor(position), position - F.floor(position)
+
+    wanted = []
+    for i, prob in enumerate(probs):
+        low = rank(prob)[0]
+        wanted += [F.struct(F.lit(2 * i).alias("at"), low.alias("rank"))]
+        wanted += [F.struct(F.lit(2 * i + 1).alias("at"), F.least(low + 1, F.col("__n") - 1).alias("rank"))]
+    first = cells.groupBy(*groups, "__first").agg(F.count(F.lit(1)).alias("__count"))
+    first = first.withColumn("__n", F.sum("__count").over(Window.partitionBy(*groups))).withColumn("__wanted", F.array(*wanted))
+    first = _holding_ranks(first, groups, "__first")
+
+    near = cells.join(F.broadcast(first) if few_groups else first, [*groups, "__first"])
+    near = near.groupBy(*groups, "__n", "__first", "__wanted", "__bits").agg(F.count(F.lit(1)).alias("__count"))
+    # The filter drops nothing; it keeps the two uses of these counts alike, so that Spark shuffles them once.
+    near = near.withColumn("__second", F.shiftright("__bits", SECOND_DIGIT)).where("__second is not null")
+    second = near.groupBy(*groups, "__n", "__first", "__wanted", "__second").agg(F.sum("__count").alias("__count"))
+    second = _holding_ranks(second, [*groups, "__first"], "__second").drop("__first")
+    last = near.select(*groups, "__second", "__bits", "__count").join(second, [*groups, "__second"])
+    found = _holding_ranks(last, [*groups, "__second"], "__bits").select(
+        *groups, "__n", from_ordered_bits(F.col("__bits")).alias("__value"), F.inline("__wanted")
     )
-    lo = F.element_at(F.col("__b"), F.col("__t") * 2 + 1)
-    hi = F.element_at(F.col("__b"), F.col("__t") * 2 + 2)
-    # kind 0: below the bracket, 1: inside it, 2: above it.  Only inside
-    # values keep their identity; the others collapse to one row per target
-    # (a count below, the smallest value above).
-    kind = F.when(F.col("__v") < lo, F.lit(0)).when(F.col("__v") <= hi, F.lit(1)).otherwise(F.lit(2))
-    bucketed = exploded.select(
-        *groups,
-        "__n",
-        "__t",
-        kind.alias("__kind"),
-        F.when(kind == 1, F.col("__v")).alias("__bv"),
-        F.col("__v"),
-    )
-    counted = bucketed.groupBy(*groups, "__n", "__t", "__kind", "__bv").agg(
-        F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__min"), F.max("__v").alias("__max")
+
+    picked = found.groupBy(*groups, "__n").agg(
+        *[F.max(F.when(F.col("at") == at, F.col("__value"))).alias(f"__v{at}") for at in range(2 * len(probs))]
     )
-    inside = F.col("__kind") == 1
 
-    def entry(v: Column, c: Column) -> Column:
-        return F.struct(v.alias("v"), c.cast("long").alias("c"))
+    def interpolated(i: int) -> Column:
+        """Written the way NumPy evaluates it."""
+        low, high, part = F.col(f"__v{2 * i}"), F.col(f"__v{2 * i + 1}"), rank(probs[i])[1]
+        up, down = low + (high - low) * part, high - (high - low) * (1.0 - part)
+        return F.when(part == 0, low).when(part >= 0.5, down).otherwise(up)
 
-    per_target = counted.groupBy(*groups, "__n", "__t").agg(
-        F.coalesce(F.sum(F.when(F.col("__kind") == 0, F.col("__c"))), F.lit(0)).alias("__below"),
-        F.array_sort(F.collect_list(F.when(inside, entry(F.col("__bv"), F.col("__c"))))).alias("__inside"),
-        F.max(F.when(F.col("__kind") == 0, F.col("__max"))).alias("__under"),
-        F.min(F.when(F.col("__kind") == 2, F.col("__min"))).alias("__above"),
-    )
-    # The sketch ranks by p * n and the target is p * (n - 1), so a neighbour
-    # can fall one value outside the bracket: the largest value below it and
-    # the smallest value above it close the bracket on either side.
-    under = F.when(F.col("__under").isNotNull(), F.array(entry(F.col("__under"), F.lit(1)))).otherwise(F.array())
-    above = F.when(F.col("__above").isNotNull(), F.array(entry(F.col("__above"), F.lit(1)))).otherwise(F.array())
-    with_n = per_target.select(
-        *groups,
-        "__n",
-        "__t",
-        (F.col("__below") - F.when(F.col("__under").isNotNull(), F.lit(1)).otherwise(F.lit(0))).alias("__below"),
-        F.concat(under, F.col("__inside"), above).alias("__vals"),
-    )
-    p_arr = F.array(*[F.lit(float(p)) for p in probs])
-    p = F.element_at(p_arr, F.col("__t") + 1)
-    position = p * (F.col("__n") - 1).cast("double")
-    k0 = F.floor(position).cast("long")
-    k1 = F.least(k0 + 1, F.col("__n") - 1)
-    frac = position - k0.cast("double")
-
-    def pick(rank: Column) -> Column:
-        init = F.struct(F.col("__below").alias("cum"), F.lit(None).cast("double").alias("found"))
-        folded = F.aggregate(
-            F.col("__vals"),
-            init,
-            lambda acc, x: F.struct(
-                (acc["cum"] + x["c"]).alias("cum"),
-                F.when(acc["found"].isNull() & (acc["cum"] + x["c"] > rank), x["v"])
-                .otherwise(acc["found"])
-                .alias("found"),
-            ),
-        )
-        return folded["found"]
-
-    chosen = with_n.select(
-        *groups,
-        "__n",
-        "__t",
-        "__below",
-        k0.alias("__k0"),
-        frac.alias("__frac"),
-        pick(k0).alias("__v0"),
-        pick(k1).alias("__v1"),
-    )
-    v0, v1, f = F.col("__v0"), F.col("__v1"), F.col("__frac")
-    ok = (F.col("__below") <= F.col("__k0")) & v0.isNotNull() & v1.isNotNull()
-    # Linear interpolation written the way NumPy evaluates it.
-    value = F.when(
-        ok,
-        F.when(f == 0, v0).when(f >= 0.5, v1 - (v1 - v0) * (F.lit(1.0) - f)).otherwise(v0 + (v1 - v0) * f),
-    ).otherwise(F.raise_error(F.lit("quantile bracket did not contain the target rank")))
-    picked = chosen.select(*groups, "__n", "__t", value.cast("double").alias("__q"))
-    return picked.groupBy(*groups).agg(
-        F.first("__n").alias("n"),
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("__t", "__q"))), lambda s: s["__q"]
-        ).alias("q"),
-    )
+    return picked.select(*groups, F.col("__n").alias("n"), F.array(*[interpolated(i) for i in range(len(probs))]).alias("q"))
 
 
 def approx_quantiles(
