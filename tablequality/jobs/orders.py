@@ -336,8 +336,7 @@ def _rules_and_table(spark: SparkSession, data_dir: str):
 def order_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One card: size, missing cells, duplicate rows, quality score, status."""
     df, rules = _rules_and_table(spark, data_dir)
-    scores = pipeline.assess(df, rules.date_columns, rules.ranges).quality_score
-    return pipeline.scorecard(df, scores)
+    return pipeline.scorecard(df, pipeline.assess(df, rules.date_columns, rules.ranges))
 
 
 def finalize_and_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,11 @@ answer dates are typed by respondents, mostly day first.
 
 from __future__ import annotations
 
-from dataclasses import fields
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, explore, profiling, quality
+from ..operators.summary import SCORES
 from ..plans import pipeline
 from ..plans.rules import rules_for
 from ..session import new_run_dir
@@ -113,14 +112,14 @@ def survey_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def survey_reassess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check and score as one bundle; returns the four scores.
 
-    The nine reports are written to a run folder, one table each, so the
-    whole bundle is kept.
+    The reports and the row of scores are written to a run folder, one table
+    each, so the whole bundle is kept.
     """
     bundle = _assessment(spark, data_dir)
     run = new_run_dir(spark, "reassess-quality")
-    for report in fields(bundle):
-        getattr(bundle, report.name).write.parquet(f"{run}/{report.name}")
-    return spark.read.parquet(f"{run}/quality_score")
+    for name in (*bundle.REPORTS, "summary"):
+        getattr(bundle, name).write.parquet(f"{run}/{name}")
+    return spark.read.parquet(f"{run}/summary").select(*SCORES)
 
 
 def survey_top_values(spark: SparkSession, data_dir: str) -> DataFrame:

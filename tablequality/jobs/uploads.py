@@ -28,7 +28,23 @@ def _parsed(spark: SparkSession, data_dir: str, run: str) -> ParsedUploads:
 def upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted file's column names and inferred types; rejections are
     written to a run folder next to it."""
-    return _parsed(spark, data_dir, new_run_dir(spark, "upload-schemas")).columns
+    parsed = _parsed(spark, data_dir, new_run_dir(spark, "upload-schemas"))
+    return parsed.columns.join(parsed.records.select("file_id"), "file_id", "left_semi")
+
+
+def typed_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted file's typed values as one long table; rejections are
+    written to a run folder next to it."""
+    return uploads.typed_cells(_parsed(spark, data_dir, new_run_dir(spark, "upload-cells")))
+
+
+def combine_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the tables that files with one header make together; the
+    tables, with each row's file name, are written to a run folder."""
+    run = new_run_dir(spark, "combine-uploads")
+    combined = uploads.combine_uploads(_parsed(spark, data_dir, run))
+    uploads.write_typed_tables(combined.rows, run, "file_name")
+    return combined.columns
 
 
 def upload_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +66,17 @@ def upload_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_each_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default cleaning of every file; each kept file is written as its own
-    table (a ``file_id`` partition), failed and rejected files are only reported."""
+    typed table, failed and rejected files are only reported.
+
+    Files with the same names and types lie next to each other, as ``file_id``
+    partitions of one folder, so they can also be read together.
+    """
     run = new_run_dir(spark, "clean-uploads")
     parsed = _parsed(spark, data_dir, run)
     result = uploads.clean_uploads(parsed)
     summary = result.summary
     kept = result.cleaned.join(summary.where(~F.col("failed")).select("file_id"), "file_id", "left_semi")
-    kept.write.partitionBy("file_id").parquet(run + "/tables")
+    uploads.write_typed_tables(kept, run, "file_id", one_folder_each=True)
     return summary
 
 

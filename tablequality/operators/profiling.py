@@ -32,7 +32,7 @@ _FIXED_WIDTH = {
 }
 
 
-def _cell_bytes(c, dtype: T.DataType):
+def cell_bytes(c, dtype: T.DataType):
     """Logical size of a cell: UTF-8 bytes for text and binary, the type's width otherwise."""
     if is_string(dtype) or isinstance(dtype, T.BinaryType):
         return F.coalesce(F.octet_length(c), F.lit(0))
@@ -48,7 +48,7 @@ def overview(df: DataFrame) -> DataFrame:
     p, names, types = positional(df)
     size = F.lit(0).cast("long")
     for i, t in enumerate(types):
-        size = size + _cell_bytes(pos(i), t)
+        size = size + cell_bytes(pos(i), t)
     return p.agg(F.count(F.lit(1)).alias("num_rows"), F.sum(size).alias("__bytes")).select(
         "num_rows",
         F.lit(len(names)).cast("int").alias("num_columns"),

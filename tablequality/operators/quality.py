@@ -101,16 +101,17 @@ def check_dates(df: DataFrame, date_columns: Sequence[str]) -> DataFrame:
     return date_report_from(parsed, [(c, F.col(f"v{i}"), F.col(f"__d{i}")) for i, c in enumerate(present)])
 
 
-def date_report_from(df: DataFrame, checks: Sequence[tuple[str, Column, Column]]) -> DataFrame:
-    """The date report from raw and parsed columns side by side: per
-    ``(name, raw, parsed)``, checked = non-null raw cells, invalid = those
-    whose parse is null.  Without checks the report is empty."""
-    if not checks:
-        return df.sparkSession.createDataFrame([], _DATE_REPORT)
-    row = df.agg(
-        *[F.count(raw).alias(f"n{i}") for i, (_, raw, _) in enumerate(checks)],
-        *[F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"x{i}") for i, (_, raw, parsed) in enumerate(checks)],
-    )
+def date_counts(checks: Sequence[tuple[str, Column, Column]]) -> list[Column]:
+    """Aggregates per ``(name, raw, parsed)``: ``n{i}`` raw cells that are not null, ``x{i}`` of them without a parse."""
+    return [F.count(raw).alias(f"n{i}") for i, (_, raw, _) in enumerate(checks)] + [
+        F.count_if(raw.isNotNull() & parsed.isNull()).alias(f"x{i}") for i, (_, raw, parsed) in enumerate(checks)
+    ]
+
+
+def date_report_of(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The date report from the one row that :func:`date_counts` gives."""
+    if not names:
+        return counts.sparkSession.createDataFrame([], _DATE_REPORT)
     entries = F.array(
         *[
             F.struct(
@@ -119,13 +120,21 @@ def date_report_from(df: DataFrame, checks: Sequence[tuple[str, Column, Column]]
                 F.col(f"x{i}").alias("invalid_dates"),
                 percentage(F.col(f"n{i}") - F.col(f"x{i}"), F.col(f"n{i}"), empty=100.0).alias("valid_percentage"),
             )
-            for i, (c, _, _) in enumerate(checks)
+            for i, c in enumerate(names)
         ]
     )
-    return row.select(F.inline(entries))
+    return counts.select(F.inline(entries))
+
+
+def date_report_from(df: DataFrame, checks: Sequence[tuple[str, Column, Column]]) -> DataFrame:
+    """The date report from raw and parsed columns side by side: per
+    ``(name, raw, parsed)``, checked = non-null raw cells, invalid = those
+    whose parse is null.  Without checks the report is empty."""
+    counts = df.agg(*date_counts(checks)) if checks else df
+    return date_report_of(counts, [name for name, _, _ in checks])
 
 
-def _as_number(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
+def as_number(c: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(present, number) for a range check: numeric types are always numbers
     (NaN counts as missing); text must be a plain decimal number."""
     if is_string(dtype):
@@ -165,7 +174,7 @@ def check_ranges(df: DataFrame, ranges: Ranges) -> DataFrame:
     aggs = []
     for i, (c, lo, hi) in enumerate(present):
         j = positions(names, [c])[0]
-        here, num = _as_number(pos(j), types_list[j])
+        here, num = as_number(pos(j), types_list[j])
         aggs += [
             F.count_if(here).alias(f"n{i}"),
             F.count_if(here & num.isNull()).alias(f"x{i}"),

@@ -20,8 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.columns import is_datetime, is_numeric, positional, positions
@@ -29,6 +30,7 @@ from ..functions.dates import with_parsed_dates
 from ..operators import cleaning, explore as ex, profiling, quality
 from ..operators.quality import status_label
 from ..operators.rows import merge_rows
+from ..operators.summary import CARD, SCORES, table_summary
 
 
 class EmptyResultError(ValueError):
@@ -71,21 +73,64 @@ def structural_clean(df: DataFrame, **steps) -> DataFrame:
 
 @dataclass
 class Assessment:
-    """The nine named results of a quality assessment."""
-
-    blank_strings: DataFrame
-    completeness_score: DataFrame
-    uniqueness_score: DataFrame
-    check_dates: DataFrame
-    check_ranges: DataFrame
-    constant_columns: DataFrame
-    iqr_outliers: DataFrame
-    validity_score: DataFrame
-    quality_score: DataFrame
-
-    def scores(self) -> DataFrame:
+    """The named results of a quality assessment.  Each is planned when it is first asked for."""
+
+    table: DataFrame
+    date_columns: Sequence[str]
+    ranges: Mapping[str, tuple[float, float]]
+    outlier_columns: Sequence[str] | None
+    date_report: DataFrame | None
+
+    #: Reports about columns; the scores are columns of ``summary``.
+    REPORTS = ("blank_strings", "check_dates", "check_ranges", "constant_columns", "iqr_outliers")
+
+    @cached_property
+    def blank_strings(self) -> DataFrame:
+        return quality.blank_strings(self.table)
+
+    @cached_property
+    def check_dates(self) -> DataFrame:
+        return self.date_report if self.date_report is not None else quality.check_dates(self.table, self.date_columns)
+
+    @cached_property
+    def check_ranges(self) -> DataFrame:
+        return quality.check_ranges(self.table, self.ranges)
+
+    @cached_property
+    def constant_columns(self) -> DataFrame:
+        return quality.constant_columns(self.table)
+
+    @cached_property
+    def iqr_outliers(self) -> DataFrame:
+        return quality.iqr_outliers(self.table, self.outlier_columns)
+
+    @cached_property
+    def completeness_score(self) -> DataFrame:
+        return quality.completeness_score(self.table)
+
+    @cached_property
+    def uniqueness_score(self) -> DataFrame:
+        return quality.uniqueness_score(self.table)
+
+    @cached_property
+    def validity_score(self) -> DataFrame:
+        return quality.validity_score(self.check_dates, self.check_ranges, self.iqr_outliers)
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row with the table's size and all scores.
+
+        It takes four scans: one for every count, two for exact quartiles and
+        one for outliers.
+        """
+        if self.date_report is None:
+            return table_summary(self.table, self.date_columns, self.ranges, [self.iqr_outliers])
+        return table_summary(self.table, (), self.ranges, [self.date_report, self.iqr_outliers])
+
+    @property
+    def quality_score(self) -> DataFrame:
         """One row: completeness, uniqueness, validity and quality scores."""
-        return self.quality_score
+        return self.summary.select(*SCORES)
 
 
 def assess(
@@ -95,29 +140,12 @@ def assess(
     date_report: DataFrame | None = None,
     outlier_columns: Sequence[str] | None = None,
 ) -> Assessment:
-    """Run every check and score on ``df``.
+    """Every check and score of ``df``.
 
     ``date_report`` replaces the date check, for dates checked before they
     were parsed.  Constant columns are reported but affect no score.
     """
-    ranges = dict(ranges or {})
-    dates = date_report if date_report is not None else quality.check_dates(df, date_columns)
-    range_report = quality.check_ranges(df, ranges)
-    outliers = quality.iqr_outliers(df, outlier_columns)
-    completeness = quality.completeness_score(df)
-    uniqueness = quality.uniqueness_score(df)
-    validity = quality.validity_score(dates, range_report, outliers)
-    return Assessment(
-        blank_strings=quality.blank_strings(df),
-        completeness_score=completeness,
-        uniqueness_score=uniqueness,
-        check_dates=dates,
-        check_ranges=range_report,
-        constant_columns=quality.constant_columns(df),
-        iqr_outliers=outliers,
-        validity_score=validity,
-        quality_score=quality.quality_score(completeness, uniqueness, validity),
-    )
+    return Assessment(df, date_columns, dict(ranges or {}), outlier_columns, date_report)
 
 
 @dataclass
@@ -142,18 +170,24 @@ def finalize(
     date report counts raw cells whose parse failed, and the parsed table
     replaces each raw column by its parse.  With ``parsed_path`` the side by
     side table is written there (Parquet) and everything after reads it
-    back, which also cuts the lineage.
+    back, which also cuts the lineage.  The dates are then counted while the
+    table is written.  The writing tasks do the counting, and Spark counts each
+    of them once, however often machines are lost.
     """
     present = [c for c in dict.fromkeys(date_columns) if c in df.columns]
     p, names, types = positional(df)
     at = positions(names, present)
     staged = with_parsed_dates(p, {f"__parsed{j}": f"c{j}" for j in at})
-    if parsed_path is not None:
-        staged.write.mode("errorifexists").parquet(parsed_path)
+    checks = [(names[j], F.col(f"c{j}"), F.col(f"__parsed{j}")) for j in at]
+    if parsed_path is None:
+        date_report = quality.date_report_from(staged, checks)
+    else:
+        seen = Observation()
+        counted = staged.observe(seen, *quality.date_counts(checks)) if checks else staged
+        counted.write.mode("errorifexists").parquet(parsed_path)
         staged = df.sparkSession.read.parquet(parsed_path)
-    date_report = quality.date_report_from(
-        staged, [(names[j], F.col(f"c{j}"), F.col(f"__parsed{j}")) for j in at]
-    )
+        one_row = df.sparkSession.range(1).select(*[F.lit(n).alias(name) for name, n in (seen.get if checks else {}).items()])
+        date_report = quality.date_report_of(one_row, [name for name, _, _ in checks])
     parsed = staged.select(
         *[F.col(f"__parsed{i}") if i in at else F.col(f"c{i}") for i in range(len(names))]
     ).toDF(*names)
@@ -186,17 +220,17 @@ def profile(df: DataFrame, preview_rows: int = 5, order_by: Sequence[str] | None
     )
 
 
-def scorecard(df: DataFrame, quality_score: DataFrame | None = None) -> DataFrame:
+def scorecard(df: DataFrame, assessment: Assessment | None = None) -> DataFrame:
     """One row: ``num_rows, num_columns, memory_usage, missing_cells,
-    duplicate_rows, quality_score, status`` (score and status null without a score)."""
+    duplicate_rows, quality_score, status`` (score and status null without an
+    assessment of ``df``, whose scans the card shares)."""
+    if assessment is not None:
+        return assessment.summary.select(*CARD, "quality_score", status_label(F.col("quality_score")).alias("status"))
     over = profiling.overview(df)
     cells = quality.cell_counts(df).select("missing_cells")
     dups = profiling.duplicate_stats(df).select(F.col("duplicate_count").alias("duplicate_rows"))
-    if quality_score is None:
-        card = merge_rows(over, cells, dups)
-        return card.select("*", F.lit(None).cast("double").alias("quality_score"), F.lit(None).cast("string").alias("status"))
-    card = merge_rows(over, cells, dups, quality_score.select("quality_score"))
-    return card.select("*", status_label(F.col("quality_score")).alias("status"))
+    card = merge_rows(over, cells, dups)
+    return card.select("*", F.lit(None).cast("double").alias("quality_score"), F.lit(None).cast("string").alias("status"))
 
 
 @dataclass
@@ -217,7 +251,7 @@ class Dashboard:
 
 def explore(
     df: DataFrame,
-    quality_score: DataFrame | None = None,
+    assessment: Assessment | None = None,
     preview_rows: int = 10,
     bins: int = 20,
     order_by: Sequence[str] | None = None,
@@ -228,7 +262,7 @@ def explore(
     dated = [c for c in df.columns if is_datetime(types[c])]
     categorical = [c for c in df.columns if c not in numeric and c not in dated and ex.is_categorical(types[c])]
     return Dashboard(
-        scorecard=scorecard(df, quality_score),
+        scorecard=scorecard(df, assessment),
         preview=profiling.preview(df, preview_rows, order_by),
         missing_values=profiling.missing_values(df),
         histograms=ex.histograms(df, numeric, bins) if numeric else None,

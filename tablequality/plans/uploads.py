@@ -16,7 +16,7 @@ from ..functions.numbers import percentage
 from ..functions.text import WHITESPACE
 from ..operators.cleaning import normalized_names_expr
 from ..operators.explore import top_k_per_group
-from ..sources.csv_text import ParsedUploads, first_lines, reader_names
+from ..sources.csv_text import ParsedUploads, first_lines, inferred_type, reader_names, running_total, typed_text
 
 
 def _cell_counts(parsed: ParsedUploads) -> DataFrame:
@@ -133,7 +133,8 @@ def header_names(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanedUploads:
-    """Per-file cleaning summary and the cleaned records of files that kept rows."""
+    """Per-file cleaning summary, and the cleaned records of files that kept rows:
+    ``file_id, fields, column_names, types``."""
 
     summary: DataFrame
     cleaned: DataFrame
@@ -173,5 +174,98 @@ def clean_uploads(parsed: ParsedUploads) -> CleanedUploads:
             (F.coalesce(F.col("rows_after"), F.lit(0)) == 0).alias("failed"),
         )
     )
-    cleaned = trimmed.join(names.select("file_id", "column_names"), "file_id")
+    types = parsed.columns.groupBy("file_id").agg(F.array_sort(F.collect_list(F.struct("position", "inferred_type"))).alias("typed"))
+    layout = names.join(types, "file_id").select("file_id", "column_names", F.col("typed.inferred_type").alias("types"))
+    cleaned = trimmed.join(layout, "file_id")
     return CleanedUploads(summary=summary, cleaned=cleaned)
+
+
+def typed_cells(parsed: ParsedUploads) -> DataFrame:
+    """Every field of every record: ``file_id, record`` (from 1), ``position,
+    column_name, data_type`` and the value in the column of its type, the other
+    three being null."""
+    numbered = running_total(parsed.typed.withColumn("one", F.lit(1)), ["file_id"], "record_no", "one", "before")
+    cells = numbered.select(
+        "file_id", (F.col("before") + 1).cast("long").alias("record"), F.posexplode("fields").alias("position", "value")
+    )
+    columns = parsed.columns.select("file_id", "position", F.col("header").alias("column_name"), F.col("inferred_type").alias("data_type"))
+    values = [
+        F.when(F.col("data_type") == kind, F.col("value")).cast(kind).alias(f"{kind}_value")
+        for kind in ("bigint", "double", "boolean", "string")
+    ]
+    return cells.join(columns, ["file_id", "position"]).select(
+        "file_id", "record", "position", "column_name", "data_type", *values
+    )
+
+
+@dataclass
+class CombinedUploads:
+    """``columns`` describes each combined table, ``rows`` holds its records:
+    ``file_name, fields, column_names, types``."""
+
+    columns: DataFrame
+    rows: DataFrame
+
+
+def combine_uploads(parsed: ParsedUploads) -> CombinedUploads:
+    """Put all files with the same normalized column names into one typed table.
+
+    What each file says against a type is added up over a table's files before
+    the type is chosen, so the order of files does not matter and no value is
+    read again.  Files without records take no part.
+
+    ``columns`` has ``table_header`` (names joined by commas), ``position,
+    column_name, data_type, num_files, num_rows`` and ``non_null``.
+    """
+    counts = parsed.records.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
+    names = normalized_names_expr(F.col("names"))
+    files = parsed.headers.join(counts, "file_id").select("file_id", "file_name", "records", names.alias("column_names"))
+    sizes = files.groupBy("column_names").agg(F.count(F.lit(1)).alias("num_files"), F.sum("records").alias("num_rows"))
+    against = ["non_null", "not_bigint", "not_number", "not_bool"]
+    evidence = parsed.evidence.join(files.select("file_id", "column_names"), "file_id").groupBy("column_names", "position")
+    evidence = evidence.agg(*[F.sum(name).alias(name) for name in against])
+    columns = evidence.join(sizes, "column_names").select(
+        "column_names",
+        F.array_join("column_names", ",").alias("table_header"),
+        F.col("position").cast("int").alias("position"),
+        F.get("column_names", F.col("position")).alias("column_name"),
+        inferred_type().alias("data_type"),
+        "num_files",
+        "num_rows",
+        "non_null",
+    )
+    types = columns.groupBy("column_names").agg(F.array_sort(F.collect_list(F.struct("position", "data_type"))).alias("typed"))
+    layout = files.join(types, "column_names").select("file_id", "file_name", "column_names", F.col("typed.data_type").alias("types"))
+    rows = parsed.records.join(layout, "file_id").select(
+        "file_name", F.zip_with("fields", "types", typed_text).alias("fields"), "column_names", "types"
+    )
+    return CombinedUploads(columns.drop("column_names"), rows)
+
+
+def write_typed_tables(rows: DataFrame, folder: str, label: str, one_folder_each: bool = False) -> DataFrame:
+    """Write records of many layouts as real tables: one for each distinct list of names and types.
+
+    ``rows`` has ``fields`` (text), ``column_names``, ``types`` and a column
+    ``label`` that says where a record comes from.  It stays a column of every
+    table - with underscores behind its name, if the table has that name already
+    - or becomes its partition column with ``one_folder_each``.  The rows are
+    written once by layout, and each table then reads its own part.
+
+    Returns ``path, column_names, types`` of every table.
+    """
+    spark, staged = rows.sparkSession, f"{folder}/by_layout"
+    keyed = rows.withColumn("layout", F.hex(F.xxhash64("column_names", "types")))
+    keyed.select("layout", label, "fields").write.partitionBy("layout").parquet(staged)
+    # One row per layout, so few: files of one kind share it.
+    layouts = keyed.select("layout", "column_names", "types").distinct().collect()
+    written = []
+    for layout, names, types in layouts:
+        kept = label
+        while kept in names:
+            kept += "_"
+        fields = [F.get("fields", F.lit(i)).cast(kind).alias(name) for i, (name, kind) in enumerate(zip(names, types, strict=True))]
+        table = spark.read.parquet(f"{staged}/layout={layout}").select(F.col(label).alias(kept), *fields)
+        path = f"{folder}/tables/{layout}"
+        (table.write.partitionBy(kept) if one_folder_each else table.write).parquet(path)
+        written.append((path, names, types))
+    return spark.createDataFrame(written, "path string, column_names array<string>, types array<string>")

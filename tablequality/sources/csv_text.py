@@ -114,6 +114,8 @@ class ParsedUploads:
     ``names`` (as read), ``num_columns``.
     ``records``: ``file_id, record_no, fields`` - data records only, with
     raw field text padded to the header's width.
+    ``evidence``: ``file_id, position`` and how many values are not null, and how
+    many of those rule a type out: counts that add up over any set of files.
     ``columns``: ``file_id, position, header, inferred_type, non_null``.
     ``cells``: ``file_id, record_no, fields`` with typed canonical text:
     null for missing, numbers normalized, booleans ``true``/``false``.
@@ -124,6 +126,7 @@ class ParsedUploads:
 
     headers: DataFrame
     records: DataFrame
+    evidence: DataFrame
     columns: DataFrame
     typed: DataFrame
     rejected: DataFrame
@@ -135,6 +138,11 @@ def _opened(text: Column, inside: int) -> Column:
     return F.when(text.contains('"'), begun.rlike(OPEN_PATTERN).cast("int")).otherwise(F.lit(inside))
 
 
+def _without_return(text: Column) -> Column:
+    """Text without a carriage return at its very end; ``$`` would also match before other line separators."""
+    return F.regexp_replace(text, r"\r\z", "")
+
+
 def _begin_states(rows: DataFrame, w: WindowSpec) -> DataFrame:
     """Add what decides how each row begins: ``__settled``, the state that the last
     row with equal ``__end0`` and ``__end1`` left (null if there is none), and
@@ -171,18 +179,17 @@ def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     needs a whole file.  Single-line records, the usual case, are not shuffled
     again.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
     base = lines.select(
         "file_id",
         "file_name",
         "line_no",
-        text.alias("text"),
+        F.col("line").alias("text"),
         F.floor(F.col("line_no") / F.lit(chunk)).alias("__chunk"),
     ).select(
         "*",
-        _opened(F.col("text"), 0).alias("__end0"),
-        _opened(F.col("text"), 1).alias("__end1"),
-        F.col("text").rlike(r"^[ \t]*$").alias("__blank"),
+        _opened(_without_return(F.col("text")), 0).alias("__end0"),
+        _opened(_without_return(F.col("text")), 1).alias("__end1"),
+        F.col("text").rlike(r"^[ \t]*\r?\z").alias("__blank"),
     )
     w = Window.partitionBy("file_id", "__chunk").orderBy("line_no")
     staged = _begin_states(base, w)
@@ -234,7 +241,19 @@ def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
             "\n",
         ).alias("text")
     )
-    return singles.unionByName(multi)
+    # Before the end of a record, a carriage return is part of a quoted field.
+    return singles.unionByName(multi).withColumn("text", _without_return(F.col("text")))
+
+
+def inferred_type() -> Column:
+    """The type that fits all values of a column, from its added-up evidence."""
+    return (
+        F.when(F.coalesce("non_null", F.lit(0)) == 0, F.lit("double"))
+        .when(F.col("not_bigint") == 0, F.lit("bigint"))
+        .when(F.col("not_number") == 0, F.lit("double"))
+        .when(F.col("not_bool") == 0, F.lit("boolean"))
+        .otherwise(F.lit("string"))
+    )
 
 
 def _is_null_token(c: Column) -> Column:
@@ -295,19 +314,12 @@ def parse_records(recs: DataFrame) -> ParsedUploads:
             "not_bool"
         ),
     )
-    inferred = (
-        F.when(F.col("non_null") == 0, F.lit("double"))
-        .when(F.col("not_bigint") == 0, F.lit("bigint"))
-        .when(F.col("not_number") == 0, F.lit("double"))
-        .when(F.col("not_bool") == 0, F.lit("boolean"))
-        .otherwise(F.lit("string"))
-    )
     positions = headers.select("file_id", F.posexplode("names").alias("position", "header"))
     columns = positions.join(stats, ["file_id", "position"], "left").select(
         "file_id",
         F.col("position").cast("int").alias("position"),
         "header",
-        F.when(F.col("non_null").isNull(), F.lit("double")).otherwise(inferred).alias("inferred_type"),
+        inferred_type().alias("inferred_type"),
         F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
     )
     types = columns.groupBy("file_id").agg(
@@ -318,14 +330,14 @@ def parse_records(recs: DataFrame) -> ParsedUploads:
         "file_id",
         "record_no",
         "types",
-        F.zip_with("fields", "types", _typed_text).alias("fields"),
+        F.zip_with("fields", "types", typed_text).alias("fields"),
     )
     longer = recs.join(first.where(too_wide), "file_id").where(F.size("fields") > F.col("__width"))
     rejected = longer.groupBy("file_id").agg(F.min("record_no").alias("record_no"))
-    return ParsedUploads(headers=headers, records=data, columns=columns, typed=typed, rejected=rejected)
+    return ParsedUploads(headers=headers, records=data, evidence=stats, columns=columns, typed=typed, rejected=rejected)
 
 
-def _typed_text(value: Column, kind: Column) -> Column:
+def typed_text(value: Column, kind: Column) -> Column:
     """A cell's value in canonical text for its inferred type."""
     s = F.btrim(value, F.lit(NUMBER_PADDING))
     return (
@@ -340,8 +352,7 @@ def _typed_text(value: Column, kind: Column) -> Column:
 def first_lines(lines: DataFrame) -> DataFrame:
     """``file_id, header_fields``: line 1 of every file whose line 1 is not
     empty, split as a CSV record."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    return lines.where(F.col("line_no") == 1).select("file_id", text.alias("text")).where(
+    return lines.where(F.col("line_no") == 1).select("file_id", _without_return(F.col("line")).alias("text")).where(
         F.col("text") != ""
     ).select("file_id", csv_fields(F.col("text")).alias("header_fields"))
 

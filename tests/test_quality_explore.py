@@ -99,7 +99,7 @@ def test_exact_quantiles_match_numpy(spark, groups):
     rows = [(g, float(v)) for g, vals in enumerate(groups) for v in vals]
     df = spark.createDataFrame(rows, "g int, value double")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], probs, accuracy=50).collect()}
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], probs).collect()}
     for g, vals in enumerate(groups):
         assert np.allclose(got[g], np.quantile(np.array(vals, dtype=float), probs), rtol=0, atol=1e-12)
 

@@ -70,7 +70,7 @@ def test_files_with_longer_records_are_rejected_with_the_line(spark, tmp_dir):
     }
     for job in (jobs.upload_schemas, jobs.upload_overviews, jobs.upload_quality, jobs.clean_each_upload):
         found = {r["file_id"] for r in job(spark, tmp_dir).select("file_id").collect()}
-        assert found - {3} == {1, 2, 5}, job
+        assert found == {1, 2, 5}, job
 
 
 def test_header_names(spark):
@@ -95,3 +95,53 @@ def test_record_boundaries_do_not_depend_on_chunking(spark):
     for size in (1, 2, 3):
         assert sorted(tuple(r) for r in records_of(lines, chunk=size).collect()) == whole
     assert [r[3] for r in whole] == ["a,b", '1,"x\ny"', '2,"p\n\nq"', "3,z", '4,"""w"""']
+
+
+def _file(spark, *texts: str):
+    rows = [(i, f"f{i}.csv", n, line) for i, text in enumerate(texts) for n, line in enumerate(text.split("\n"), start=1)]
+    return spark.createDataFrame(rows, "file_id bigint, file_name string, line_no bigint, line string")
+
+
+def test_returns_and_separators_inside_fields_are_kept(spark):
+    # Made-up files: Windows line ends inside quotes, and lines that hold only an unusual separator.
+    texts = ['a,b\r\n"x\r\n\r\ny",1\r\n\u2028\r\n \t\r\nz\r\u2028,2\r\n', 'a\n\u2028\n\x85\n"p\r"\r\n']
+    found = {(r["file_id"], r["record_no"]): r["fields"] for r in parse_uploads(_file(spark, *texts)).records.collect()}
+    assert found == {
+        (0, 2): ["x\r\n\r\ny", "1"], (0, 5): ["\u2028", None], (0, 7): ["z\r\u2028", "2"],
+        (1, 2): ["\u2028"], (1, 3): ["\x85"], (1, 4): ["p\r"],
+    }
+
+
+def test_typed_cells(spark):
+    cells = uploads.typed_cells(parse_uploads(_lines(spark)))
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in cells.where("file_id in (2, 5)").collect()}
+    assert found[(2, 1, 1)] == ("b", "double", None, 2.5, None, None)
+    assert found[(2, 2, 2)] == ("c", "boolean", None, None, False, None)
+    assert found[(2, 3, 0)] == ("a", "bigint", None, None, None, None)
+    assert found[(5, 1, 0)] == ("x", "bigint", 7, None, None, None)
+    assert len(found) == 11 and cells.where("file_id in (3, 4)").count() == 0
+    assert cells.where("file_id = 1 and record = 2 and position = 1").first()["string_value"] == "two\nlines"
+
+
+def test_files_with_one_header_become_one_typed_table(spark, tmp_dir):
+    # Made-up uploads: the second file has text where the first has whole numbers.
+    lines = _file(spark, "Id,file name\n01,1\n2,2.5\n", "ID,File Name\nx,\n", "id,file_name\n", "n\nTrue\n")
+    combined = uploads.combine_uploads(parse_uploads(lines))
+    assert sorted(tuple(r) for r in combined.columns.collect()) == [
+        ("id,file_name", 0, "id", "string", 2, 3, 3),
+        ("id,file_name", 1, "file_name", "double", 2, 3, 2),
+        ("n", 0, "n", "boolean", 1, 1, 1),
+    ]
+    tables = {tuple(r["column_names"]): spark.read.parquet(r["path"]) for r in uploads.write_typed_tables(combined.rows, tmp_dir, "file_name").collect()}
+    assert sorted(map(tuple, tables["id", "file_name"].collect())) == [("f0.csv", "01", 1.0), ("f0.csv", "2", 2.5), ("f1.csv", "x", None)]
+    assert tables["id", "file_name"].columns == ["file_name_", "id", "file_name"]
+    assert dict(tables["n",].dtypes) == {"file_name": "string", "n": "boolean"}
+
+
+def test_cleaned_uploads_are_written_with_their_types(spark, tmp_dir):
+    cleaned = uploads.clean_uploads(parse_uploads(_lines(spark))).cleaned
+    paths = uploads.write_typed_tables(cleaned, tmp_dir, "file_id", one_folder_each=True).collect()
+    path = next(r["path"] for r in paths if r["column_names"] == ["a", "b", "c"])
+    table = spark.read.parquet(f"{path}/file_id=2")
+    assert table.dtypes == [("a", "bigint"), ("b", "double"), ("c", "boolean")]
+    assert sorted(map(tuple, table.collect())) == [(1, 2.5, True), (2, 3.0, False)]
