@@ -171,6 +171,12 @@ def clean_orders_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.select("*", F.lit(passes).cast("int").alias("passes"))
 
 
+def latest_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of every order line of the fully cleaned export."""
+    stable = clean_orders_until_stable(spark, data_dir).drop("passes")
+    return cleaning.latest_versions(stable, key="order_ref", time="loaded_at")
+
+
 def order_duplicates_after_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicates before and after trimming text: the copies cleaning leaves behind."""
     df = orders(spark, data_dir)

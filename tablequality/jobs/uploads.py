@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans import uploads
-from ..session import new_run_dir
+from ..session import ensure_checkpoint_dir, new_run_dir
 from ..sources.csv_text import ParsedUploads, parse_uploads
 from ..sources.tables import read_table
 from ..sources.workbook import first_sheet_overview, first_sheet_values
@@ -94,3 +94,18 @@ def workbook_first_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_overviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and empty cells of every workbook's first sheet."""
     return first_sheet_overview(read_table(spark, data_dir, "workbook_cells"))
+
+
+def clean_workbooks(cells: DataFrame) -> DataFrame:
+    """Default cleaning of every workbook's first sheet, given the decoded cells.
+
+    Each cleaned workbook is written as its own typed table in a run folder,
+    where those with no rows left are listed; the result describes the columns.
+    """
+    run = new_run_dir(cells.sparkSession, "clean-workbooks")
+    ensure_checkpoint_dir(cells.sparkSession)
+    # Decoded once; sheets, dates and names are all read from the cells.
+    result = uploads.clean_workbooks(cells.checkpoint())
+    result.emptied.write.parquet(run + "/emptied")
+    uploads.write_typed_tables(result.rows, run, "book_id", one_folder_each=True)
+    return result.columns

@@ -10,11 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import (
+    col,
     comparable,
     is_float,
     is_integral,
@@ -57,6 +58,19 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(keys).drop(*[f"__k{i}" for i in changed]).toDF(*names)
 
 
+def latest_versions(df: DataFrame, key: str, time: str) -> DataFrame:
+    """Of the rows with the same ``key``, those with the greatest ``time``.
+
+    A null time is older than any other; rows that tie for newest all stay, and
+    so do all rows without a key, which never travel to the others.
+    """
+    names = df.columns
+    newest = F.max(col(time)).over(Window.partitionBy(col(key)))
+    keyed = df.where(col(key).isNotNull()).withColumn("__newest", newest)
+    latest = keyed.where(F.equal_null(col(time), F.col("__newest"))).select(*[col(n) for n in names])
+    return latest.unionByName(df.where(col(key).isNull()))
+
+
 def drop_empty_rows(df: DataFrame, ignore_columns: Iterable[str] | None = None) -> DataFrame:
     """Drop rows with no value in any checked column (null and NaN are no value).
 

@@ -17,6 +17,7 @@ from ..functions.text import WHITESPACE
 from ..operators.cleaning import normalized_names_expr
 from ..operators.explore import top_k_per_group
 from ..sources.csv_text import ParsedUploads, first_lines, inferred_type, reader_names, running_total, typed_text
+from ..sources.workbook import parse_first_sheets
 
 
 def _cell_counts(parsed: ParsedUploads) -> DataFrame:
@@ -180,6 +181,37 @@ def clean_uploads(parsed: ParsedUploads) -> CleanedUploads:
     return CleanedUploads(summary=summary, cleaned=cleaned)
 
 
+@dataclass
+class CleanedWorkbooks:
+    """``columns`` describes each cleaned table, ``rows`` holds its records like
+    :class:`CleanedUploads`, ``emptied`` names the workbooks with no rows left."""
+
+    columns: DataFrame
+    rows: DataFrame
+    emptied: DataFrame
+
+
+def clean_workbooks(cells: DataFrame) -> CleanedWorkbooks:
+    """Default cleaning of the first sheet of every workbook, as :func:`clean_uploads` does it.
+
+    ``columns`` has ``book_id, position, column_name, data_type, non_null`` and
+    ``table_rows``, both counted after cleaning.
+    """
+    rows = clean_uploads(parse_first_sheets(cells)).cleaned.withColumnRenamed("file_id", "book_id")
+    fields = rows.select("book_id", "column_names", "types", F.posexplode("fields").alias("position", "value"))
+    columns = (
+        fields.groupBy(
+            "book_id",
+            F.col("position").cast("int").alias("position"),
+            F.get("column_names", F.col("position")).alias("column_name"),
+            F.get("types", F.col("position")).alias("data_type"),
+        )
+        .agg(F.count("value").alias("non_null"), F.count(F.lit(1)).alias("table_rows"))
+    )
+    emptied = cells.select("book_id", "book_name").distinct().join(rows.select("book_id"), "book_id", "left_anti")
+    return CleanedWorkbooks(columns, rows, emptied)
+
+
 def typed_cells(parsed: ParsedUploads) -> DataFrame:
     """Every field of every record: ``file_id, record`` (from 1), ``position,
     column_name, data_type`` and the value in the column of its type, the other

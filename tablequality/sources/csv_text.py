@@ -256,7 +256,8 @@ def inferred_type() -> Column:
     )
 
 
-def _is_null_token(c: Column) -> Column:
+def is_null_token(c: Column) -> Column:
+    """Whether a cell's text is read as missing."""
     return c.isNull() | c.isin(*NULL_TOKENS)
 
 
@@ -298,7 +299,7 @@ def parse_records(recs: DataFrame) -> ParsedUploads:
         F.transform(
             F.sequence(F.lit(0), F.col("num_columns") - 1),
             lambda i: F.when(
-                ~_is_null_token(F.get(F.col("fields"), i)), F.get(F.col("fields"), i)
+                ~is_null_token(F.get(F.col("fields"), i)), F.get(F.col("fields"), i)
             ),
         ).alias("fields"),
     )

@@ -19,14 +19,15 @@ import datetime as _dt
 import re
 import zipfile
 from collections.abc import Iterator
+from dataclasses import replace
 from io import BytesIO
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .csv_text import parse_records, typed_table
+from .csv_text import ParsedUploads, is_null_token, parse_records, typed_table
 
 CELLS_SCHEMA = (
     "book_id bigint, book_name string, sheet_index int, sheet_name string, row_idx int, col_idx int, "
@@ -198,6 +199,33 @@ def first_sheet_records(cells: DataFrame) -> DataFrame:
     )
 
 
+def parse_first_sheets(cells: DataFrame) -> ParsedUploads:
+    """Names, types and values of the first sheet of every workbook, with ``book_id`` as ``file_id``.
+
+    Text cells are typed like CSV fields.  A column whose values are all date
+    cells is ``timestamp_ntz``, its values staying ISO text.  Headers are named
+    as in :func:`first_sheet_values`.
+    """
+    parsed = parse_records(first_sheet_records(cells))
+    text = _cell_text(F.col("cell_kind"), F.col("cell_value"), F.col("cached_value"))
+    filled = cells.where((F.col("sheet_index") == 0) & (F.col("row_idx") > 1) & ~is_null_token(text))
+    dates = filled.groupBy(F.col("book_id").alias("file_id"), (F.col("col_idx") - 1).alias("position")).agg(
+        F.every(F.col("cell_kind") == "date").alias("only_dates")
+    )
+    kind = F.when(F.col("only_dates"), F.lit("timestamp_ntz")).otherwise(F.col("inferred_type"))
+    columns = parsed.columns.join(dates, ["file_id", "position"], "left").withColumn("inferred_type", kind)
+    names = F.transform(
+        "header_fields", lambda name, i: F.when(F.coalesce(name, F.lit("")) == "", F.concat(F.lit("Unnamed: "), i)).otherwise(name)
+    )
+
+    def numbered(name: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice("names", F.lit(1), i), lambda other: other == name))
+        return F.when(earlier > 0, F.concat(name, F.lit("."), earlier)).otherwise(name)
+
+    headers = parsed.headers.withColumn("names", names).withColumn("names", F.transform("names", numbered))
+    return replace(parsed, headers=headers, columns=columns.drop("only_dates"))
+
+
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:
     """The first sheet of one ``.xlsx`` file as a table, with names and types as ``read_csv`` gives them.
 
