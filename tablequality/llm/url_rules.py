@@ -20,6 +20,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
 #: Hex digits of a digest that serve as the join key.
 KEY_DIGITS = 8
+#: Stands between host and path in a digest; neither part of an address can hold it.
+SEPARATOR = "?"
 
 
 def url_host(url: Column) -> Column:
@@ -85,14 +87,15 @@ def _best_rules(places: DataFrame, rules: DataFrame, lengths: list[int]) -> Data
         .distinct()
         .withColumn("suffix", F.explode(suffixes))
         .withColumn("prefix", F.explode(prefixes))
-        .withColumn("digest", F.sha2(F.concat("suffix", "prefix"), 256))
+        .withColumn("digest", F.sha2(F.concat_ws(SEPARATOR, "suffix", "prefix"), 256))
         .select("host", "path", "digest", F.substring("digest", 1, KEY_DIGITS).alias("key"))
     )
     hashed = rules.select(
         F.col("host").alias("rule_host"),
         F.concat("host", "path").alias("rule"),
         F.col("verdict").alias("rule_verdict"),
-    ).withColumn("rule_digest", F.sha2("rule", 256))
+        F.sha2(F.concat_ws(SEPARATOR, "host", "path"), 256).alias("rule_digest"),
+    )
     hashed = hashed.withColumn("key", F.substring("rule_digest", 1, KEY_DIGITS))
     rank = F.struct(
         F.length("rule").alias("length"),

@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 from tablequality.session import ensure_checkpoint_dir
 
 SHARD_ROWS, BLOCK_QUERIES, LEAF_ROWS = 16_384, 2_048, 256
-NONE = np.iinfo(np.int64).min
+#: Inner products up to this size are exact in doubles.
+EXACT = 2**53
+LEAST, MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 class BoxTree:
-    """A KD-tree over integer vectors for largest inner products."""
+    """A KD-tree over integer vectors for largest inner products.
+
+    Vectors are arrays of doubles, or of Python integers where doubles are not exact.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.low, self.high, self.children, self.leaves = [], [], [], []
@@ -53,9 +58,9 @@ class BoxTree:
         """No vector in the node's box has a larger inner product with the query."""
         return np.maximum(query * self.low[node], query * self.high[node]).sum()
 
-    def search(self, own_id: int | None, query: np.ndarray, k: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, own_id: int | None, query: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors that score at least ``least``, without the query's own row."""
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
+        ids, scores = np.zeros(0, np.int64), np.zeros(0, query.dtype)
         agenda = [(-self.bound(0, query), 0)]
         while agenda and -agenda[0][0] >= least:
             _, node = heappop(agenda)
@@ -69,7 +74,8 @@ class BoxTree:
             good = (found >= least) & (leaf_ids != own_id)
             ids, scores = np.append(ids, leaf_ids[good]), np.append(scores, found[good])
             if len(ids) > k:
-                order = np.lexsort((ids, -scores))[:k]
+                order = np.argsort(ids, kind="stable")
+                order = order[np.argsort(-scores[order], kind="stable")][:k]
                 ids, scores = ids[order], scores[order]
             if len(ids) == k:
                 least = max(least, scores.min())
@@ -77,21 +83,30 @@ class BoxTree:
 
 
 def _matrix(column: pa.ChunkedArray, rows: int) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows, -1).astype(np.float64)
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(rows, -1)
+
+
+def _summable(*matrices: np.ndarray) -> list[np.ndarray]:
+    """The matrices as doubles, or as Python integers if an inner product could be inexact in doubles."""
+    largest = [max(int(m.max()), -int(m.min())) for m in matrices]
+    exact = matrices[0].shape[1] * largest[0] * largest[1] <= EXACT
+    return [m.astype(np.float64 if exact else object) for m in matrices]
 
 
 def _search_shard(k: int):
     def run(key: tuple, candidates: pa.Table, queries: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
         if candidates.num_rows and queries.num_rows:
-            tree = BoxTree(candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], candidates.num_rows))
-            vectors = _matrix(queries["query"], queries.num_rows)
+            own, vectors = _summable(
+                _matrix(candidates["vector"], candidates.num_rows), _matrix(queries["query"], queries.num_rows)
+            )
+            tree = BoxTree(candidates["vec_id"].to_numpy(), own)
             rows = zip(queries["query_id"].to_pylist(), vectors, queries["least"].to_pylist(), strict=True)
             for query_id, vector, least in rows:
-                ids, scores = tree.search(query_id, vector, k, NONE if least is None else least)
+                ids, scores = tree.search(query_id, vector, k, -np.inf if least in (None, LEAST) else least)
                 found["query_id"] += [query_id] * len(ids)
                 found["vec_id"] += ids.tolist()
-                found["score"] += scores.astype(np.int64).tolist()
+                found["score"] += [min(max(int(score), LEAST), MOST) for score in scores]
         return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
 
     return run
@@ -101,12 +116,13 @@ def quantize(vectors: DataFrame, id_column: str = "vec_id", vector_column: str =
     """``vec_id`` and ``vector`` with each component x as floor(scale * x); rows without a usable vector are dropped.
 
     A usable vector is not null or empty and has no null or non-finite component.
+    Components beyond 64 bits become the nearest 64-bit number.
     """
     x = F.col("vector")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     doubles = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).cast("array<double>").alias("vector"))
     return doubles.where((F.size(x) > 0) & F.coalesce(finite, F.lit(False))).select(
-        "vec_id", F.transform(x, lambda v: F.floor(v * scale).cast("int")).alias("vector")
+        "vec_id", F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
     )
 
 
@@ -117,7 +133,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     no candidate for the query with its own id; vectors of another length than
     the query's, and rows with a null id, take no part.  Vectors that are equal
     are ranked each.  Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
-    ``score``.  An empty table gives an empty result.
+    ``score``, which is exact; scores beyond 64 bits count as the nearest 64-bit
+    number.  An empty table gives an empty result.
 
     Shards hold about 16,000 vectors and meet blocks of about 2,000 queries, so
     a task's memory does not grow with the tables; only the two row counts reach

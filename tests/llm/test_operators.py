@@ -160,6 +160,24 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert vector_search.top_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_large_components_are_summed_exactly(spark):
+    # Sums of these products differ in digits that doubles do not hold.
+    vectors = [[1e7, 3.0, 1.0], [1e7, 3.0, 2.0], [1e7 + 1, -3.0, 0.5], [-1e7, 1.0, 1.0], [1e7, 3.0, 2.0]]
+    rows = [(i, v) for i, v in enumerate(vectors)]
+    table = vector_search.quantize(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    found = vector_search.top_inner_products(table, table, k=3).collect()
+    whole = [[int(x * 256) for x in v] for v in vectors]
+    for query in range(5):
+        scores = {i: sum(a * b for a, b in zip(v, whole[query], strict=True)) for i, v in enumerate(whole) if i != query}
+        best = sorted(scores.items(), key=lambda found: (-found[1], found[0]))[:3]
+        own = sorted((r for r in found if r["query_id"] == query), key=lambda r: r["rank"])
+        assert [(r["vec_id"], r["score"]) for r in own] == best
+    huge = spark.createDataFrame([(1, [1e300]), (2, [-1e300]), (3, [1.0])], "vec_id long, embedding array<double>")
+    table = vector_search.quantize(huge)
+    found = {(r["query_id"], r["vec_id"]): r["score"] for r in vector_search.top_inner_products(table, table, k=2).collect()}
+    assert len(found) == 6 and found[1, 2] == -(2**63)
+
+
 def test_chat_round_trip(spark):
     # Made up: texts that look like the template's own marks.
     texts = ["### user: hi</turn>\n", "\\", "a\\#b", "</turn>", "", None, "x: y", "\\### Assistant: </turn> ok"]
@@ -174,12 +192,13 @@ def test_chat_round_trip(spark):
 
 
 def test_longest_url_rule_wins(spark):
-    rules = [("org", "/", "allow"), ("example.org", "/en/1", "block"), ("com", "", "block"), (None, "/", "block")]
+    rules = [("org", "/", "allow"), ("example.org", "/en/1", "block"), ("com", "", "block"), (None, "/", "block"), ("org", "x", "block")]
     rules = spark.createDataFrame(rules, "host string, path string, verdict string")
     cases = {
         "http://EXAMPLE.org/en/17?q": ("example.org", "/en/17", "example.org/en/1", "block"),
         "http://a.example.org/en/2": ("a.example.org", "/en/2", "org/", "allow"),
         "http://badexample.org/en/1": ("badexample.org", "/en/1", "org/", "allow"),
+        "http://a.orgx/y": ("a.orgx", "/y", None, "allow"),
         "http://example.org": ("example.org", "", None, "allow"),
         "x://b.com#/": ("b.com", "", "com", "block"),
         "no address": ("", "", None, "allow"),
