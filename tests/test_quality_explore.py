@@ -9,6 +9,7 @@ from tablequality.operators import explore, profiling, quality
 from tablequality.operators.long import numeric_long
 from tablequality.operators.quantiles import exact_quantiles
 from tablequality.plans import pipeline
+from tablequality.plans.rules import check_rules
 
 
 def test_missing_percentage_one_in_32(spark):
@@ -27,6 +28,22 @@ def test_inverted_range_fails_every_number(spark):
     assert quality.check_ranges(df, {"v": (5, 1)}).collect()[0]["valid_percentage"] == 0.0
 
 
+RULES = "rule_id bigint, dataset string, column_name string, rule_kind string, min_value double, max_value double, type_name string"
+
+
+def test_rules_check_dates_and_ranges_of_their_table(spark):
+    df = spark.createDataFrame(
+        [("2024-01-05", "7"), ("soon", "x"), (None, "101"), (" ", None)], "day string, n string"
+    ).withColumn("x", F.lit(float("nan")))
+    rules = [(1, "t", "day", "date", None, None, None), (2, "t", "n", "range", 0.0, 100.0, None),
+             (3, "t", "x", "range", 0.0, 1.0, None), (4, "t", "N", "range", 0.0, 1.0, None),
+             (5, "t", "n", "type", None, None, "bigint"), (6, "other", "n", "range", 0.0, 1.0, None)]
+    found = check_rules({"t": df}, spark.createDataFrame(rules, RULES)).collect()
+    assert [tuple(r) for r in found] == [
+        (1, "t", "day", "date", 3, 2, 0, 33.33), (2, "t", "n", "range", 3, 1, 1, 33.33), (3, "t", "x", "range", 0, 0, 0, 100.0)
+    ]
+
+
 def test_constant_columns(spark):
     df = spark.createDataFrame([(1, 1, None), (1, None, None)], "a int, b int, c int")
     assert {r["column_name"]: r["constant_value"] for r in quality.constant_columns(df).collect()} == {"a": "1", "c": None}
