@@ -265,7 +265,7 @@ def combine_uploads(parsed: ParsedUploads) -> CombinedUploads:
         "num_files",
         "num_rows",
         "non_null",
-    )
+    ).checkpoint(eager=True)
     types = columns.groupBy("column_names").agg(F.array_sort(F.collect_list(F.struct("position", "data_type"))).alias("typed"))
     layout = files.join(types, "column_names").select("file_id", "file_name", "column_names", F.col("typed.data_type").alias("types"))
     rows = parsed.records.join(layout, "file_id").select(
@@ -287,9 +287,10 @@ def write_typed_tables(rows: DataFrame, folder: str, label: str, one_folder_each
     """
     spark, staged = rows.sparkSession, f"{folder}/by_layout"
     keyed = rows.withColumn("layout", F.hex(F.xxhash64("column_names", "types")))
-    keyed.select("layout", label, "fields").write.partitionBy("layout").parquet(staged)
+    keyed.select("layout", label, "fields", "column_names", "types").write.partitionBy("layout").parquet(staged)
     # One row per layout, so few: files of one kind share it.
-    layouts = keyed.select("layout", "column_names", "types").distinct().collect()
+    kinds = spark.read.schema("column_names array<string>, types array<string>, layout string").parquet(staged)
+    layouts = kinds.select("layout", "column_names", "types").distinct().collect()
     written = []
     for layout, names, types in layouts:
         kept = label

@@ -220,7 +220,9 @@ def records_of(lines: DataFrame, chunk: int = LINE_CHUNK) -> DataFrame:
     ).withColumn(
         "__prev_ls", F.max("__ls").over(wc.rowsBetween(Window.unboundedPreceding, -1))
     ).select("file_id", "__chunk", "__inside", "__prev_ls")
-    joined = staged.join(chunks, ["file_id", "__chunk"])
+    # The first chunk of a file begins outside quotes, so only lines further down need the chunk table.
+    top = staged.where(F.col("__chunk") == 0).select("*", F.lit(0).alias("__inside"), F.lit(None).cast("long").alias("__prev_ls"))
+    joined = top.unionByName(staged.where(F.col("__chunk") != 0).join(chunks, ["file_id", "__chunk"]))
     outside = F.col("__inside") == 0
     cont = F.when(outside, F.col("__cont0")).otherwise(F.col("__cont1"))
     start = F.when(outside, F.col("__start0")).otherwise(F.col("__start1"))
@@ -268,6 +270,24 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
     )
 
 
+def _evidence(recs: DataFrame) -> DataFrame:
+    """The evidence of every file held as records (see :class:`ParsedUploads`).
+
+    The header is counted like any record and then taken off again, so the records
+    need not be joined with the place of their header.
+    """
+    cells = recs.select("file_id", "record_no", F.posexplode("fields").alias("position", "value"))
+    present, stripped = ~is_null_token(F.col("value")), F.btrim(F.col("value"), F.lit(NUMBER_PADDING))
+    against = {
+        "non_null": F.lit(True),
+        "not_bigint": ~(stripped.rlike(INTEGER_PATTERN) & stripped.try_cast("bigint").isNotNull()),
+        "not_number": ~stripped.rlike(NUMBER_PATTERN),
+        "not_bool": ~F.col("value").isin(*TRUE_SPELLINGS, *FALSE_SPELLINGS),
+    }
+    marked = cells.select("file_id", "record_no", "position", *[(present & c).cast("int").alias(n) for n, c in against.items()])
+    return marked.groupBy("file_id", "position").agg(*[(F.sum(n) - F.min_by(n, "record_no")).alias(n) for n in against])
+
+
 def parse_records(recs: DataFrame) -> ParsedUploads:
     """Headers, types and values of files held as records: ``file_id, file_name,
     record_no, fields``; the first record of a file is its header.
@@ -278,43 +298,34 @@ def parse_records(recs: DataFrame) -> ParsedUploads:
     # checkpoint them once to the shared checkpoint folder.
     ensure_checkpoint_dir(recs.sparkSession)
     recs = recs.checkpoint(eager=True)
+    # One row per file, also read by all of them.
     first = recs.groupBy("file_id").agg(
         F.min("record_no").alias("__header_no"),
-        F.min_by(F.size("fields"), "record_no").alias("__width"),
+        F.min_by(F.struct("file_name", "fields"), "record_no").alias("__header"),
         F.max(F.size("fields")).alias("__widest"),
-    )
+    ).withColumn("__width", F.size("__header.fields")).checkpoint(eager=True)
     too_wide = F.col("__widest") > F.col("__width")
-    tagged = recs.join(first.where(~too_wide), "file_id")
-    headers = tagged.where(F.col("record_no") == F.col("__header_no")).select(
+    accepted = first.where(~too_wide)
+    headers = accepted.select(
         "file_id",
-        "file_name",
-        F.col("fields").alias("header_fields"),
-        reader_names(F.col("fields")).alias("names"),
-        F.size("fields").alias("num_columns"),
+        F.col("__header.file_name").alias("file_name"),
+        F.col("__header.fields").alias("header_fields"),
+        reader_names(F.col("__header.fields")).alias("names"),
+        F.col("__width").alias("num_columns"),
     )
-    width = headers.select("file_id", "num_columns")
-    data = tagged.where(F.col("record_no") > F.col("__header_no")).join(width, "file_id").select(
+    data = recs.join(accepted.select("file_id", "__header_no", "__width"), "file_id").where(
+        F.col("record_no") > F.col("__header_no")
+    ).select(
         "file_id",
         "record_no",
         F.transform(
-            F.sequence(F.lit(0), F.col("num_columns") - 1),
+            F.sequence(F.lit(0), F.col("__width") - 1),
             lambda i: F.when(
                 ~is_null_token(F.get(F.col("fields"), i)), F.get(F.col("fields"), i)
             ),
         ).alias("fields"),
     )
-    cells = data.select("file_id", F.posexplode("fields").alias("position", "value"))
-    stripped = F.btrim(F.col("value"), F.lit(NUMBER_PADDING))
-    stats = cells.groupBy("file_id", "position").agg(
-        F.count("value").alias("non_null"),
-        F.count_if(
-            F.col("value").isNotNull() & ~(stripped.rlike(INTEGER_PATTERN) & stripped.try_cast("bigint").isNotNull())
-        ).alias("not_bigint"),
-        F.count_if(F.col("value").isNotNull() & ~stripped.rlike(NUMBER_PATTERN)).alias("not_number"),
-        F.count_if(F.col("value").isNotNull() & ~F.col("value").isin(*TRUE_SPELLINGS, *FALSE_SPELLINGS)).alias(
-            "not_bool"
-        ),
-    )
+    stats = _evidence(recs).join(accepted.select("file_id"), "file_id", "left_semi")
     positions = headers.select("file_id", F.posexplode("names").alias("position", "header"))
     columns = positions.join(stats, ["file_id", "position"], "left").select(
         "file_id",
@@ -333,7 +344,7 @@ def parse_records(recs: DataFrame) -> ParsedUploads:
         "types",
         F.zip_with("fields", "types", typed_text).alias("fields"),
     )
-    longer = recs.join(first.where(too_wide), "file_id").where(F.size("fields") > F.col("__width"))
+    longer = recs.join(first.where(too_wide).select("file_id", "__width"), "file_id").where(F.size("fields") > F.col("__width"))
     rejected = longer.groupBy("file_id").agg(F.min("record_no").alias("record_no"))
     return ParsedUploads(headers=headers, records=data, evidence=stats, columns=columns, typed=typed, rejected=rejected)
 

@@ -145,3 +145,11 @@ def test_cleaned_uploads_are_written_with_their_types(spark, tmp_dir):
     table = spark.read.parquet(f"{path}/file_id=2")
     assert table.dtypes == [("a", "bigint"), ("b", "double"), ("c", "boolean")]
     assert sorted(map(tuple, table.collect())) == [(1, 2.5, True), (2, 3.0, False)]
+
+
+def test_types_are_inferred_without_joining_the_records(spark):
+    parsed = parse_uploads(_lines(spark))
+    plan = parsed.evidence._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "LeftSemi" in plan
+    found = {(r["file_id"], r["position"]): tuple(r)[2:] for r in parsed.evidence.collect()}
+    assert found[2, 0] == (2, 0, 0, 2) and found[2, 1] == (2, 1, 0, 2) and found[2, 2] == (2, 2, 2, 0) and found[3, 0] == (0, 0, 0, 0)
