@@ -16,6 +16,7 @@ from ..functions.numbers import percentage
 from ..functions.text import WHITESPACE
 from ..operators.cleaning import normalized_names_expr
 from ..operators.explore import top_k_per_group
+from ..session import ensure_checkpoint_dir
 from ..sources.csv_text import ParsedUploads, first_lines, inferred_type, reader_names, running_total, typed_text
 from ..sources.workbook import parse_first_sheets
 
@@ -197,7 +198,9 @@ def clean_workbooks(cells: DataFrame) -> CleanedWorkbooks:
     ``columns`` has ``book_id, position, column_name, data_type, non_null`` and
     ``table_rows``, both counted after cleaning.
     """
-    rows = clean_uploads(parse_first_sheets(cells)).cleaned.withColumnRenamed("file_id", "book_id")
+    ensure_checkpoint_dir(cells.sparkSession)
+    # The report, the emptied workbooks and the written tables all read the cleaned rows.
+    rows = clean_uploads(parse_first_sheets(cells)).cleaned.withColumnRenamed("file_id", "book_id").checkpoint()
     fields = rows.select("book_id", "column_names", "types", F.posexplode("fields").alias("position", "value"))
     columns = (
         fields.groupBy(
@@ -299,6 +302,7 @@ def write_typed_tables(rows: DataFrame, folder: str, label: str, one_folder_each
         fields = [F.get("fields", F.lit(i)).cast(kind).alias(name) for i, (name, kind) in enumerate(zip(names, types, strict=True))]
         table = spark.read.parquet(f"{staged}/layout={layout}").select(F.col(label).alias(kept), *fields)
         path = f"{folder}/tables/{layout}"
-        (table.write.partitionBy(kept) if one_folder_each else table.write).parquet(path)
+        # The rows of one folder are brought together first, or every task would write a file into every folder.
+        (table.hint("rebalance", kept).write.partitionBy(kept) if one_folder_each else table.write).parquet(path)
         written.append((path, names, types))
     return spark.createDataFrame(written, "path string, column_names array<string>, types array<string>")

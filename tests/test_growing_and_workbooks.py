@@ -92,3 +92,17 @@ def test_profile_grows_by_new_files_only(spark, tmp_dir):
     assert found["blank"]["approx_unique_values"] == 1 and found["blank"]["mean"] is None
     assert found["none"]["num_values"] == 0 and found["none"]["approx_median"] is None
     assert list(found) == table.columns
+
+
+def test_each_folder_is_written_as_one_file(spark, tmp_dir):
+    value = F.array(F.col("id").cast("string"))
+    rows = spark.range(4000).repartition(16).select(
+        (F.col("id") % 5).alias("book_id"), value.alias("fields"),
+        F.array(F.lit("n")).alias("column_names"), F.array(F.lit("bigint")).alias("types"))
+    spark.conf.set("spark.sql.files.openCostInBytes", 64 << 20)
+    try:
+        (path,) = [r["path"] for r in write_typed_tables(rows, tmp_dir + "/out", "book_id", True).collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    table = spark.read.parquet(path)
+    assert table.count() == 4000 and len(table.inputFiles()) == 5
