@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablequality.jobs.tables import DATASETS, check_all_rules
 from tablequality.operators import explore, profiling, quality
 from tablequality.operators.long import numeric_long
 from tablequality.operators.quantiles import exact_quantiles
@@ -44,6 +45,15 @@ def test_rules_check_dates_and_ranges_of_their_table(spark):
     ]
 
 
+def test_all_rules_are_checked_on_stored_tables(spark, tmp_dir):
+    for i, name in enumerate(DATASETS):
+        spark.createDataFrame([(str(i),), ("x",)], "v string").write.parquet(f"{tmp_dir}/{name}.parquet")
+    rules = [(9 - i, name, "v", "range", 1.0, 5.0, None) for i, name in enumerate(DATASETS)]
+    spark.createDataFrame(rules, RULES).write.parquet(f"{tmp_dir}/column_rules.parquet")
+    found = [tuple(r)[:2] + tuple(r)[4:] for r in check_all_rules(spark, tmp_dir).collect()]
+    assert found == [(7, DATASETS[2], 2, 1, 0, 50.0), (8, DATASETS[1], 2, 1, 0, 50.0), (9, DATASETS[0], 2, 1, 1, 0.0)]
+
+
 def test_constant_columns(spark):
     df = spark.createDataFrame([(1, 1, None), (1, None, None)], "a int, b int, c int")
     assert {r["column_name"]: r["constant_value"] for r in quality.constant_columns(df).collect()} == {"a": "1", "c": None}
