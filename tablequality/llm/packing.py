@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,44 +33,70 @@ BLOCK_SEQUENCES = 256
 TOKEN_COST, PAIR_COST = 1.0, 1 / 12_000
 
 
-#: Lower-case Latin words with figures and signs, and the parts into which the vocabulary's pattern cuts them.
-LATIN = regex.compile(r"[!-~\u00A1-\u024F]+")
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
+#: Latin words with figures and signs, and what stands between the letters of a word by the vocabulary's pattern.
+LATIN = r"^[!-~\x{A1}-\x{24F}]+$"
+BETWEEN_LETTERS = r"'s|'t|'re|'ve|'m|'ll|'d|\pN|[^\pL\pN]+"
 WORD_END, JOINED_PARTS = "</w>", 200
+#: Characters whose words are looked up together.
+SLICE_CHARS = 3_000_000
+
+
+def picked(ids: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` (of ``sizes``, one after another) that ``picks`` names, in its order, and their sizes."""
+    begins, chosen = np.cumsum(sizes) - sizes, sizes[picks]
+    shifts = begins[picks] - (np.cumsum(chosen) - chosen)
+    return ids[np.repeat(shifts, chosen) + np.arange(chosen.sum())], chosen
 
 
 class WordTokenizer:
-    """Token ids by way of distinct words, and of the distinct parts of new words; the vocabulary never joins parts."""
+    """Token ids by way of distinct words and their distinct parts, which the vocabulary never joins."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.memory, self.parts = SegmentMemory(self.encode_words), SegmentMemory(self.encode_parts)
+        self.memory = SegmentMemory(self.encode_parts)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_part[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
-    def encode_whole(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
 
     def encode_parts(self, parts: list[str]) -> list[bytes]:
-        """Many parts are encoded as one text, which is cut where a part's last token is."""
-        ids = b"".join(self.encode_whole([" ".join(some) for some in batched(parts, JOINED_PARTS)]))
+        """Many Latin parts are encoded as one text, which is cut where a part's last token is."""
+        latin = is_latin(pa.array(parts, pa.string())).to_pylist()
+        joined = [" ".join(some) for some in batched(compress(parts, latin), JOINED_PARTS)]
+        ids = b"".join(self.encode_whole(joined))
         ends = 4 * (np.flatnonzero(self.ends_part[np.frombuffer(ids, "<u4")]) + 1)
-        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
-
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        cut = [bool(LATIN.fullmatch(text)) and text == text.lower() and "<|" not in text for text in texts]
-        latins = [text for text, latin in zip(texts, cut, strict=True) if latin]
-        by_parts = iter(self.parts.encode_all([[text] if text.isalpha() else PARTS.findall(text) for text in latins]))
-        whole = iter(self.encode_whole([text for text, latin in zip(texts, cut, strict=True) if not latin]))
-        return [next(by_parts if latin else whole) for latin in cut]
+        together = (ids[start:end] for start, end in pairwise([0, *ends.tolist()]))
+        alone = iter(self.encode_whole([part for part, joins in zip(parts, latin, strict=True) if not joins]))
+        return [next(together if joins else alone) for joins in latin]
+
+    def encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and how many each has."""
+        spaced = pc.replace_substring_regex(words, BETWEEN_LETTERS, r" \0 ")
+        cut = pc.ascii_split_whitespace(pc.if_else(is_latin(words), spaced, words))
+        parts = cut.flatten().dictionary_encode()
+        found = self.memory.encode_each(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids, sizes = picked(np.frombuffer(b"".join(found), "<u4"), sizes, parts.indices.to_numpy())
+        return ids, np.diff(np.append(0, np.cumsum(sizes))[cut.offsets.to_numpy()])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        written = pa.array(texts, pa.string())
         # The vocabulary has no capitals, but special tokens like <|endoftext|> are matched as they are written.
-        lowered = [text.encode() if "<|" in text else text.encode().lower() for text in texts]
-        return [np.frombuffer(ids, "<u4") for ids in self.memory.encode_all([text.split() for text in lowered])]
+        lowered = pc.if_else(pc.match_substring(written, "<|"), written, pc.ascii_lower(written))
+        cut = pc.ascii_split_whitespace(lowered)
+        words = cut.flatten().dictionary_encode()
+        ids, sizes = picked(*self.encode_words(words.dictionary), words.indices.to_numpy())
+        ends = np.append(0, np.cumsum(sizes))[cut.offsets.to_numpy()]
+        return [ids[start:end] for start, end in pairwise(ends.tolist())]
+
+
+def is_latin(words: pa.StringArray) -> pa.BooleanArray:
+    """Whether words are Latin, without capitals and without what may be a special token."""
+    latin = pc.and_not(pc.match_substring_regex(words, LATIN), pc.match_substring(words, "<|"))
+    return pc.and_(latin, pc.equal(pc.utf8_lower(words), words))
 
 
 @lru_cache(maxsize=1)
@@ -142,7 +168,7 @@ def pack_documents(
 
         for batch in batches:
             doc_ids = iter(batch.column(0).to_pylist())
-            for texts in text_slices(batch.column(1).to_pylist()):
+            for texts in text_slices(batch.column(1).to_pylist(), SLICE_CHARS):
                 for tokens in tokenizer.encode(texts):
                     ids = np.append(tokens, np.uint32(end_id)).astype("<u4")
                     doc_id, start = next(doc_ids), 0
@@ -158,7 +184,6 @@ def pack_documents(
             powers = [1 << bit for bit in range(rest.bit_length()) if rest >> bit & 1]
             yield packed(waiting, [sequence_tokens] * (size // sequence_tokens) + powers)
         tokenizer.memory.shrink()
-        tokenizer.parts.shrink()
         release_memory()
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

@@ -20,24 +20,27 @@ class SegmentMemory[Segment: (str, bytes)]:
         self.encode, self.most = encode, most
         self.known: dict[Segment, bytes] = {}
 
-    def encode_all(self, texts: list[list[Segment]]) -> list[bytes]:
-        """The joined encodings of each text's segments."""
-        flat = list(chain.from_iterable(texts))
-        parts = list(map(self.known.get, flat))
+    def encode_each(self, segments: list[Segment]) -> list[bytes]:
+        """The encoding of every segment."""
+        parts = list(map(self.known.get, segments))
         if None in parts:
             if len(self.known) > self.most:
                 self.known.clear()
-            new = list({segment for segment, part in zip(flat, parts, strict=True) if part is None})
+            new = list({segment for segment, part in zip(segments, parts, strict=True) if part is None})
             learned = dict(zip(new, self.encode(new), strict=True))
             self.known |= learned
-            parts = [learned[segment] if part is None else part for segment, part in zip(flat, parts, strict=True)]
+            parts = [learned[segment] if part is None else part for segment, part in zip(segments, parts, strict=True)]
+        return parts
+
+    def encode_all(self, texts: list[list[Segment]]) -> list[bytes]:
+        """The joined encodings of each text's segments."""
+        parts = self.encode_each(list(chain.from_iterable(texts)))
         joined, at = [], 0
         for segments in texts:
             joined.append(b"".join(parts[at : at + len(segments)]))
             at += len(segments)
         return joined
 
-
     def shrink(self, most: int = KEPT) -> None:
         """Forget all but the segments that were learnt first, which are mostly the commonest."""
         if len(self.known) > most:

@@ -141,6 +141,15 @@ def test_word_tokens_equal_the_library_on_mixed_signs():
     assert [ids.tolist() for ids in tokenizer.encode(texts)] == [encoding.ids for encoding in wanted]
 
 
+def test_tokens_of_a_repeated_part_are_looked_up_once():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    looked_up = []
+    known = tokenizer.memory.known
+    tokenizer.memory.known = type("Known", (dict,), {"get": lambda self, part: looked_up.append(part) or dict.get(self, part)})(known)
+    tokenizer.encode(["the cat, the cat."] * 50 + ["The (cat)"])
+    assert sorted(filter(None, looked_up)) == ["(", ")", ",", ".", "cat", "the"]
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 300)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
