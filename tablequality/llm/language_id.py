@@ -152,5 +152,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text_
             )
         release_memory()
 
+    # Spark repeats a deterministic function for each filter and column that uses its result.
+    guess = guess.asNondeterministic()
     guessed = docs.select(*[F.col(f"`{n}`") for n in kept], guess(F.col(text_column)).alias("_guess"))
     return guessed.select(*[F.col(f"`{n}`") for n in kept], "_guess.lang_pred", "_guess.score")

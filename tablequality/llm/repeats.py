@@ -309,6 +309,8 @@ def remove_repeats(docs: DataFrame, text_column: str = "text") -> DataFrame:
     others = [name for name in docs.columns if name not in ("n_bytes", "n_removed", "n_spans", "kept_sha256")]
     whole = docs.select(F.struct(*[F.col(f"`{n}`") for n in others if n != text_column]).alias("row"), doc.alias("doc"), text.alias("content"))
     cut_texts = F.pandas_udf(_cut_texts, "text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    # Spark repeats a deterministic function for each filter and column that uses its result.
+    cut_texts = cut_texts.asNondeterministic()
     # Texts meet their spans compressed, which halves what is shuffled.
     compressed = F.pandas_udf(_compress, "binary")("content").alias("content")
     cut = whole.select("row", "doc", version.alias("version"), compressed).join(places, ["doc", "version"], "left").select("row", cut_texts("content", "places").alias("cut"))

@@ -40,6 +40,15 @@ def test_languages_come_from_the_text(spark, clean_texts):
     assert kept(corpus_pipeline.identify_language(spark, unlabelled, "")) == [*range(40)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "function"), [("identify_language", "guess("), ("remove_repeated_passages", "_cut_texts(")]
+)
+def test_filters_do_not_repeat_python_work(spark, clean_texts, stage, function):
+    found = getattr(corpus_pipeline, stage)(spark, docs(spark, clean_texts), "")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f"ArrowEvalPython [{function}") == 1
+
+
 def test_short_and_repetitive_texts_go(spark, clean_texts):
     bad = [(100, "too short", "en"), (101, "again and again " * 40, "en"), (102, None, "en")]
     assert kept(corpus_pipeline.apply_quality_rules(spark, docs(spark, clean_texts + bad), "")) == [*range(40)]
