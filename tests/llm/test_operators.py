@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +23,7 @@ from tablequality.llm import (
     url_rules,
     vector_search,
 )
+from tablequality.session import checkpoint_root
 
 DOC = "doc_id long, text string, lang string, source string, score double"
 WORDS = "the of and river stone light under a moving window carries old maps to winter harbours".split()
@@ -284,3 +287,36 @@ def test_every_previous_word_has_its_own_restaurant(spark):
     scored = language_model.score_documents(docs, F.col("doc_id") >= 400).toPandas().set_index("doc_id")["score"]
     usual, swapped = (scored.loc[at : at + 199].to_numpy() for at in (400, 600))
     assert (usual - swapped).min() > 0.6
+
+
+def test_language_model_writes_little_beside_the_text(spark):
+    rng = random.Random(5)
+    # Made up: few frequent and many rare words, so that most pairs occur once.
+    rows = [(i, " ".join(f"word{int(1.3 ** rng.uniform(0, 45))}" for _ in range(600))) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("language-model-*"))
+    assert language_model.score_documents(docs, F.col("doc_id") % 7 == 2).count() == len(rows)
+    (folder,) = set(root.glob("language-model-*")) - before
+    assert sum(file.stat().st_size for file in folder.rglob("*.parquet")) < 1.2 * sum(len(text) for _, text in rows)
+
+
+def test_language_model_in_many_buckets_equals_one(spark, odd_docs, monkeypatch):
+    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"]).repartition(3)
+    held_out = F.col("doc_id") % 4 == 1
+    whole = language_model.score_documents(docs, held_out).toPandas().set_index("doc_id").sort_index()
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 9000)
+    monkeypatch.setattr(language_model, "MERGED_PAIRS", 100)
+    split = language_model.score_documents(docs, held_out).toPandas().set_index("doc_id").sort_index()
+    # Seats are drawn at random, which evens out over the tokens of long texts.
+    long = whole["n_tokens"] > 50
+    assert long.sum() > 3 and np.allclose(split["score"][long], whole["score"][long], rtol=0.05)
+
+    tokens = {r["doc_id"]: [*(r["text"] or "").lower().encode().split(), b""] for r in docs.collect()}
+    counts = Counter(token for i, words in tokens.items() if i % 4 != 1 for token in words)
+    smoothing = counts.total() + len(counts) + 1
+    for i, words in tokens.items():
+        for row in whole.loc[i], split.loc[i]:
+            assert (row["n_tokens"], row["n_known"]) == (len(words), sum(word in counts for word in words))
+            assert row["train_tokens"] == counts.total()
+            assert np.isclose(row["base_score"], sum(np.log10((counts[word] + 1) / smoothing) for word in words))
